@@ -90,15 +90,10 @@ _TOTALS = f"""
 _MEANS = f"""
   SELECT a.movieId, t.title, a.s / a.n AS mean, a.n FROM ({_TOTALS}) a JOIN ({_TITLES}) t USING (movieId)"""
 
-_TOKENS = f"""
-  SELECT movieId, tok AS genre, pos FROM (
-    SELECT movieId, {strip('g.tok')} AS tok, g.pos FROM movie_catalog,
-      LATERAL (SELECT unnest(string_split(genres, '|')) AS tok,
-                      generate_subscripts(string_split(genres, '|'), 1) AS pos) g
-  ) WHERE tok <> ''"""
-
 VALID_RATINGS_SQL = _VALID
 
+MOVIE_MEANS_SQL = _MEANS
+
 MEAN_RATING_PER_MOVIE_SQL = f"""
 SELECT movieId, title, CAST(printf('%.2f', mean) AS DOUBLE) AS avg_rating, n AS rating_count
 FROM ({_MEANS})"""
