@@ -53,12 +53,14 @@ def duck(table_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def as_bag(rows, digits: int = 9):
-    out = []
-    for r in rows:
-        out.append(
-            tuple(round(x, digits) if isinstance(x, float) else x for x in r)
-        )
-    return collections.Counter(out)
+    def norm(x):
+        if isinstance(x, float):
+            return round(x, digits)
+        if isinstance(x, (list, tuple)):
+            return tuple(norm(v) for v in x)
+        return x
+
+    return collections.Counter(tuple(norm(x) for x in r) for r in rows)
 
 
 def assert_same_rows(df, con, sql, digits: int = 9):
