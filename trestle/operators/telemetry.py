@@ -82,23 +82,18 @@ def counted_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def window_average(
+def window_sums(
     readings: DataFrame,
     key: str = "Highway_ID",
     value: str = "Speed_KMH",
     time: str = "event_time",
     size: str = "10 seconds",
 ) -> DataFrame:
-    """Average per key per epoch-aligned tumbling window, rounded half-up to 2 decimals.
+    """Reading count and value sum per key per epoch-aligned tumbling window.
 
-    The mean is rounded as an exact fraction (sum and count are integers), so 2.675 gives
-    2.68 and halves go away from zero. Windows are ``[start, start + size)``; rows without
-    a time are dropped.
+    Windows are ``[start, start + size)``; rows without a time are dropped. Works on
+    batch and streaming DataFrames alike.
     """
-    total = F.col("_sum")
-    n = F.col("readings")
-    # Half-up rounding of sum / count to 2 decimals in exact integer arithmetic.
-    hundredths = F.expr("(abs(_sum) * 200 + readings) div (readings * 2)")
     return (
         readings.filter(F.col(time).isNotNull())
         .groupBy(F.window(time, size).alias("w"), key)
@@ -108,11 +103,30 @@ def window_average(
             F.col("w.end").alias("window_end"),
             key,
             "readings",
-            (F.signum(total) * hundredths / 100).cast("double").alias("avg_speed"),
+            "_sum",
         )
     )
 
 
+def rounded_means(sums: DataFrame) -> DataFrame:
+    """Replace ``_sum`` by ``avg_speed`` = _sum / readings rounded half away from zero to
+    two decimals, computed exactly in integer arithmetic (2.675 gives 2.68)."""
+    hundredths = F.expr("(abs(_sum) * 200 + readings) div (readings * 2)")
+    avg = (F.signum(F.col("_sum")) * hundredths / 100).cast("double")
+    return sums.withColumn("avg_speed", avg).drop("_sum")
+
+
+def window_average(
+    readings: DataFrame,
+    key: str = "Highway_ID",
+    value: str = "Speed_KMH",
+    time: str = "event_time",
+    size: str = "10 seconds",
+) -> DataFrame:
+    """Average per key per tumbling window, rounded half away from zero to 2 decimals."""
+    return rounded_means(window_sums(readings, key, value, time, size))
+
+
 def highway_summary(readings: DataFrame) -> DataFrame:
     """Per highway: readings, distinct vehicles, mean/min/max speed, first/last event time."""
     return readings.groupBy("Highway_ID").agg(

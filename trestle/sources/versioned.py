@@ -43,9 +43,9 @@ class VersionedTable:
                     found.append(int(name[1:]))
         return sorted(found)
 
-    def latest(self, part: str) -> DataFrame | None:
-        """``part`` of the latest committed version, or None before the first commit."""
-        v = self.versions()
+    def latest(self, part: str, before: int | None = None) -> DataFrame | None:
+        """``part`` of the latest committed version (below ``before`` when given), or None."""
+        v = [n for n in self.versions() if before is None or n < before]
         return self.spark.read.parquet(f"{self._dir(v[-1])}/{part}") if v else None
 
     def history(self, part: str) -> DataFrame | None:
@@ -55,10 +55,15 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(*[f"{self._dir(n)}/{part}" for n in v])
 
-    def commit(self, parts: dict[str, DataFrame]) -> int:
-        """Write every part as the next version, then mark it committed."""
-        v = self.versions()
-        version = (v[-1] + 1) if v else 1
+    def commit(self, parts: dict[str, DataFrame], version: int | None = None) -> int:
+        """Write every part as the next version (or as ``version``), then mark it committed.
+
+        Writing an explicit version again replaces it, which is what a replayed
+        micro-batch needs.
+        """
+        if version is None:
+            v = self.versions()
+            version = (v[-1] + 1) if v else 1
         base = self._dir(version)
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(f"{base}/{name}")
