@@ -68,7 +68,8 @@ def upsert_catalog_lines(table: VersionedTable, lines: DataFrame) -> int:
 
 def rating_batches(ratings: DataFrame) -> DataFrame:
     """Tag each rating with its batch: the UTC calendar year of ``timestamp``, null last."""
-    year = F.year(F.timestamp_seconds("timestamp"))
+    # Day number since the epoch -> DATE; independent of the session time zone.
+    year = F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")))
     return ratings.withColumn("batch", F.coalesce(year.cast("string"), F.lit("none")))
 
 
