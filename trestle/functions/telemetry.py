@@ -48,32 +48,45 @@ def parse(value: Column | str) -> tuple[Column, Column]:
     return text, F.call_function("try_parse_json", text)
 
 
-def fields(text: Column, v: Column) -> dict[str, Column]:
-    """Column expressions for the decoded fields, given the payload text and its variant.
+KEYS = ("Vehicle_ID", "Highway_ID", "Speed_KMH", "Timestamp")
+
+
+def members(text: Column, v: Column) -> dict[str, Column]:
+    """``parse_ok`` and the raw VARIANT member of each payload key (null when absent)."""
+    is_object = F.coalesce(v.isNotNull() & text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+    out = {"parse_ok": is_object}
+    for k in KEYS:
+        out[f"_{k}"] = F.when(is_object, _field(v, k))
+    return out
+
+
+def typed_fields(parse_ok: Column) -> dict[str, Column]:
+    """Typed fields from the members produced by :func:`members`.
 
-    * ``parse_ok``: the text is one JSON object.
     * ``Vehicle_ID``, ``Highway_ID``: the JSON string, else null.
     * ``Speed_KMH``: the JSON integer (no fraction or exponent) as an int, else null.
     * ``speed``: any JSON number as a double, else null.
     * ``event_time``: ``Timestamp`` when it is ``yyyy-MM-dd HH:mm:ss`` text, as UTC.
     """
-    is_object = F.coalesce(v.isNotNull() & text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
 
-    def typed(name: str, cond: Column, sql_type: str) -> Column:
-        return F.when(is_object & cond, _as(v, name, sql_type))
+    def kind(k: str) -> Column:
+        return F.call_function("schema_of_variant", F.col(f"_{k}"))
+
+    def cast(k: str, sql_type: str) -> Column:
+        return F.col(f"_{k}").try_cast(sql_type)
+
+    def text_of(k: str) -> Column:
+        return F.when(kind(k) == "STRING", cast(k, "string"))
 
-    speed_type = _json_type(v, "Speed_KMH")
-    ts_type = _json_type(v, "Timestamp")
-    timestamp_text = typed("Timestamp", ts_type == "STRING", "string")
+    speed_kind = kind("Speed_KMH")
     return {
-        "parse_ok": is_object,
-        "Vehicle_ID": typed("Vehicle_ID", _json_type(v, "Vehicle_ID") == "STRING", "string"),
-        "Highway_ID": typed("Highway_ID", _json_type(v, "Highway_ID") == "STRING", "string"),
-        "Speed_KMH": typed("Speed_KMH", speed_type.isin(*INTEGER_TYPES), "int"),
-        "speed": typed(
-            "Speed_KMH",
-            speed_type.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | speed_type.startswith("DECIMAL"),
-            "double",
+        "parse_ok": parse_ok,
+        "Vehicle_ID": text_of("Vehicle_ID"),
+        "Highway_ID": text_of("Highway_ID"),
+        "Speed_KMH": F.when(speed_kind.isin(*INTEGER_TYPES), cast("Speed_KMH", "int")),
+        "speed": F.when(
+            speed_kind.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | speed_kind.startswith("DECIMAL"),
+            cast("Speed_KMH", "double"),
         ),
-        "event_time": utc_time(timestamp_text),
+        "event_time": utc_time(text_of("Timestamp")),
     }

@@ -19,17 +19,27 @@ ARRIVAL = ["ingest_ts", "topic_partition", "topic_offset"]
 REASONS = ("not_json", "missing_highway", "bad_speed", "bad_time")
 
 
+def _once(df: DataFrame, named: dict[str, F.Column]) -> DataFrame:
+    """Add ``named`` columns, evaluated exactly once per row.
+
+    The columns are produced by a one-element ``inline`` (a Generate), which the optimizer
+    does not inline into later filters or projections; without it, a filter on a decoded
+    field would re-run the JSON parse inside the filter for every field it references.
+    """
+    packed = F.array(F.struct(*[c.alias(n) for n, c in named.items()]))
+    return df.select(*df.columns, F.inline(packed))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the decoded payload fields to each message (see :func:`trestle.functions.telemetry.fields`).
 
     The payload is parsed once into a VARIANT column and every field is read from it.
     """
     text, variant = tf.parse("value")
-    parsed = messages.withColumn("_text", text).withColumn("_v", variant)
-    cols = tf.fields(F.col("_text"), F.col("_v"))
-    return parsed.select(
-        *messages.columns, *[c.alias(name) for name, c in cols.items()]
-    )
+    parsed = _once(messages, {"_text": text, "_v": variant})
+    raw = _once(parsed, tf.members(F.col("_text"), F.col("_v"))).drop("_text", "_v")
+    typed = _once(raw, {k: c for k, c in tf.typed_fields(F.col("parse_ok")).items() if k != "parse_ok"})
+    return typed.drop(*[f"_{k}" for k in tf.KEYS])
 
 
 def telemetry_decode(messages: DataFrame) -> DataFrame:
