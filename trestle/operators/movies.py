@@ -76,8 +76,11 @@ def one_title_per_movie(movies: DataFrame) -> DataFrame:
 
 
 def titles(movies: DataFrame) -> DataFrame:
-    """movieId and its one chosen title."""
-    return one_title_per_movie(movies).select("movieId", "title")
+    """movieId and its chosen title (the same one :func:`one_title_per_movie` picks).
+
+    One aggregation, partially applied before the shuffle.
+    """
+    return movies.filter(has_text("title")).groupBy("movieId").agg(F.min("title").alias("title"))
 
 
 def movie_ratings_join(movies: DataFrame, ratings: DataFrame) -> DataFrame:
