@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trestle.functions import decimal_or_null, has_text, strip_ws, two_decimals
+from trestle.operators.joins import salted_join
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
@@ -87,12 +88,13 @@ def movie_ratings_join(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Valid ratings joined to their movie's title; orphans and unrated movies disappear.
 
     The catalogue is collapsed to one row per id first, so repeated ids never multiply a
-    rating. Spark decides between a broadcast and a shuffle join from the measured size
-    of the title table, and adaptive execution splits a hot movie's partition.
+    rating. The output is one row per rating, so the join cannot be avoided: a movie
+    holding a large share of the ratings is salted over many tasks (see
+    :func:`trestle.operators.joins.salted_join`).
     """
-    return valid_ratings(ratings).join(titles(movies), "movieId").select(
-        "userId", "movieId", "title", "rating", "timestamp"
-    )
+    rated = valid_ratings(ratings).filter(F.col("movieId").isNotNull())
+    joined = salted_join(rated, titles(movies), "movieId", ["userId", "timestamp", "rating"])
+    return joined.select("userId", "movieId", "title", "rating", "timestamp")
 
 
 def rating_totals(ratings: DataFrame) -> DataFrame:

@@ -29,18 +29,17 @@ from trestle.session import work_root
 PART = "_part"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def ranged(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned and sorted on ``order``, checkpointed, tagged with ``_part``."""
+    """Rows range-partitioned and sorted on ``order``, checkpointed, tagged with ``_part``.
+
+    Without ``partitions`` the range exchange starts from ``spark.sql.shuffle.partitions``
+    and adaptive execution may merge neighbouring ranges (which keeps the order), so the
+    partition size follows the data. The reliable checkpoint fixes partition ids and row
+    order for the passes that follow and survives executor loss.
+    """
     work_root(df.sparkSession)  # makes sure a checkpoint folder is registered
-    sorted_rows = df.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(
-        *order
-    )
+    spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    sorted_rows = spread.sortWithinPartitions(*order)
     return sorted_rows.checkpoint(eager=True).withColumn(PART, F.spark_partition_id())
 
 
@@ -98,8 +97,10 @@ def number_rows(
     ``prior_max``: the greatest value of that column over all earlier rows (null for
     the first row).
     """
-    local = _local_pass(ranged(df, order, partitions), key, prior_max_of)
-    per_part = local.groupBy(PART).agg(
+    tagged = ranged(df, order, partitions)
+    # Per-partition summaries come from the checkpointed rows on the JVM side; only the
+    # main branch runs the Python pass.
+    per_part = tagged.groupBy(PART).agg(
         F.count(F.lit(1)).alias("_n"),
         *([F.max(prior_max_of).alias("_pmax")] if prior_max_of else []),
     )
@@ -109,20 +110,21 @@ def number_rows(
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
         *([F.max("_pmax").over(earlier).alias("_pbefore")] if prior_max_of else []),
     )
+    local = _local_pass(tagged, key, prior_max_of)
     # One row per range partition: bounded by the partition count, safe to broadcast.
     out = local.join(F.broadcast(offsets), PART)
     cols = [c for c in df.columns]
     extra = [(F.col("_before") + F.col("_li") + 1).alias("ordinal")]
     if key:
-        per_key = local.groupBy(PART, key).agg(F.count(F.lit(1)).alias("_kn"))
+        per_key = tagged.groupBy(PART, key).agg(F.count(F.lit(1)).alias("_kn"))
         key_earlier = Window.partitionBy(key).orderBy(PART).rowsBetween(
             Window.unboundedPreceding, -1
         )
         key_offsets = per_key.select(
             PART, key, F.coalesce(F.sum("_kn").over(key_earlier), F.lit(0)).alias("_kbefore")
         )
-        # At most (partitions + distinct keys) rows, because the order is range-partitioned
-        # per partition; Spark chooses broadcast or shuffle from its measured size.
+        # One row per (partition, key) present: at most partitions x distinct keys rows.
+        # Spark chooses broadcast or shuffle from its measured size at run time.
         out = out.join(key_offsets, [PART, key], "left")
         extra.append((F.col("_kbefore") + F.col("_lk") + 1).alias("key_ordinal"))
     if prior_max_of:

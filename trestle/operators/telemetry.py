@@ -234,6 +234,24 @@ def rolling_speeds(
     )
 
 
+def _snapshots_of(rolled: DataFrame, counted: DataFrame, key: str, every: int, chunk: int) -> DataFrame:
+    total = counted.agg(F.count(F.lit(1)).alias("_total"))
+    # One row: a broadcast of bounded size.
+    return snapshot_ranges(
+        rolled.crossJoin(F.broadcast(total)),
+        "ordinal",
+        F.col("next_ordinal"),
+        F.col("_total"),
+        every,
+        chunk,
+    ).select(
+        "message_count",
+        key,
+        F.col("rolling_avg").alias("avg_speed"),
+        two_decimals("rolling_avg").alias("avg_text"),
+    )
+
+
 def rolling_snapshots(
     counted: DataFrame,
     n: int = 50,
@@ -251,32 +269,25 @@ def rolling_snapshots(
     after the last multiple of ``every`` give no report.
     """
     rolled = rolling_speeds(counted, n, order, key, value, block, with_next=True)
-    total = counted.agg(F.count(F.lit(1)).alias("_total"))
-    # One row: a broadcast of bounded size.
-    spans = snapshot_ranges(
-        rolled.crossJoin(F.broadcast(total)),
-        "ordinal",
-        F.col("next_ordinal"),
-        F.col("_total"),
-        every,
-        chunk,
-    )
-    return spans.select(
-        "message_count",
-        key,
-        F.col("rolling_avg").alias("avg_speed"),
-        two_decimals("rolling_avg").alias("avg_text"),
+    return _snapshots_of(rolled, counted, key, every, chunk)
+
+
+def timed_snapshots(counted: DataFrame, n: int = 50, every: int = 10) -> DataFrame:
+    """:func:`rolling_snapshots` plus ``T``: the arrival time of the reporting message."""
+    rolled = rolling_speeds(counted, n, with_next=True)
+    snaps = _snapshots_of(rolled, counted, "Highway_ID", every, 4096)
+    times = rolled.filter(F.col("ordinal") % every == 0).select(
+        "ordinal", F.col("ingest_ts").alias("T")
     )
+    return snaps.join(times, snaps.message_count == times.ordinal).drop("ordinal")
 
 
-def speed_report_lines(snapshots: DataFrame, times: DataFrame) -> DataFrame:
-    """Fixed-width report lines: time, highway, average, message count.
+def speed_report_lines(snapshots: DataFrame) -> DataFrame:
+    """Fixed-width report lines: time ``T``, highway, average, message count.
 
-    ``times`` maps each ordinal to the time printed for its report (``ordinal, T``).
     Padding never truncates a longer value.
     """
-    joined = snapshots.join(times, snapshots.message_count == times.ordinal)
-    return joined.select(
+    return snapshots.select(
         "message_count",
         "Highway_ID",
         F.format_string(

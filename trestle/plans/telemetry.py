@@ -71,11 +71,7 @@ def speed_report_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Snapshot report lines stamped with the arrival time of the reporting message;
     also written as text ordered by message count, then highway."""
     counted = ops.counted_messages(_messages(spark, table_dir))
-    snapshots = ops.rolling_snapshots(counted, n=50, every=10)
-    numbered = ops.number_rows(counted, ops.ARRIVAL).select(
-        "ordinal", F.col("ingest_ts").alias("T")
-    )
-    lines = ops.speed_report_lines(snapshots, numbered)
+    lines = ops.speed_report_lines(ops.timed_snapshots(counted, n=50, every=10))
     (
         lines.orderBy("message_count", "Highway_ID")
         .select(F.col("line").alias("value"))
