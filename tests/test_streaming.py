@@ -160,3 +160,40 @@ def test_sensor_publish_round_trip(spark, odd_dir, tmp_path):
         f"SELECT row_no, Vehicle_ID, Highway_ID, Speed_KMH, Timestamp FROM '{odd_dir}/sensor_log.parquet' "
         "WHERE Speed_KMH IS NOT NULL").fetchall()}
     assert got == want
+
+
+def test_sensor_publish_survives_restart(spark, odd_dir, tmp_path):
+    from trestle.sources.tables import SENSOR_LOG
+
+    table = duckdb.sql(f"SELECT * FROM '{odd_dir}/sensor_log.parquet' ORDER BY row_no").arrow()
+    if isinstance(table, pa.RecordBatchReader):
+        table = table.read_all()
+    source = tmp_path / "sensor"
+    source.mkdir()
+    step = -(-table.num_rows // 4)
+    paths = []
+    for i in range(4):
+        p = source / f"part-{i}.parquet"
+        pq.write_table(table.slice(i * step, step), p)
+        os.utime(p, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+        paths.append(p)
+    hidden = tmp_path / "later"
+    hidden.mkdir()
+    for p in paths[2:]:
+        os.rename(p, hidden / p.name)
+    topic, ck = str(tmp_path / "topic"), str(tmp_path / "ck")
+
+    def run():
+        rows = spark.readStream.schema(SENSOR_LOG).option("maxFilesPerTrigger", 1).parquet(str(source))
+        jobs.start_sensor_publish(rows, topic, ck).awaitTermination()
+
+    run()
+    for p in paths[2:]:
+        os.rename(hidden / p.name, p)
+    run()
+    run()
+    got = [r.row_no for r in jobs.read_published(spark, topic).collect()]
+    want = [r[0] for r in duckdb.sql(
+        f"SELECT row_no FROM '{odd_dir}/sensor_log.parquet' WHERE Speed_KMH IS NOT NULL").fetchall()]
+    assert sorted(got) == sorted(want)
+    assert len(got) == len(set(got))

@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FEATURES = ["duration", "src_bytes", "dst_bytes", "protocol_index"]
@@ -96,13 +95,9 @@ def train_forest(training: DataFrame, trees: int = 50, seed: int = 42) -> Pipeli
     return forest_pipeline(trees, seed).fit(training)
 
 
-def model_summary(model: PipelineModel, train_rows: int) -> DataFrame:
+def model_summary(spark: SparkSession, model: PipelineModel, train_rows: int) -> DataFrame:
     """One row describing the fitted forest."""
     forest = model.stages[-1]
-    spark = model.stages[0].sparkSession if hasattr(model.stages[0], "sparkSession") else None
-    from pyspark.sql import SparkSession
-
-    spark = spark or SparkSession.getActiveSession()
     return spark.createDataFrame(
         [(len(forest.trees), forest.numFeatures, train_rows, forest.numClasses)],
         "trees int, feature_count int, train_rows bigint, classes int",
@@ -146,6 +141,3 @@ def verdict_lines(scored: DataFrame) -> DataFrame:
     )
 
 
-def features_as_array(df: DataFrame) -> DataFrame:
-    """Replace a vector ``features`` column with an array of doubles."""
-    return df.withColumn("features", vector_to_array("features"))

@@ -103,7 +103,7 @@ def attack_rate_by_protocol(spark: SparkSession, table_dir: str) -> DataFrame:
 def attack_forest_train(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fit and save the model; one row describing it."""
     model, train = fit_and_save(spark, _sessions(spark, table_dir), fresh_dir(spark, "forest"), SEED)
-    return ops.model_summary(model, train.count())
+    return ops.model_summary(spark, model, train.count())
 
 
 def session_scoring(spark: SparkSession, table_dir: str) -> DataFrame:

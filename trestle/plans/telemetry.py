@@ -93,10 +93,7 @@ def telemetry_csv_export(spark: SparkSession, table_dir: str) -> DataFrame:
     write_csv(readings, out)
     back = read_csv_text(spark, out, ["Vehicle_ID", "Highway_ID", "Speed_KMH", "Timestamp"])
     return back.select(
-        F.coalesce("Vehicle_ID", F.lit(None)).alias("Vehicle_ID"),
-        "Highway_ID",
-        F.col("Speed_KMH").try_cast("int").alias("Speed_KMH"),
-        "Timestamp",
+        "Vehicle_ID", "Highway_ID", F.col("Speed_KMH").try_cast("int").alias("Speed_KMH"), "Timestamp"
     )
 
 

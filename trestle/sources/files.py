@@ -7,6 +7,7 @@ of the same job instead of adding to it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -17,6 +18,15 @@ def scan_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths)
 
 
+def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV and infer column types (costs an extra pass over the data).
+
+    Prefer :func:`scan_csv_typed` for production reads; inference is for exploring files
+    whose layout is not known yet.
+    """
+    return spark.read.csv(path, header=True, inferSchema=True)
+
+
 def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV by column name into the declared schema.
 
@@ -30,8 +40,6 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .option("inferSchema", False)
         .csv(path)
     )
-    from pyspark.sql import functions as F
-
     return raw.select(
         *[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields]
     )
