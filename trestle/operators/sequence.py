@@ -3,10 +3,12 @@
 A window with an ``orderBy`` but no ``partitionBy`` moves every row into one task. The
 functions here instead
 
-1. range-partition the rows on the (unique) order, sort within partitions and cut the
-   lineage with a reliable checkpoint, so partition ids and row order are stable;
-2. compute partition-local values in one pass per partition (Arrow batches into
-   ``mapInPandas``; no shuffle);
+1. write the input once as a table in the shared work folder, so an expensive upstream
+   step (such as JSON decoding) runs once and not again for sampling and shuffling;
+2. range-partition the rows on the (unique) order, sort within partitions, and compute
+   partition-local values in one ordered pass per partition (Arrow batches into
+   ``mapInPandas``; no further shuffle), recording the partition id as a column; the
+   result is written as a table too, which cuts the lineage;
 3. aggregate a small per-partition summary (one row per partition, or per partition and
    key), turn it into offsets with a window over that small table, and join the offsets
    back.
@@ -24,23 +26,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trestle.session import work_root
+from trestle.session import fresh_dir
 
 PART = "_part"
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a parquet table in a fresh folder of the shared work root and read it
+    back: later passes start from the stored rows instead of recomputing them, and a lost
+    executor does not send the job back to the source."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ranged(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned and sorted on ``order``, checkpointed, tagged with ``_part``.
+    """Rows range-partitioned and sorted on ``order``, tagged with their partition ``_part``.
 
     Without ``partitions`` the range exchange starts from ``spark.sql.shuffle.partitions``
     and adaptive execution may merge neighbouring ranges (which keeps the order), so the
-    partition size follows the data. The reliable checkpoint fixes partition ids and row
-    order for the passes that follow and survives executor loss.
+    partition size follows the data. The order must be unique, so partitioning and row
+    order are deterministic and a recomputed task gives the same rows.
     """
-    work_root(df.sparkSession)  # makes sure a checkpoint folder is registered
     spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    sorted_rows = spread.sortWithinPartitions(*order)
-    return sorted_rows.checkpoint(eager=True).withColumn(PART, F.spark_partition_id())
+    return spread.sortWithinPartitions(*order).withColumn(PART, F.spark_partition_id())
 
 
 def _local_pass(
@@ -97,10 +106,9 @@ def number_rows(
     ``prior_max``: the greatest value of that column over all earlier rows (null for
     the first row).
     """
-    tagged = ranged(df, order, partitions)
-    # Per-partition summaries come from the checkpointed rows on the JVM side; only the
-    # main branch runs the Python pass.
-    per_part = tagged.groupBy(PART).agg(
+    staged = materialize(df, "ordered-input")
+    local = materialize(_local_pass(ranged(staged, order, partitions), key, prior_max_of), "ordered-pass")
+    per_part = local.groupBy(PART).agg(
         F.count(F.lit(1)).alias("_n"),
         *([F.max(prior_max_of).alias("_pmax")] if prior_max_of else []),
     )
@@ -110,13 +118,12 @@ def number_rows(
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
         *([F.max("_pmax").over(earlier).alias("_pbefore")] if prior_max_of else []),
     )
-    local = _local_pass(tagged, key, prior_max_of)
     # One row per range partition: bounded by the partition count, safe to broadcast.
     out = local.join(F.broadcast(offsets), PART)
     cols = [c for c in df.columns]
     extra = [(F.col("_before") + F.col("_li") + 1).alias("ordinal")]
     if key:
-        per_key = tagged.groupBy(PART, key).agg(F.count(F.lit(1)).alias("_kn"))
+        per_key = local.groupBy(PART, key).agg(F.count(F.lit(1)).alias("_kn"))
         key_earlier = Window.partitionBy(key).orderBy(PART).rowsBetween(
             Window.unboundedPreceding, -1
         )

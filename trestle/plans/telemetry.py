@@ -10,12 +10,12 @@ from trestle.functions.telemetry import utc_time
 from trestle.operators import telemetry as ops
 from trestle.session import fresh_dir, use_utc
 from trestle.sources.files import TIME_FORMAT, read_csv_text, write_csv
-from trestle.sources.tables import read_table
+from trestle.sources.tables import read_table, spread_scan
 
 
 def _messages(spark: SparkSession, table_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, table_dir, "traffic_messages")
+    return spread_scan(read_table(spark, table_dir, "traffic_messages"))
 
 
 def _sensor(spark: SparkSession, table_dir: str) -> DataFrame:
