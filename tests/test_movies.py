@@ -26,6 +26,7 @@ def test_movie_jobs_match_reference_sql(spark, odd_dir, job, sql):
 def test_small_cases(spark):
     from trestle.operators import movies as ops
 
+    # Made-up catalogue and ratings for the test.
     movies = spark.createDataFrame(
         [
             (1, "Alpha (2001)", "Drama|Comedy"),

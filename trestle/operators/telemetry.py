@@ -58,7 +58,7 @@ def _reason() -> F.Column:
     )
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def validate_messages(messages: DataFrame) -> DataFrame:
     """Decoded messages with ``accepted`` and the first failing check as ``reason``."""
     return decode_messages(messages).withColumn("reason", _reason()).withColumn(
         "accepted", F.col("reason").isNull()
@@ -67,19 +67,19 @@ def judge_messages(messages: DataFrame) -> DataFrame:
 
 def message_verdicts(messages: DataFrame) -> DataFrame:
     """One row per message: msg_id, accepted, reason (null when accepted). Never fails."""
-    return judge_messages(messages).select("msg_id", "accepted", "reason")
+    return validate_messages(messages).select("msg_id", "accepted", "reason")
 
 
 def accepted_readings(messages: DataFrame) -> DataFrame:
     """Typed readings of the accepted messages, with their arrival columns."""
-    return judge_messages(messages).filter("accepted").select(
+    return validate_messages(messages).filter("accepted").select(
         "msg_id", *ARRIVAL, "Vehicle_ID", "Highway_ID", "Speed_KMH", "event_time"
     )
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Rejected messages with their raw bytes unchanged and the reason."""
-    return judge_messages(messages).filter(~F.col("accepted")).select("msg_id", "reason", "value")
+    return validate_messages(messages).filter(~F.col("accepted")).select("msg_id", "reason", "value")
 
 
 def counted_messages(messages: DataFrame) -> DataFrame:

@@ -109,11 +109,11 @@ def sensor_readings(sensor: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("Speed_KMH").isNull(), F.lit("missing_speed"))
         .when(event_time.isNull(), F.lit("bad_time"))
     )
-    judged = sensor.withColumn("event_time", event_time).withColumn("reason", reason)
-    valid = judged.filter(F.col("reason").isNull()).select(
+    checked = sensor.withColumn("event_time", event_time).withColumn("reason", reason)
+    valid = checked.filter(F.col("reason").isNull()).select(
         "row_no", "Vehicle_ID", "Highway_ID", "Speed_KMH", "event_time"
     )
-    bad = judged.filter(F.col("reason").isNotNull()).select(
+    bad = checked.filter(F.col("reason").isNotNull()).select(
         "row_no", "Vehicle_ID", "Highway_ID", "Speed_KMH", "Timestamp", "reason"
     )
     return valid, bad
