@@ -72,10 +72,10 @@ def _local_pass(
             pdf["_li"] = range(seen, seen + n)
             seen += n
             if key:
-                keys = pdf[key].astype(object).where(pdf[key].notna(), None)
-                base = keys.map(per_key).fillna(0).astype("int64")
-                local = keys.groupby(keys.map(repr)).cumcount()
-                pdf["_lk"] = (base + local).astype("int64")
+                keys = pdf[key]
+                base = keys.map(per_key).fillna(0).astype("int64") if per_key else 0
+                local = pdf.groupby(key, dropna=False, sort=False).cumcount()
+                pdf["_lk"] = (local + base).astype("int64")
                 for k, c in keys.value_counts(dropna=False).items():
                     per_key[k] = per_key.get(k, 0) + int(c)
             if value:
