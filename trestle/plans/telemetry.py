@@ -15,7 +15,7 @@ from trestle.sources.tables import read_table, spread_scan
 
 def _messages(spark: SparkSession, table_dir: str) -> DataFrame:
     use_utc(spark)
-    return spread_scan(read_table(spark, table_dir, "traffic_messages"))
+    return spread_scan(read_table(spark, table_dir, "traffic_messages"), "msg_id")
 
 
 def _sensor(spark: SparkSession, table_dir: str) -> DataFrame:

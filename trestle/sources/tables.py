@@ -86,12 +86,14 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(table_dir, name))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
+def spread_scan(df: DataFrame, key: str) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has task slots.
 
     A file with few row groups is read by few tasks; when the work per row is heavy
-    (such as JSON decoding) a round-robin spread over all slots pays for its shuffle. On a
-    large input, which already has more splits than slots, this returns ``df`` unchanged.
+    (such as JSON decoding) a spread over all slots pays for its shuffle. Rows are hashed
+    on ``key`` (a unique column), which balances them without the extra sort a
+    round-robin spread needs. On a large input, which already has more splits than
+    slots, this returns ``df`` unchanged.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    return df.repartition(slots, key) if df.rdd.getNumPartitions() < slots else df
