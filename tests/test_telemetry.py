@@ -184,3 +184,18 @@ def test_sensor_messages_parse_back(spark, odd_dir):
         assert isinstance(obj["Speed_KMH"], int)
     n = duckdb.sql(f"SELECT count(*) FROM '{odd_dir}/sensor_log.parquet' WHERE Speed_KMH IS NOT NULL").fetchall()[0]
     assert len(rows) == n[0]
+
+
+def test_event_time_is_utc_in_any_session_zone(spark):
+    import calendar
+
+    from trestle.functions.telemetry import utc_time
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        df = spark.createDataFrame([("2026-05-04 06:00:00",), ("2026-02-30 00:00:00",), ("x",)], "t string")
+        got = [r.s for r in df.select(F.unix_seconds(utc_time(F.col("t"))).alias("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [calendar.timegm((2026, 5, 4, 6, 0, 0)), None, None]

@@ -35,11 +35,12 @@ def _as(v: Column, name: str, sql_type: str) -> Column:
 
 
 def utc_time(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text read as UTC, whatever the session time zone; else null."""
-    stamped = F.concat(text, F.lit("Z"))
-    return F.when(
-        text.rlike(TIME_PATTERN), F.try_to_timestamp(stamped, F.lit("yyyy-MM-dd HH:mm:ssX"))
-    )
+    """``yyyy-MM-dd HH:mm:ss`` text read as UTC, whatever the session time zone; else null.
+
+    The text gets an explicit ``Z`` zone and goes through Spark's timestamp cast, which
+    also rejects impossible dates such as February 30.
+    """
+    return F.when(text.rlike(TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse(value: Column | str) -> tuple[Column, Column]:
