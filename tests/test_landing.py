@@ -82,3 +82,72 @@ def test_upsert_replay_is_a_no_op(spark, tmp_path):
     assert v == 2
     got = {r.movieId: (r.title, r.versions) for r in table.latest("catalog").collect()}
     assert got == {7: ("Second", 2), 8: ("Other", 1)}
+
+
+# Made-up export lines for the test, one file of each kind, with awkward rows.
+MOVIE_LINES = [
+    "movieId,title,genres",
+    "1,Alpha (2001),Drama|Comedy",
+    '2,"Beta, The (2002)",Drama',
+    "3,Unrated (2003),(no genres listed)",
+    "4,Alpha (2001),Comedy| Drama |Comedy",
+    "5,The movieId Story (2005),Horror",
+    "6,,Drama",
+    "",
+    "7,too short",
+    "10,Gamma (2010),Action",
+]
+RATING_LINES = [
+    "userId,movieId,rating,timestamp",
+    "1,1,3.0,100",
+    "2,1,3.0,101",
+    "3,1,3.0,102",
+    "4,1,3.5,103",
+    "1,2,5.0,104",
+    "2,2,oops,105",
+    "1,4,2.0,106",
+    "1,5,4.0,107",
+    "1,6,4.0,108",
+    "1,10,0.5,109",
+    "1,99,4.0,110",
+]
+
+
+def _lines(spark):
+    rows = [("movies_export_000.csv", i + 1, l + "\r") for i, l in enumerate(MOVIE_LINES)]
+    rows += [("ratings_export_000_00.csv", i + 1, l) for i, l in enumerate(RATING_LINES)]
+    return spark.createDataFrame(rows, "file_name string, line_no long, line string")
+
+
+def test_raw_line_report_small_case(spark, tmp_path):
+    out = str(tmp_path / "report")
+    result = pl.run_movie_average_report(spark, _lines(spark), out)
+    got = {r.movie_key: (r.title, r.avg_rating) for r in result.collect()}
+    assert got == {
+        "1": ("Alpha (2001)", "3.12"),
+        "10": ("Gamma (2010)", "0.50"),
+        "2": ('"Beta, The (2002)"', "5.00"),
+        "4": ("Alpha (2001)", "2.00"),
+    }
+    report = open(next(p for p in (tmp_path / "report").iterdir() if p.name.startswith("part-"))).read()
+    assert report.splitlines() == [
+        "Alpha (2001)\t3.12", "Gamma (2010)\t0.50", '"Beta, The (2002)"\t5.00', "Alpha (2001)\t2.00"]
+
+
+def test_raw_genre_counts_small_case(spark, tmp_path):
+    result = pl.run_genre_count_report(spark, _lines(spark), str(tmp_path / "genres"))
+    assert {r.genre: r.movie_count for r in result.collect()} == {
+        "(no genres listed)": 1, "Action": 1, "Comedy": 3, "Drama": 4}
+
+
+def test_typed_ingest_small_case(spark):
+    from trestle.operators import landing as ops
+
+    valid, bad = ops.ingest_movie_lines(_lines(spark))
+    assert sorted((r.movieId, r.title) for r in valid.collect()) == [
+        (1, "Alpha (2001)"), (2, "Beta, The (2002)"), (3, "Unrated (2003)"), (4, "Alpha (2001)"),
+        (5, "The movieId Story (2005)"), (10, "Gamma (2010)")]
+    assert {r.line_no: r.reason for r in bad.collect()} == {7: "blank_title", 8: "blank", 9: "field_count"}
+    rvalid, rbad = ops.ingest_rating_lines(_lines(spark))
+    assert rvalid.count() == 10
+    assert {r.line_no: r.reason for r in rbad.collect()} == {7: "bad_rating"}

@@ -199,3 +199,17 @@ def test_event_time_is_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [calendar.timegm((2026, 5, 4, 6, 0, 0)), None, None]
+
+
+def test_snapshots_small_case(spark):
+    # Made-up messages: A 10, B 100, a malformed one, A 20, A 30, A 40, A 50, B 60.
+    speeds = [("A", 10), ("B", 100), None, ("A", 20), ("A", 30), ("A", 40), ("A", 50), ("B", 60)]
+    rows = []
+    for i, s in enumerate(speeds):
+        value = b"not json" if s is None else f'{{"Highway_ID": "{s[0]}", "Speed_KMH": {s[1]}}}'.encode()
+        rows.append((i, 0, i, datetime(2026, 1, 1, 0, 0, i), value))
+    df = spark.createDataFrame(rows, "msg_id long, topic_partition int, topic_offset long, ingest_ts timestamp, value binary")
+    snaps = ops.rolling_snapshots(ops.counted_messages(df), n=3, every=2)
+    got = sorted((r.message_count, r.Highway_ID, r.avg_text) for r in snaps.collect())
+    assert got == [(2, "A", "10.00"), (2, "B", "100.00"), (4, "A", "20.00"), (4, "B", "100.00"),
+                   (6, "A", "40.00"), (6, "B", "100.00")]
