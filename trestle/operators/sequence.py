@@ -26,20 +26,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trestle.session import fresh_dir
+from trestle.session import materialize
 
 PART = "_part"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as a parquet table in a fresh folder of the shared work root and read it
-    back: later passes start from the stored rows instead of recomputing them, and a lost
-    executor does not send the job back to the source."""
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def ranged(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted on ``order``, tagged with their partition ``_part``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trestle.operators import intrusion as ops
-from trestle.session import fresh_dir
+from trestle.session import fresh_dir, materialize
 from trestle.sources.files import write_text_sharded
 from trestle.sources.tables import NET_SESSIONS, read_table
 
@@ -33,22 +33,32 @@ def _sides(usable: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return usable.filter(side == "train"), usable.filter(side == "test")
 
 
-def fit_and_save(spark: SparkSession, sessions: DataFrame, out: str, seed: int = SEED):
-    """Fit indexer + forest on the usable train side and save them under ``out/model``."""
-    train, _ = _sides(ops.usable_sessions(sessions), seed)
+def stage_usable(sessions: DataFrame) -> DataFrame:
+    """Usable, de-duplicated sessions written once as a table.
+
+    Fitting reads its input several times (indexer, split finding, bagging); starting
+    from the stored rows avoids repeating the de-duplication shuffle for each pass.
+    """
+    return materialize(ops.usable_sessions(sessions), "usable-sessions")
+
+
+def fit_and_save(spark: SparkSession, usable: DataFrame, out: str, seed: int = SEED):
+    """Fit indexer + forest on the train side of ``usable`` and save them under ``out/model``."""
+    train, _ = _sides(usable, seed)
     model = ops.train_forest(train, trees=50, seed=seed)
     model.write().overwrite().save(f"{out}/model")
     return model, train
 
 
 def score_test_side(spark: SparkSession, sessions: DataFrame, out: str, seed: int = SEED) -> DataFrame:
-    """Fit, save, score the usable test side and write the scores as a table.
+    """Fit, save, score the usable test side with the saved model and write the scores.
 
     Scores are read back from the written table, which cuts the lineage: the metrics and
     the log are computed from it without refitting or rescoring.
     """
-    model, _ = fit_and_save(spark, sessions, out, seed)
-    _, test = _sides(ops.usable_sessions(sessions), seed)
+    usable = stage_usable(sessions)
+    fit_and_save(spark, usable, out, seed)
+    _, test = _sides(usable, seed)
     saved = PipelineModel.load(f"{out}/model")
     ops.score(saved, test).write.mode("overwrite").parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
@@ -102,7 +112,8 @@ def attack_rate_by_protocol(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def attack_forest_train(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fit and save the model; one row describing it."""
-    model, train = fit_and_save(spark, _sessions(spark, table_dir), fresh_dir(spark, "forest"), SEED)
+    usable = stage_usable(_sessions(spark, table_dir))
+    model, train = fit_and_save(spark, usable, fresh_dir(spark, "forest"), SEED)
     return ops.model_summary(spark, model, train.count())
 
 
