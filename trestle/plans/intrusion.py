@@ -79,6 +79,7 @@ def run_intrusion_job(spark: SparkSession, sessions: DataFrame, out: str, seed:
 
 
 def intrusion_detection_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whole classifier job; returns one verdict per test-side session."""
     return run_intrusion_job(spark, _sessions(spark, table_dir), fresh_dir(spark, "intrusion"))
 
 
@@ -90,18 +91,22 @@ def session_clean(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def protocol_index(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Protocol categories indexed by falling frequency, ties alphabetical."""
     return ops.protocol_index(_sessions(spark, table_dir))
 
 
 def session_features(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Feature vector [duration, src_bytes, dst_bytes, protocol index] per complete row."""
     return ops.session_features(_sessions(spark, table_dir))
 
 
 def session_split(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Train or test side of each distinct id, from a seeded hash of the id."""
     return ops.split_sessions(_sessions(spark, table_dir), SEED)
 
 
 def attack_rate_by_protocol(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Sessions, attacks and attack share per protocol category."""
     rows = _sessions(spark, table_dir).distinct().filter(F.col("is_attack").isNotNull())
     return rows.groupBy("protocol_type").agg(
         F.count(F.lit(1)).alias("sessions"),
@@ -118,15 +123,18 @@ def attack_forest_train(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def session_scoring(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Predicted attack (1) or not (0) for each usable test-side session."""
     return score_test_side(spark, _sessions(spark, table_dir), fresh_dir(spark, "scoring"), SEED)
 
 
 def attack_model_accuracy(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Held-out accuracy beside the majority-class rate."""
     scored = score_test_side(spark, _sessions(spark, table_dir), fresh_dir(spark, "accuracy"), SEED)
     return ops.accuracy(scored)
 
 
 def threat_log_shards(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Verdict lines of the scored sessions, written over at most ten files."""
     out = fresh_dir(spark, "threat-log")
     scored = score_test_side(spark, _sessions(spark, table_dir), out, SEED)
     lines = ops.verdict_lines(scored).select("id", "line")

@@ -22,28 +22,34 @@ def _lines(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def landing_clean_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Raw export lines stripped, without blank and header lines."""
     return ops.clean_lines(_lines(spark, table_dir))
 
 
 def landing_field_count_filter(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Cleaned lines with at least three comma-separated fields."""
     return ops.field_count_filter(ops.clean_lines(_lines(spark, table_dir)), ",", 3)
 
 
 def route_mixed_records(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each cleaned line classified by shape as a rating or a movie record."""
     return ops.route_mixed_records(ops.clean_lines(_lines(spark, table_dir)))
 
 
 def parse_movie_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Movie export lines split positionally into key, title and genres."""
     lines = ops.of_files(_lines(spark, table_dir), ops.MOVIE_FILES)
     return ops.parse_movie_lines(ops.clean_lines(lines))
 
 
 def parse_rating_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rating export lines reduced to movie key and numeric rating."""
     lines = ops.of_files(_lines(spark, table_dir), ops.RATING_FILES)
     return ops.parse_rating_lines(ops.clean_lines(lines))
 
 
 def partial_genre_count_merge(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Genre counts per export file, merged into totals with the number of files."""
     return ops.merge_partial_counts(ops.partial_genre_counts(_lines(spark, table_dir)))
 
 
@@ -72,12 +78,14 @@ def run_genre_count_report(spark: SparkSession, lines: DataFrame, out: str) -> D
 
 
 def movie_average_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whole raw-line job: mean rating per movie key, written as a title report."""
     return run_movie_average_report(
         spark, _lines(spark, table_dir), fresh_dir(spark, "movie-average-report")
     )
 
 
 def genre_count_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whole raw-line job: genre token counts, written as a genre report."""
     return run_genre_count_report(
         spark, _lines(spark, table_dir), fresh_dir(spark, "genre-count-report")
     )
@@ -124,11 +132,13 @@ def _write_and_read(spark: SparkSession, label: str, valid: DataFrame, quarantin
 
 
 def movie_lines_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Typed movie rows from the movie exports; bad lines go to a quarantine table."""
     valid, quarantine = ops.ingest_movie_lines(_lines(spark, table_dir))
     return _write_and_read(spark, "movie-lines", valid, quarantine)
 
 
 def rating_lines_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Typed rating rows from the rating exports; bad lines go to a quarantine table."""
     valid, quarantine = ops.ingest_rating_lines(_lines(spark, table_dir))
     return _write_and_read(spark, "rating-lines", valid, quarantine)
 
@@ -173,10 +183,12 @@ def rating_average_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def user_code_genre_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Genre tokens produced by a user Python row-to-rows step."""
     return user_code.genre_tokens_by_user_code(read_table(spark, table_dir, "movie_catalog"))
 
 
 def user_code_movie_average(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Movie means produced by a user Python reduction per movie."""
     return user_code.movie_average_by_user_code(
         read_table(spark, table_dir, "movie_catalog"), read_table(spark, table_dir, "movie_ratings")
     )

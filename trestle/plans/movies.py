@@ -38,38 +38,47 @@ def movie_avg_rating(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def valid_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Ratings whose text is a finite decimal number, with the rating as a double."""
     return ops.valid_ratings(read_table(spark, table_dir, "movie_ratings"))
 
 
 def one_title_per_movie(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One titled row per catalogue id, with its genres and number of distinct titles."""
     return ops.one_title_per_movie(read_table(spark, table_dir, "movie_catalog"))
 
 
 def movie_ratings_join(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each valid rating with its movie's title; orphan ratings and unrated movies drop out."""
     return ops.movie_ratings_join(*_inputs(spark, table_dir))
 
 
 def explode_genres(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per genre token of each catalogue row, with its position."""
     return ops.explode_genres(read_table(spark, table_dir, "movie_catalog"))
 
 
 def genre_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Occurrences of each genre token over the catalogue."""
     return ops.genre_counts(read_table(spark, table_dir, "movie_catalog"))
 
 
 def genre_avg_rating(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Mean valid rating per genre over ratings of titled movies carrying it."""
     return ops.genre_avg_rating(*_inputs(spark, table_dir))
 
 
 def rating_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row: catalogue ids, rating rows, valid ratings and movies with a mean."""
     return ops.rating_summary(*_inputs(spark, table_dir))
 
 
 def top_bottom_rated(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The three highest- and three lowest-rated movies by unrounded mean."""
     return ops.top_bottom_rated(*_inputs(spark, table_dir), k=3)
 
 
 def union_tagged_inputs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Catalogue titles and rating texts in one shape, tagged by origin."""
     return ops.union_tagged_inputs(*_inputs(spark, table_dir))
 
 

@@ -24,6 +24,7 @@ def _sensor(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def telemetry_decode(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Typed fields of every message; fields that do not fit are null."""
     return ops.telemetry_decode(_messages(spark, table_dir))
 
 
@@ -35,35 +36,43 @@ def malformed_message_split(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def tumbling_avg_speed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Mean speed per highway per 10-second window, rounded half up."""
     return ops.window_average(ops.accepted_readings(_messages(spark, table_dir)))
 
 
 def highway_speed_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per-highway count, vehicles, mean, extremes and time range of readings."""
     return ops.highway_summary(ops.accepted_readings(_messages(spark, table_dir)))
 
 
 def speed_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per-highway reading count with approximate median and 90th-percentile speed."""
     return ops.speed_quantiles(ops.accepted_readings(_messages(spark, table_dir)))
 
 
 def approx_distinct_vehicles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Readings and distinct vehicles per highway per minute of event time."""
     return ops.distinct_vehicles_per_minute(ops.accepted_readings(_messages(spark, table_dir)))
 
 
 def late_readings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Readings that arrive after their 10-second window closed (10-second allowance)."""
     return ops.late_readings(ops.accepted_readings(_messages(spark, table_dir)))
 
 
 def message_ordinal(spark: SparkSession, table_dir: str) -> DataFrame:
+    """1-based position of each counted message in arrival order."""
     return ops.message_ordinals(ops.counted_messages(_messages(spark, table_dir)))
 
 
 def rolling_avg_speed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each counted message with its highway's mean of the latest 50 speeds."""
     rolled = ops.rolling_speeds(ops.counted_messages(_messages(spark, table_dir)), n=50)
     return rolled.select("msg_id", "Highway_ID", "window_rows", "rolling_avg")
 
 
 def rolling_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every highway's rolling 50-speed mean at every 10th counted message."""
     return ops.rolling_snapshots(ops.counted_messages(_messages(spark, table_dir)), n=50, every=10)
 
 
@@ -120,6 +129,7 @@ def sensor_readings(sensor: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def sensor_log_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Typed sensor rows written as a table; unusable rows go to a quarantine table."""
     valid, bad = sensor_readings(_sensor(spark, table_dir))
     out = fresh_dir(spark, "sensor-log")
     valid.write.mode("overwrite").parquet(f"{out}/valid")
@@ -128,6 +138,7 @@ def sensor_log_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def sensor_log_window_avg(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Mean speed per highway per 10-second window over the sensor log."""
     valid, _ = sensor_readings(_sensor(spark, table_dir))
     return ops.window_average(valid)
 
@@ -159,6 +170,7 @@ def sensor_log_publish(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def sensor_log_rolling_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rolling-mean snapshots replayed from the sensor log in row order."""
     counted = (
         _sensor(spark, table_dir)
         .filter(F.col("Highway_ID").isNotNull() & F.col("Speed_KMH").isNotNull())
