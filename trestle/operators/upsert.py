@@ -61,7 +61,12 @@ def upsert_catalog_lines(table: VersionedTable, lines: DataFrame) -> int:
                     "versions"
                 ),
             ).select("movieId", "w.title", "w.genres", "w.file_name", "w.line_no", "versions")
-        return table.commit({"catalog": merged.select(*CATALOG_COLUMNS), "lines": new})
+        # Applied lines are stored by file, so the anti-join of a later batch reads only
+        # the folders of the files it carries (dynamic partition pruning).
+        return table.commit(
+            {"catalog": merged.select(*CATALOG_COLUMNS), "lines": new},
+            partition_by={"lines": ["file_name"]},
+        )
     finally:
         new.unpersist()
 

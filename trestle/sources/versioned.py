@@ -53,20 +53,37 @@ class VersionedTable:
         v = self.versions()
         if not v:
             return None
-        return self.spark.read.parquet(*[f"{self._dir(n)}/{part}" for n in v])
+        # One read per version keeps each version's folder partitions (if any) intact.
+        return _union_all([self.spark.read.parquet(f"{self._dir(n)}/{part}") for n in v])
 
-    def commit(self, parts: dict[str, DataFrame], version: int | None = None) -> int:
+    def commit(
+        self,
+        parts: dict[str, DataFrame],
+        version: int | None = None,
+        partition_by: dict[str, list[str]] | None = None,
+    ) -> int:
         """Write every part as the next version (or as ``version``), then mark it committed.
 
         Writing an explicit version again replaces it, which is what a replayed
-        micro-batch needs.
+        micro-batch needs. ``partition_by`` names folder-partition columns per part, so
+        later joins on them read only the matching folders.
         """
         if version is None:
             v = self.versions()
             version = (v[-1] + 1) if v else 1
         base = self._dir(version)
         for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{base}/{name}")
+            writer = df.write.mode("overwrite")
+            if partition_by and name in partition_by:
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(f"{base}/{name}")
         fs, _, jvm = _fs(self.spark, base)
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{base}/{MARKER}"), True).close()
         return version
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
