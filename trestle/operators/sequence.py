@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trestle.session import materialize
+from trestle.session import materialize, ship_package
 
 PART = "_part"
 
@@ -80,6 +80,7 @@ def _local_pass(
                     top = m if top is None or m > top else top
             yield pdf
 
+    ship_package(tagged.sparkSession)
     return tagged.mapInPandas(run, schema)
 
 

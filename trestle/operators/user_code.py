@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trestle.session import ship_package
+
 
 def python_flat_map(
     df: DataFrame,
@@ -26,7 +28,8 @@ def python_flat_map(
     Runs partition by partition with ``mapInPandas``: no shuffle, and rows travel to and
     from Python in Arrow batches.
     """
-    struct = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    ship_package(df.sparkSession)
+    struct = schema if isinstance(schema, T.StructType) else df.sparkSession.createDataFrame([], schema).schema
     names = [f.name for f in struct.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -51,6 +54,7 @@ def python_group_reduce(
     A group must fit in one Python worker's memory, so callers should pre-combine rows on
     the JVM side (as a combiner would) when a key can be very large.
     """
+    ship_package(df.sparkSession)
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
