@@ -11,7 +11,7 @@ from trestle.operators import landing as ops
 from trestle.operators import upsert, user_code
 from trestle.plans.movies import GENRE_TOKENS_SQL, MOVIE_MEANS_SQL
 from trestle.plans.sqltext import decimal, strip
-from trestle.session import fresh_dir
+from trestle.session import fresh_dir, materialize
 from trestle.sources.files import write_report_lines
 from trestle.sources.tables import LANDING_LINES, read_table
 from trestle.sources.versioned import VersionedTable
@@ -57,8 +57,11 @@ def partial_genre_count_merge(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def run_movie_average_report(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
-    """Both exports as one bag of lines -> 'title<TAB>avg' lines ordered by key as text."""
-    result = ops.movie_average_lines(lines)
+    """Both exports as one bag of lines -> 'title<TAB>avg' lines ordered by key as text.
+
+    The per-key result is stored once and both the report and the returned rows read it.
+    """
+    result = materialize(ops.movie_average_lines(lines), "movie-key-averages")
     report = result.select(
         F.col("movie_key").alias("key"), F.concat_ws("\t", "title", "avg_rating").alias("value")
     )
@@ -67,8 +70,8 @@ def run_movie_average_report(spark: SparkSession, lines: DataFrame, out: str) ->
 
 
 def run_genre_count_report(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
-    """Movie export lines -> 'genre<TAB>count' lines ordered by genre."""
-    result = ops.genre_count_lines(lines)
+    """Movie export lines -> 'genre<TAB>count' lines ordered by genre (result stored once)."""
+    result = materialize(ops.genre_count_lines(lines), "genre-counts")
     report = result.select(
         F.col("genre").alias("key"),
         F.concat_ws("\t", "genre", F.col("movie_count").cast("string")).alias("value"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trestle.functions import two_decimals
 from trestle.operators import movies as ops
 from trestle.plans.sqltext import decimal, has_text, strip
-from trestle.session import fresh_dir
+from trestle.session import fresh_dir, materialize
 from trestle.sources.files import write_report_lines
 from trestle.sources.tables import read_table
 
@@ -32,7 +32,8 @@ def movie_avg_rating(spark: SparkSession, table_dir: str) -> DataFrame:
     Also writes the title report into a fresh folder below the work root.
     """
     movies, ratings = _inputs(spark, table_dir)
-    result = ops.movie_avg_rating(movies, ratings)
+    # Stored once, so the report and the returned rows do not recompute the aggregation.
+    result = materialize(ops.movie_avg_rating(movies, ratings), "movie-averages")
     write_title_report(result, fresh_dir(spark, "movie-avg-report"))
     return result
 
