@@ -5,10 +5,10 @@ functions here instead
 
 1. write the input once as a table in the shared work folder, so an expensive upstream
    step (such as JSON decoding) runs once and not again for sampling and shuffling;
-2. range-partition the rows on the (unique) order, sort within partitions, and compute
-   partition-local values in one ordered pass per partition (Arrow batches into
-   ``mapInPandas``; no further shuffle), recording the partition id as a column; the
-   result is written as a table too, which cuts the lineage;
+2. range-partition the rows on the (unique) order, sort within partitions and take
+   ``monotonically_increasing_id()`` (partition index and position in one number); a
+   running maximum, which has no partition-preserving built-in, is the one pass done in
+   ``mapInPandas``; the result is written as a table too, which cuts the lineage;
 3. aggregate a small per-partition summary (one row per partition, or per partition and
    key), turn it into offsets with a window over that small table, and join the offsets
    back.
@@ -31,53 +31,44 @@ from trestle.session import materialize, ship_package
 PART = "_part"
 
 
+ROW_BITS = 33  # monotonically_increasing_id = partition index << 33 | row index in partition
+
+
 def ranged(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned and sorted on ``order``, tagged with their partition ``_part``.
+    """Rows range-partitioned and sorted on ``order``, tagged with ``_mid``.
 
-    Without ``partitions`` the range exchange starts from ``spark.sql.shuffle.partitions``
-    and adaptive execution may merge neighbouring ranges (which keeps the order), so the
+    ``_mid`` is ``monotonically_increasing_id()`` taken right after the sort: its high bits
+    are the range partition and its low bits the row's position within it. Without
+    ``partitions`` the range exchange starts from ``spark.sql.shuffle.partitions`` and
+    adaptive execution may merge neighbouring ranges (which keeps the order), so the
     partition size follows the data. The order must be unique, so partitioning and row
-    order are deterministic and a recomputed task gives the same rows.
+    order are deterministic and a recomputed task gives the same ids.
     """
     spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    return spread.sortWithinPartitions(*order).withColumn(PART, F.spark_partition_id())
+    return spread.sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
 
 
-def _local_pass(
-    tagged: DataFrame, key: str | None, value: str | None
-) -> DataFrame:
-    """Per partition, in order: 0-based position, per-key position, exclusive running max."""
-    fields = list(tagged.schema.fields) + [T.StructField("_li", T.LongType())]
-    if key:
-        fields.append(T.StructField("_lk", T.LongType()))
-    if value:
-        fields.append(T.StructField("_lmax", tagged.schema[value].dataType))
-    schema = T.StructType(fields)
+def _prior_max_pass(tagged: DataFrame, value: str) -> DataFrame:
+    """Per partition, in order: the greatest ``value`` of the earlier rows (``_lmax``).
+
+    A running maximum has no built-in form that keeps the partitioning, so this one
+    pass runs over Arrow batches in ``mapInPandas``; the rows stay where they are.
+    """
+    schema = T.StructType(
+        list(tagged.schema.fields) + [T.StructField("_lmax", tagged.schema[value].dataType)]
+    )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = 0
-        per_key: dict = {}
         top = None
         for pdf in batches:
-            n = len(pdf)
-            pdf["_li"] = range(seen, seen + n)
-            seen += n
-            if key:
-                keys = pdf[key]
-                base = keys.map(per_key).fillna(0).astype("int64") if per_key else 0
-                local = pdf.groupby(key, dropna=False, sort=False).cumcount()
-                pdf["_lk"] = (local + base).astype("int64")
-                for k, c in keys.value_counts(dropna=False).items():
-                    per_key[k] = per_key.get(k, 0) + int(c)
-            if value:
-                vals = pdf[value]
-                shifted = vals.cummax().ffill().shift(1)
-                if top is not None:
-                    shifted = shifted.where(shifted.notna() & (shifted > top), top)
-                pdf["_lmax"] = shifted
-                m = vals.max()
-                if pd.notna(m):
-                    top = m if top is None or m > top else top
+            vals = pdf[value]
+            shifted = vals.cummax().ffill().shift(1)
+            if top is not None:
+                shifted = shifted.where(shifted.notna() & (shifted > top), top)
+            pdf["_lmax"] = shifted
+            m = vals.max()
+            if pd.notna(m):
+                top = m if top is None or m > top else top
             yield pdf
 
     ship_package(tagged.sparkSession)
@@ -97,35 +88,57 @@ def number_rows(
     1-based position among rows of the same key. With ``prior_max_of``, also adds
     ``prior_max``: the greatest value of that column over all earlier rows (null for
     the first row).
+
+    Positions are plain row ids taken inside each range partition. For ``key`` the
+    partition is re-sorted locally by (key, order) and a second id is taken, so each
+    key's rows are contiguous and their position is the id minus the key's first id.
     """
     staged = materialize(df, "ordered-input")
-    local = materialize(_local_pass(ranged(staged, order, partitions), key, prior_max_of), "ordered-pass")
+    tagged = ranged(staged, order, partitions)
+    if prior_max_of:
+        tagged = _prior_max_pass(tagged, prior_max_of)
+    if key:
+        tagged = tagged.sortWithinPartitions(key, *order).withColumn(
+            "_kmid", F.monotonically_increasing_id()
+        )
+    local = materialize(
+        tagged.withColumn(PART, F.shiftright("_mid", ROW_BITS)), "ordered-pass"
+    )
     per_part = local.groupBy(PART).agg(
         F.count(F.lit(1)).alias("_n"),
+        F.min("_mid").alias("_first"),
         *([F.max(prior_max_of).alias("_pmax")] if prior_max_of else []),
     )
     earlier = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
         PART,
+        "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
         *([F.max("_pmax").over(earlier).alias("_pbefore")] if prior_max_of else []),
     )
     # One row per range partition: bounded by the partition count, safe to broadcast.
     out = local.join(F.broadcast(offsets), PART)
     cols = [c for c in df.columns]
-    extra = [(F.col("_before") + F.col("_li") + 1).alias("ordinal")]
+    extra = [(F.col("_before") + (F.col("_mid") - F.col("_first")) + 1).alias("ordinal")]
     if key:
-        per_key = local.groupBy(PART, key).agg(F.count(F.lit(1)).alias("_kn"))
+        per_key = local.groupBy(PART, key).agg(
+            F.count(F.lit(1)).alias("_kn"), F.min("_kmid").alias("_kfirst")
+        )
         key_earlier = Window.partitionBy(key).orderBy(PART).rowsBetween(
             Window.unboundedPreceding, -1
         )
         key_offsets = per_key.select(
-            PART, key, F.coalesce(F.sum("_kn").over(key_earlier), F.lit(0)).alias("_kbefore")
+            PART,
+            key,
+            "_kfirst",
+            F.coalesce(F.sum("_kn").over(key_earlier), F.lit(0)).alias("_kbefore"),
         )
         # One row per (partition, key) present: at most partitions x distinct keys rows.
         # Spark chooses broadcast or shuffle from its measured size at run time.
         out = out.join(key_offsets, [PART, key], "left")
-        extra.append((F.col("_kbefore") + F.col("_lk") + 1).alias("key_ordinal"))
+        extra.append(
+            (F.col("_kbefore") + (F.col("_kmid") - F.col("_kfirst")) + 1).alias("key_ordinal")
+        )
     if prior_max_of:
         extra.append(F.greatest(F.col("_pbefore"), F.col("_lmax")).alias("prior_max"))
     return out.select(*cols, *extra)
