@@ -58,7 +58,7 @@ def test_uncommitted_version_is_ignored(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"))
     assert table.latest("rows") is None
     table.commit({"rows": spark.range(3)})
-    # A half-written version without its commit marker.
+    # A half-written version that never reached the commit log.
     spark.range(10).write.parquet(str(tmp_path / "t" / "v00000002" / "rows"))
     assert table.versions() == [1]
     assert table.latest("rows").count() == 3

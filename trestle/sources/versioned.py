@@ -1,23 +1,17 @@
 """A folder-backed table that is replaced version by version, with atomic commits.
 
-Each version lives in ``<root>/v<NNNNNNNN>/<part>`` and only counts once its commit marker
-``<root>/v<NNNNNNNN>/_COMMITTED`` exists, so a job that dies half-way leaves the previous
-version in force and a rerun simply redoes the lost version. Readers never read the
-folder being written, so a merge can read version n and write version n + 1.
+Each version lives in ``<root>/v<NNNNNNNN>/<part>``. It only counts once a row for it has
+been appended to the commit log ``<root>/_commits`` (a JSON table written by Spark's own
+job commit), so a job that dies half-way leaves the previous version in force and a rerun
+simply redoes the lost version. Readers never read the folder being written, so a merge
+can read version n and write version n + 1.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-MARKER = "_COMMITTED"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
 
 class VersionedTable:
     """Named parts (sub-tables) committed together as numbered versions under ``root``."""
@@ -30,18 +24,12 @@ class VersionedTable:
         return f"{self.root}/v{version:08d}"
 
     def versions(self) -> list[int]:
-        """Committed version numbers in ascending order."""
-        fs, root, jvm = _fs(self.spark, self.root)
-        if not fs.exists(root):
+        """Committed version numbers in ascending order (read from the small commit log)."""
+        try:
+            log = self.spark.read.schema("version long").json(f"{self.root}/_commits")
+            return sorted({r.version for r in log.collect()})
+        except AnalysisException:
             return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)
-                if fs.exists(marker):
-                    found.append(int(name[1:]))
-        return sorted(found)
 
     def latest(self, part: str, before: int | None = None) -> DataFrame | None:
         """``part`` of the latest committed version (below ``before`` when given), or None."""
@@ -54,7 +42,11 @@ class VersionedTable:
         if not v:
             return None
         # One read per version keeps each version's folder partitions (if any) intact.
-        return _union_all([self.spark.read.parquet(f"{self._dir(n)}/{part}") for n in v])
+        frames = [self.spark.read.parquet(f"{self._dir(n)}/{part}") for n in v]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
     def commit(
         self,
@@ -62,7 +54,7 @@ class VersionedTable:
         version: int | None = None,
         partition_by: dict[str, list[str]] | None = None,
     ) -> int:
-        """Write every part as the next version (or as ``version``), then mark it committed.
+        """Write every part as the next version (or as ``version``), then log the commit.
 
         Writing an explicit version again replaces it, which is what a replayed
         micro-batch needs. ``partition_by`` names folder-partition columns per part, so
@@ -77,13 +69,6 @@ class VersionedTable:
             if partition_by and name in partition_by:
                 writer = writer.partitionBy(*partition_by[name])
             writer.parquet(f"{base}/{name}")
-        fs, _, jvm = _fs(self.spark, base)
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{base}/{MARKER}"), True).close()
+        entry = self.spark.createDataFrame([(version,)], "version long")
+        entry.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
         return version
-
-
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
