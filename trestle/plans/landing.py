@@ -165,13 +165,18 @@ def movie_catalog_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def rating_average_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Merge ratings year by year (UTC), null timestamps last, then replay the first year."""
-    ratings = upsert.rating_batches(read_table(spark, table_dir, "movie_ratings"))
-    years = sorted(
-        r.batch for r in ratings.select("batch").distinct().collect() if r.batch != "none"
-    )
-    has_null = ratings.filter(F.col("batch") == "none").limit(1).count() > 0
-    order = years + (["none"] if has_null else [])
+    """Merge ratings year by year (UTC), null timestamps last, then replay the first year.
+
+    The ratings are first stored partitioned by batch, so each merge reads only its own
+    folder instead of scanning the whole table again.
+    """
+    tagged = upsert.rating_batches(read_table(spark, table_dir, "movie_ratings"))
+    staged_dir = fresh_dir(spark, "rating-batches")
+    tagged.write.partitionBy("batch").parquet(staged_dir)
+    # Declared schema: the batch folder names stay text ("2015", ..., "none").
+    ratings = spark.read.schema(tagged.schema).parquet(staged_dir)
+    batches = [r.batch for r in ratings.select("batch").distinct().collect()]
+    order = sorted(b for b in batches if b != "none") + (["none"] if "none" in batches else [])
     table = VersionedTable(spark, fresh_dir(spark, "rating-totals"))
     for batch in order + order[:1]:
         upsert.upsert_rating_batch(table, batch, ratings.filter(F.col("batch") == batch))
