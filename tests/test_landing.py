@@ -151,3 +151,13 @@ def test_typed_ingest_small_case(spark):
     rvalid, rbad = ops.ingest_rating_lines(_lines(spark))
     assert rvalid.count() == 10
     assert {r.line_no: r.reason for r in rbad.collect()} == {7: "bad_rating"}
+
+
+def test_rating_upsert_small_case(spark, tmp_path):
+    # Made-up ratings: two years, a repeat inside a year, a bad text and no null timestamp.
+    rows = [(1, 1, "4.0", 1500000000), (1, 1, "4.0", 1500000000), (2, 1, "3.0", 1600000000),
+            (3, 2, "oops", 1600000001), (3, None, "5.0", 1600000002)]
+    spark.createDataFrame(rows, "userId long, movieId long, rating string, timestamp long").write.parquet(
+        str(tmp_path / "movie_ratings.parquet"))
+    got = [tuple(r) for r in pl.rating_average_upsert(spark, str(tmp_path)).collect()]
+    assert got == [(1, 11.0, 3, 11.0 / 3, 2)]
