@@ -160,7 +160,7 @@ def movie_catalog_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
     valid.unpersist()
     result = table.latest("catalog")
     if result is None:
-        return valid.select(*upsert.CATALOG_COLUMNS[:-1], F.lit(0).cast("bigint").alias("versions")).limit(0)
+        return valid.select(*upsert.CATALOG_COLUMNS[:-1], F.lit(0).cast("bigint").alias("versions")).filter(F.lit(False))
     return result
 
 
