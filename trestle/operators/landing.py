@@ -59,13 +59,22 @@ def field_count_filter(
     return clean.withColumn("field_count", n.cast("int")).filter(keep)
 
 
+def _field(p: Column, i: int) -> Column:
+    """0-based field ``i`` of a split line, null when the line has fewer fields."""
+    return F.get(p, F.lit(i))
+
+
+def _last(p: Column) -> Column:
+    return F.get(p, F.size(p) - 1)
+
+
 def _is_rating_shape(p: Column) -> Column:
-    return (F.size(p) == 4) & ascii_digits(p.getItem(0)) & ascii_digits(p.getItem(1))
+    return (F.size(p) == 4) & ascii_digits(_field(p, 0)) & ascii_digits(_field(p, 1))
 
 
 def _middle(p: Column) -> Column:
-    """Fields 2..n-1 joined back with commas (quotes kept)."""
-    return F.array_join(F.slice(p, 2, F.size(p) - 2), ",")
+    """Fields 2..n-1 joined back with commas (quotes kept); null for fewer than 3 fields."""
+    return F.when(F.size(p) >= 3, F.array_join(F.slice(p, 2, F.size(p) - 2), ","))
 
 
 def route_mixed_records(clean: DataFrame) -> DataFrame:
@@ -81,11 +90,11 @@ def route_mixed_records(clean: DataFrame) -> DataFrame:
         clean.select(
             "file_name",
             "line_no",
-            F.when(rating, p.getItem(1)).otherwise(p.getItem(0)).alias("movie_key"),
+            F.when(rating, _field(p, 1)).otherwise(_field(p, 0)).alias("movie_key"),
             F.when(rating, F.lit("rating"))
             .when(F.size(p) >= 3, F.lit("movie"))
             .alias("kind"),
-            F.when(rating, p.getItem(2)).otherwise(_middle(p)).alias("value"),
+            F.when(rating, _field(p, 2)).otherwise(_middle(p)).alias("value"),
         )
         .filter(F.col("kind").isNotNull())
     )
@@ -97,9 +106,9 @@ def parse_movie_lines(clean: DataFrame) -> DataFrame:
     return clean.filter(F.size(p) >= 3).select(
         "file_name",
         "line_no",
-        p.getItem(0).alias("movie_key"),
+        _field(p, 0).alias("movie_key"),
         _middle(p).alias("title"),
-        F.element_at(p, -1).alias("genres"),
+        _last(p).alias("genres"),
     )
 
 
@@ -111,8 +120,8 @@ def parse_rating_lines(clean: DataFrame) -> DataFrame:
         .select(
             "file_name",
             "line_no",
-            p.getItem(1).alias("movie_key"),
-            decimal_or_null(p.getItem(2)).alias("rating"),
+            _field(p, 1).alias("movie_key"),
+            decimal_or_null(_field(p, 2)).alias("rating"),
         )
         .filter(F.col("rating").isNotNull())
     )
@@ -148,7 +157,7 @@ def genre_tokens_of_lines(lines: DataFrame) -> DataFrame:
     clean = clean_lines(of_files(lines, MOVIE_FILES))
     p = comma_fields("value")
     return clean.filter(F.size(p) >= 3).select(
-        "file_name", F.explode(genre_tokens(F.element_at(p, -1))).alias("genre")
+        "file_name", F.explode(genre_tokens(_last(p))).alias("genre")
     )
 
 
@@ -188,6 +197,27 @@ def _without_cr(c: str) -> Column:
     return F.regexp_replace(F.col(c), "\r$", "")
 
 
+def check_movie_lines(lines: DataFrame) -> DataFrame:
+    """Every movie export line (header excepted) parsed, with ``reason`` null when valid.
+
+    See :func:`ingest_movie_lines` for the rules.
+    """
+    return _checked_movie_lines(lines)
+
+
+def split_checked(checked: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``(valid, quarantine)`` of checked lines: valid rows typed, rejected lines with reason."""
+    valid = checked.filter(F.col("reason").isNull()).select(*columns)
+    quarantine = checked.filter(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "line", "reason"
+    )
+    return valid, quarantine
+
+
+MOVIE_COLUMNS = ["file_name", "line_no", "movieId", "title", "genres"]
+RATING_COLUMNS = ["file_name", "line_no", "userId", "movieId", "rating", "timestamp"]
+
+
 def ingest_movie_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed movie export rows and the quarantine of rejected lines.
 
@@ -197,6 +227,10 @@ def ingest_movie_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     bigint and a non-blank title. Returns ``(valid, quarantine)``; the quarantine holds
     ``file_name, line_no, line, reason``.
     """
+    return split_checked(check_movie_lines(lines), MOVIE_COLUMNS)
+
+
+def _checked_movie_lines(lines: DataFrame) -> DataFrame:
     body = of_files(lines, MOVIE_FILES).filter(F.col("line_no") != 1)
     text = F.trim(_without_cr("line"))
     parsed = body.select(
@@ -226,13 +260,7 @@ def ingest_movie_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.coalesce(F.col("p.genres"), F.lit("")).alias("genres"),
         reason.alias("reason"),
     )
-    valid = checked.filter(F.col("reason").isNull()).select(
-        "file_name", "line_no", "movieId", "title", "genres"
-    )
-    quarantine = checked.filter(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason"
-    )
-    return valid, quarantine
+    return checked
 
 
 def ingest_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -242,13 +270,18 @@ def ingest_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     have exactly four fields; userId, movieId and timestamp are ASCII digits fitting a
     bigint and the rating is a finite decimal number. Returns ``(valid, quarantine)``.
     """
+    return split_checked(check_rating_lines(lines), RATING_COLUMNS)
+
+
+def check_rating_lines(lines: DataFrame) -> DataFrame:
+    """Every rating export line (header excepted) parsed, with ``reason`` null when valid."""
     body = of_files(lines, RATING_FILES).filter(F.col("line_no") != 1)
     p = comma_fields(_without_cr("line"))
 
     def big(i: int) -> Column:
-        return F.when(ascii_digits(p.getItem(i)), p.getItem(i).try_cast("bigint"))
+        return F.when(ascii_digits(_field(p, i)), _field(p, i).try_cast("bigint"))
 
-    rating = decimal_or_null(p.getItem(2))
+    rating = decimal_or_null(_field(p, 2))
     reason = (
         F.when(strip_ws(_without_cr("line")) == "", F.lit("blank"))
         .when(F.size(p) != 4, F.lit("field_count"))
@@ -267,10 +300,4 @@ def ingest_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         big(3).alias("timestamp"),
         reason.alias("reason"),
     )
-    valid = checked.filter(F.col("reason").isNull()).select(
-        "file_name", "line_no", "userId", "movieId", "rating", "timestamp"
-    )
-    quarantine = checked.filter(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason"
-    )
-    return valid, quarantine
+    return checked

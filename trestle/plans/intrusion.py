@@ -85,7 +85,7 @@ def intrusion_detection_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def session_clean(spark: SparkSession, table_dir: str) -> DataFrame:
     """All distinct sessions with ``usable``; unusable ones also go to a quarantine table."""
-    cleaned = ops.clean_sessions(_sessions(spark, table_dir))
+    cleaned = materialize(ops.clean_sessions(_sessions(spark, table_dir)), "sessions-clean")
     cleaned.filter(~F.col("usable")).write.mode("overwrite").parquet(fresh_dir(spark, "sessions-quarantine"))
     return cleaned
 

@@ -127,8 +127,11 @@ def main(argv: list[str] | None = None) -> None:
 # Typed ingest with quarantine.
 
 
-def _write_and_read(spark: SparkSession, label: str, valid: DataFrame, quarantine: DataFrame) -> DataFrame:
+def _ingest(spark: SparkSession, label: str, checked: DataFrame, columns: list[str]) -> DataFrame:
+    """Parse once into a stored table, then write the valid rows and the quarantine from it."""
     out = fresh_dir(spark, label)
+    stored = materialize(checked, f"{label}-checked")
+    valid, quarantine = ops.split_checked(stored, columns)
     valid.write.mode("overwrite").parquet(f"{out}/valid")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/valid")
@@ -136,14 +139,14 @@ def _write_and_read(spark: SparkSession, label: str, valid: DataFrame, quarantin
 
 def movie_lines_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Typed movie rows from the movie exports; bad lines go to a quarantine table."""
-    valid, quarantine = ops.ingest_movie_lines(_lines(spark, table_dir))
-    return _write_and_read(spark, "movie-lines", valid, quarantine)
+    checked = ops.check_movie_lines(_lines(spark, table_dir))
+    return _ingest(spark, "movie-lines", checked, ops.MOVIE_COLUMNS)
 
 
 def rating_lines_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Typed rating rows from the rating exports; bad lines go to a quarantine table."""
-    valid, quarantine = ops.ingest_rating_lines(_lines(spark, table_dir))
-    return _write_and_read(spark, "rating-lines", valid, quarantine)
+    checked = ops.check_rating_lines(_lines(spark, table_dir))
+    return _ingest(spark, "rating-lines", checked, ops.RATING_COLUMNS)
 
 
 def movie_catalog_upsert(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trestle.functions.telemetry import utc_time
 from trestle.operators import telemetry as ops
-from trestle.session import fresh_dir, use_utc
+from trestle.session import fresh_dir, materialize, use_utc
 from trestle.sources.files import TIME_FORMAT, read_csv_text, write_csv
 from trestle.sources.tables import read_table, spread_scan
 
@@ -29,10 +29,22 @@ def telemetry_decode(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def malformed_message_split(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Verdict per message; rejected messages are also written to a quarantine table."""
-    messages = _messages(spark, table_dir)
-    ops.quarantine(messages).write.mode("overwrite").parquet(fresh_dir(spark, "quarantine"))
-    return ops.message_verdicts(messages)
+    """Verdict per message; rejected messages are also written to a quarantine table.
+
+    Messages are decoded once into a stored table (raw bytes kept only for rejected
+    ones); the quarantine and the verdicts are both read from it.
+    """
+    checked = ops.validate_messages(_messages(spark, table_dir)).select(
+        "msg_id",
+        "accepted",
+        "reason",
+        F.when(~F.col("accepted"), F.col("value")).alias("value"),
+    )
+    stored = materialize(checked, "message-verdicts")
+    stored.filter(~F.col("accepted")).select("msg_id", "reason", "value").write.mode(
+        "overwrite"
+    ).parquet(fresh_dir(spark, "quarantine"))
+    return stored.select("msg_id", "accepted", "reason")
 
 
 def tumbling_avg_speed(spark: SparkSession, table_dir: str) -> DataFrame:
