@@ -234,8 +234,10 @@ def rolling_speeds(
     )
 
 
-def _snapshots_of(rolled: DataFrame, counted: DataFrame, key: str, every: int, chunk: int) -> DataFrame:
-    total = counted.agg(F.count(F.lit(1)).alias("_total"))
+def _snapshots_of(rolled: DataFrame, key: str, every: int, chunk: int) -> DataFrame:
+    # The highest ordinal is the number of counted rows; it comes from the stored,
+    # numbered rows, so the source is not decoded again just to count it.
+    total = rolled.agg(F.max("ordinal").alias("_total"))
     # One row: a broadcast of bounded size.
     return snapshot_ranges(
         rolled.crossJoin(F.broadcast(total)),
@@ -269,13 +271,13 @@ def rolling_snapshots(
     after the last multiple of ``every`` give no report.
     """
     rolled = rolling_speeds(counted, n, order, key, value, block, with_next=True)
-    return _snapshots_of(rolled, counted, key, every, chunk)
+    return _snapshots_of(rolled, key, every, chunk)
 
 
 def timed_snapshots(counted: DataFrame, n: int = 50, every: int = 10) -> DataFrame:
     """:func:`rolling_snapshots` plus ``T``: the arrival time of the reporting message."""
     rolled = rolling_speeds(counted, n, with_next=True)
-    snaps = _snapshots_of(rolled, counted, "Highway_ID", every, 4096)
+    snaps = _snapshots_of(rolled, "Highway_ID", every, 4096)
     times = rolled.filter(F.col("ordinal") % every == 0).select(
         "ordinal", F.col("ingest_ts").alias("T")
     )
