@@ -5,7 +5,6 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
 from trestle.plans import telemetry as pt
