@@ -64,3 +64,16 @@ def test_uncommitted_version_is_ignored(spark, tmp_path):
     assert table.latest("rows").count() == 3
     assert table.commit({"rows": spark.range(5)}) == 2
     assert table.latest("rows").count() == 5
+
+
+def test_text_and_inferred_csv_scans(spark, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "a.csv").write_text("id,speed\n1,80\n2,95\n")
+    (folder / "b.csv").write_text("id,speed\n3,70\n")
+    lines = files.scan_text_lines(spark, str(folder / "*.csv"))
+    assert sorted(r.value for r in lines.collect()) == sorted(
+        ["id,speed", "1,80", "2,95", "id,speed", "3,70"])
+    inferred = files.scan_csv_inferred(spark, str(folder / "*.csv"))
+    assert dict(inferred.dtypes) == {"id": "int", "speed": "int"}
+    assert inferred.count() == 3

@@ -26,14 +26,6 @@ def _field(v: Column, name: str) -> Column:
     return F.call_function("variant_get", v, F.lit(f"$.{name}"))
 
 
-def _json_type(v: Column, name: str) -> Column:
-    return F.call_function("schema_of_variant", _field(v, name))
-
-
-def _as(v: Column, name: str, sql_type: str) -> Column:
-    return F.call_function("try_variant_get", v, F.lit(f"$.{name}"), F.lit(sql_type))
-
-
 def utc_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text read as UTC, whatever the session time zone; else null.
 

@@ -16,7 +16,6 @@ from trestle.functions import telemetry as tf
 from trestle.operators.sequence import number_rows, rolling_mean, snapshot_ranges
 
 ARRIVAL = ["ingest_ts", "topic_partition", "topic_offset"]
-REASONS = ("not_json", "missing_highway", "bad_speed", "bad_time")
 
 
 def _once(df: DataFrame, named: dict[str, F.Column]) -> DataFrame:
