@@ -135,7 +135,11 @@ def number_rows(
         )
         # One row per (partition, key) present: at most partitions x distinct keys rows.
         # Spark chooses broadcast or shuffle from its measured size at run time.
-        out = out.join(key_offsets, [PART, key], "left")
+        # Null-safe on the key, so rows with a null key are numbered among themselves.
+        ko = key_offsets.withColumnRenamed(PART, "_kpart").withColumnRenamed(key, "_kkey")
+        out = out.join(
+            ko, (F.col(PART) == F.col("_kpart")) & F.col(key).eqNullSafe(F.col("_kkey")), "left"
+        ).drop("_kpart", "_kkey")
         extra.append(
             (F.col("_kbefore") + (F.col("_kmid") - F.col("_kfirst")) + 1).alias("key_ordinal")
         )
