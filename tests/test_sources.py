@@ -77,3 +77,11 @@ def test_text_and_inferred_csv_scans(spark, tmp_path):
     inferred = files.scan_csv_inferred(spark, str(folder / "*.csv"))
     assert dict(inferred.dtypes) == {"id": "int", "speed": "int"}
     assert inferred.count() == 3
+
+
+def test_every_job_is_listed_and_described():
+    from trestle.__main__ import jobs
+
+    registry = jobs()
+    assert {"movie_avg_rating", "rolling_snapshots", "intrusion_detection_job", "traffic_rolling_monitor"} <= set(registry)
+    assert all((fn.__doc__ or "").strip() for fn in registry.values())
