@@ -31,6 +31,10 @@ class VersionedTable:
         except AnalysisException:
             return []
 
+    def read(self, version: int, part: str) -> DataFrame:
+        """``part`` of a given (committed) version."""
+        return self.spark.read.parquet(f"{self._dir(version)}/{part}")
+
     def latest(self, part: str, before: int | None = None) -> DataFrame | None:
         """``part`` of the latest committed version (below ``before`` when given), or None."""
         v = [n for n in self.versions() if before is None or n < before]
