@@ -67,3 +67,21 @@ def test_small_cases(spark):
     assert counts == {"Drama": 4, "Comedy": 3, "(no genres listed)": 1, "Action": 1, "War": 1}
     tokens = ops.explode_genres(movies).filter(F.col("movieId") == 10).collect()
     assert [(r.position, r.genre) for r in tokens] == [(1, "Action"), (2, "War")]
+
+
+def test_salted_join_keeps_every_row_of_a_hot_key(spark):
+    from trestle.operators.joins import hot_keys, salted_join
+
+    # Made-up rows: key 1 holds most of the big side, key 3 has no partner.
+    big = spark.createDataFrame(
+        [(1, i, float(i % 7)) for i in range(500)] + [(2, 900, 1.0), (2, 901, 2.0), (3, 902, 3.0)],
+        "k long, u long, v double",
+    )
+    small = spark.createDataFrame([(1, "hot"), (2, "cold")], "k long, name string")
+    assert [r.k for r in hot_keys(big, "k", 0.5).collect()] == [1]
+    joined = salted_join(big, small, "k", ["u"], salts=8, share=0.5)
+    plain = big.join(small, "k")
+    cols = ["k", "u", "v", "name"]
+    assert sorted(tuple(r) for r in joined.select(*cols).collect()) == sorted(
+        tuple(r) for r in plain.select(*cols).collect())
+    assert joined.count() == 502
