@@ -15,6 +15,7 @@ BLOCK = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_OTHER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -63,13 +64,14 @@ def _block_ends(space: np.ndarray, starts: np.ndarray) -> list[int]:
     return ends
 
 
-def word_hashes(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and per text the index of its first word, with the total last.
 
-    With ``lower``, A to Z count as a to z. A null text has no words.
+    A to Z count as a to z. With ``letters_only``, ASCII punctuation parts words as space
+    does. A null text has no words.
     """
     data, starts = text_bytes(column)
-    space = _SPACE[data]
+    space = (_OTHER if letters_only else _SPACE)[data]
     first = np.zeros(len(data) + 1, bool)
     first[starts] = True
     hashes, begins, at = [], [], 0
@@ -88,7 +90,7 @@ def word_hashes(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nd
             if lengths.max() > len(weights):
                 weights = odd_weights(int(lengths.max()), 1)
             block = data[at:end][chars]
-            values = (_LOWER[block] if lower else block).astype(np.uint64) + np.uint64(1)
+            values = _LOWER[block].astype(np.uint64) + np.uint64(1)
             sums = np.add.reduceat(values * weights[place], heads)
             hashes.append(mix(sums + lengths.astype(np.uint64)))
             begins.append(where + at)
