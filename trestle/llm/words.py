@@ -100,6 +100,18 @@ def word_hashes(column: pa.Array, letters_only: bool = False) -> tuple[np.ndarra
     return np.concatenate(hashes), np.searchsorted(np.concatenate(begins), starts)
 
 
+def word_places(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case bytes, begin and length of every word of letters and digits, and each text's first word."""
+    data, starts = text_bytes(column)
+    inside = np.append(~_OTHER[data], False)
+    edge = np.zeros(len(inside), bool)
+    edge[starts] = True
+    before = np.append(False, inside[:-1])
+    begins = np.flatnonzero(inside & (~before | edge))
+    ends = np.flatnonzero(before & (~inside | edge))
+    return _LOWER[data], begins, ends - begins, np.searchsorted(begins, starts)
+
+
 def shingle_sets(column: pa.Array, size: int = 5) -> list[np.ndarray]:
     """Per text the sorted hashes of its distinct runs of ``size`` words.
 
