@@ -148,10 +148,13 @@ def _star_pairs(members: DataFrame) -> DataFrame:
 
 def _remaining_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs across components that share a bucket and that the components' shingles allow."""
-    present = members.select("band", "key", F.col("root").alias("other"), F.col("rank").alias("other_rank")).distinct()
+    present = members.groupBy("band", "key", F.col("root").alias("other"), F.col("rank").alias("other_rank")).agg(
+        F.min("size").alias("least"), F.max("size").alias("most")
+    )
+    sizes_meet = (100 * F.col("size") >= SIMILAR_PERCENT * F.col("least")) & (100 * F.col("most") >= SIMILAR_PERCENT * F.col("size"))
     outside = (
         members.join(present, ["band", "key"])
-        .where(F.struct("rank", "root") < F.struct("other_rank", "other"))
+        .where(sizes_meet & (F.struct("rank", "root") < F.struct("other_rank", "other")))
         .select("class", "size", "other")
         .distinct()
     )
