@@ -10,7 +10,7 @@ their sets overlap by at least 75 % (intersection over union).
    their sets overlap.
 3. Groups of ``ROWS`` bins are band keys. Classes with an equal key share a bucket.
 4. In each bucket one member is the hub and the others are compared with it only, so a
-   bucket of thousands of near copies costs one comparison each. Links found merge
+   bucket of thousands of near copies costs one comparison for each of them. Links found merge
    classes into components, and buckets that lie in one component are finished.
 5. In the other buckets a member may still be linked with another component that its hubs
    did not show. Its overlap with all shingles of that component together bounds its
@@ -254,10 +254,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "shingles",
     )
     members = members.drop("first_id")
-    links = materialize(_similar(_star_pairs(members.where("band = 0")), sets), "similar")
-    roots = components(links)
-    left = _unfinished(_with_roots(members, roots))
-    links = links.union(materialize(_similar(_star_pairs(left), sets), "similar"))
+    links = materialize(_similar(_star_pairs(members), sets), "similar")
     roots = components(links)
     left = materialize(_unfinished(_with_roots(members, roots)), "buckets")
     links = links.union(materialize(_similar(_remaining_pairs(left, sets), sets), "similar"))
