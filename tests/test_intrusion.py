@@ -4,7 +4,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root, duck
+from table_checks import assert_same_rows, data_root, duck
 from trestle.operators import intrusion as ops
 from trestle.plans import intrusion as pi
 

@@ -3,7 +3,7 @@ import csv
 import duckdb
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from trestle.plans import landing as pl
 
 SQL_CASES = [

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from trestle.plans import movies as pm
 
 CASES = [

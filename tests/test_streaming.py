@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from trestle.plans import telemetry as pt
 from trestle.streaming import jobs
 from trestle.streaming.topic import kafka_source_options, subscribe_files

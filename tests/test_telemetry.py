@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from trestle.operators import telemetry as ops
 from trestle.plans import telemetry as pt
 

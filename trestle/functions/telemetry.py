@@ -36,9 +36,17 @@ def utc_time(text: Column) -> Column:
 
 
 def parse(value: Column | str) -> tuple[Column, Column]:
-    """``(text, variant)`` for a payload column; the variant is null when the text is not JSON."""
+    """``(text, variant)`` for a payload column; the variant is null unless the text is one JSON value.
+
+    Spark's parser stops after the first value. So the text is parsed as the first item of an
+    array whose second item is the text's own hash, which only comes second if nothing else
+    follows the value.
+    """
     text = payload_text(value)
-    return text, F.call_function("try_parse_json", text)
+    end = F.xxhash64(text).cast("string")
+    both = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
+    alone = F.call_function("try_variant_get", both, F.lit("$[1]"), F.lit("string")) == end
+    return text, F.when(alone, F.call_function("variant_get", both, F.lit("$[0]")))
 
 
 KEYS = ("Vehicle_ID", "Highway_ID", "Speed_KMH", "Timestamp")

@@ -72,7 +72,7 @@ def split_sessions(sessions: DataFrame, seed: int = 42, train: float = 0.8) -> D
     return sessions.select("id").distinct().select("id", split_side("id", seed, train).alias("side"))
 
 
-def forest_pipeline(trees: int = 50, seed: int = 42) -> Pipeline:
+def forest_pipeline(trees: int = 50, seed: int = 42, bins: int = 32) -> Pipeline:
     """Protocol indexer (unseen categories get their own index), feature assembler and a
     random forest on ``is_attack``; other forest settings are Spark's defaults."""
     return Pipeline(
@@ -85,14 +85,16 @@ def forest_pipeline(trees: int = 50, seed: int = 42) -> Pipeline:
             ),
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             RandomForestClassifier(
-                labelCol="is_attack", featuresCol="features", numTrees=trees, seed=seed
+                labelCol="is_attack", featuresCol="features", numTrees=trees, seed=seed, maxBins=bins
             ),
         ]
     )
 
 
 def train_forest(training: DataFrame, trees: int = 50, seed: int = 42) -> PipelineModel:
-    return forest_pipeline(trees, seed).fit(training)
+    """Fit the forest, with a bin for every protocol and one for unseen ones."""
+    protocols = training.select("protocol_type").distinct().count()
+    return forest_pipeline(trees, seed, max(32, protocols + 1)).fit(training)
 
 
 def model_summary(spark: SparkSession, model: PipelineModel, train_rows: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trestle.functions import two_decimals
 from trestle.functions import telemetry as tf
 from trestle.operators.sequence import number_rows, rolling_mean, snapshot_ranges
+from trestle.session import setting
 
 ARRIVAL = ["ingest_ts", "topic_partition", "topic_offset"]
 
@@ -32,10 +33,12 @@ def _once(df: DataFrame, named: dict[str, F.Column]) -> DataFrame:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the decoded payload fields to each message (see :func:`trestle.functions.telemetry.fields`).
 
-    The payload is parsed once into a VARIANT column and every field is read from it.
+    The payload is parsed once into a VARIANT column and every field is read from it. Of a
+    repeated key the last value counts.
     """
     text, variant = tf.parse("value")
-    parsed = _once(messages, {"_text": text, "_v": variant})
+    with setting(messages.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        parsed = _once(messages, {"_text": text, "_v": variant})
     raw = _once(parsed, tf.members(F.col("_text"), F.col("_v"))).drop("_text", "_v")
     typed = _once(raw, {k: c for k, c in tf.typed_fields(F.col("parse_ok")).items() if k != "parse_ok"})
     return typed.drop(*[f"_{k}" for k in tf.KEYS])

@@ -179,7 +179,7 @@ def rating_average_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
     # Declared schema: the batch folder names stay text ("2015", ..., "none").
     ratings = spark.read.schema(tagged.schema).parquet(staged_dir)
     batches = [r.batch for r in ratings.select("batch").distinct().collect()]
-    order = sorted(b for b in batches if b != "none") + (["none"] if "none" in batches else [])
+    order = sorted(b for b in batches if b != "none") + (["none"] if "none" in batches or not batches else [])
     table = VersionedTable(spark, fresh_dir(spark, "rating-totals"))
     for batch in order + order[:1]:
         upsert.upsert_rating_batch(table, batch, ratings.filter(F.col("batch") == batch))

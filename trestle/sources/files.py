@@ -66,6 +66,9 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("escape", '"')
         .option("timestampFormat", TIME_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", '""')
         .csv(path)
     )
 
@@ -77,6 +80,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", "\u0000")
         .schema(schema)
         .csv(path)
     )

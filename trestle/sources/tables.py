@@ -81,6 +81,14 @@ def table_path(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(table_dir: str, name: str) -> str:
+    """Table ``name`` as a path for ``readStream``, which takes a lone file only by a pattern.
+
+    The pattern matches the table's own name, be it one file or a folder of files.
+    """
+    return f"{table_path(table_dir, name)[:-1]}[t]"
+
+
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``table_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(table_dir, name))
