@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trestle.llm.quality import held_out
+from trestle.llm.sampling import sampled_texts
 from trestle.llm.words import mix, word_places
 from trestle.session import ship_package
 from trestle.sources.tables import table_path
@@ -143,8 +144,7 @@ def train(labelled: DataFrame, sample: int = DOCS_PER_LANGUAGE) -> ChainModel:
     names = sorted(r.lang for r in known.select("lang").distinct().collect())
     texts, codes = [], []
     for code, name in enumerate(names):
-        rows = known.where(F.col("lang") == name).select(F.xxhash64("text").alias("draw"), F.substring("text", 1, CHARS_PER_DOC).alias("text"))
-        drawn = [r.text for r in rows.orderBy("draw", "text").limit(sample).collect()]
+        drawn = sampled_texts(known.where(F.col("lang") == name), F.substring("text", 1, CHARS_PER_DOC), "text", sample)
         texts += drawn
         codes += [code] * len(drawn)
     model = ChainModel(names)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trestle.llm.sampling import sampled_texts
 from trestle.session import ship_package
 from trestle.sources.tables import table_path
 
@@ -258,8 +259,8 @@ def layout(draw: random.Random, texts: list[str]) -> tuple[list[Block], np.ndarr
 
 def train(pages: DataFrame, sample: int = SAMPLE_PAGES) -> BlockLabeller:
     """Learn from made-up layouts with the words of ``sample`` pages, those with the smallest text hashes."""
-    rows = pages.where("html is not null").select(F.xxhash64("html").alias("draw"), F.substring("html", 1, 20_000).alias("html"))
-    texts = [t for r in rows.orderBy("draw", "html").limit(sample).collect() for t, _, _ in blocks(r.html)] or ["word"]
+    drawn = sampled_texts(pages.where("html is not null"), F.substring("html", 1, 20_000), "html", sample)
+    texts = [text for page in drawn for text, _, _ in blocks(page)] or ["word"]
     draw = random.Random(13)
     made = [layout(draw, texts) for _ in range(LAYOUTS)]
     return BlockLabeller().fit([vectors(page) for page, _ in made], [label for _, label in made])

@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trestle.llm.sampling import sampled_texts
 from trestle.session import ship_package
 from trestle.sources.tables import table_path
 
 SAMPLE_PER_CLASS = 1500
-SAMPLE_TEXT_BYTES = 8_000
+SAMPLE_TEXT_CHARS = 8_000
 DICTIONARY_BYTES = 800_000
 BLOCK_BYTES = 1_024
 LEVEL = 3
@@ -102,21 +103,16 @@ class CompressionClassifier:
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE_PER_CLASS) -> CompressionClassifier:
-    """Fit on at most ``sample`` texts of each label, of which the first 8,000 bytes count.
+    """Fit on at most ``sample`` texts of each label, of which the first 8,000 characters count.
 
     ``labelled`` has ``text`` and ``quality`` (1 good, 0 bad); other labels and null texts are
     left out. The sample is the rows with the smallest text hashes, so it is random but fixed.
     """
     drawn = {}
     for label in (1, 0):
-        rows = (
-            labelled.where((F.col("quality") == label) & (F.length("text") > 0))
-            .select(F.xxhash64("text").alias("draw"), F.encode(F.substring("text", 1, SAMPLE_TEXT_BYTES), "UTF-8").alias("text"))
-            .orderBy("draw", "text")
-            .limit(sample)
-            .collect()
-        )
-        drawn[label] = [bytes(r.text) for r in rows]
+        rows = labelled.where((F.col("quality") == label) & (F.length("text") > 0))
+        found = sampled_texts(rows, F.substring("text", 1, SAMPLE_TEXT_CHARS), "text", sample)
+        drawn[label] = [text.encode() for text in found]
     return CompressionClassifier(drawn[1], drawn[0])
 
 
