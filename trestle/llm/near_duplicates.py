@@ -15,6 +15,8 @@ their sets overlap by at least 75 % (intersection over union).
 5. In the other buckets a member may still be linked with another component that its hubs
    did not show. Its overlap with all shingles of that component together bounds its
    overlap with each member; only where the bound allows a link are the members compared.
+   Bit tables of the sets give a looser bound first, while the buckets are joined, so most
+   of these cases never become rows.
 6. Every comparison uses the whole shingle sets.
 
 With 40 bands of 6 bins a pair at exactly 75 % shares a bucket with probability 0.9996,
@@ -39,6 +41,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS = 40
 ROWS = 6
+MARKS = 16  # 64-bit words in the bit table of a set
 
 
 def _signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
@@ -84,6 +87,13 @@ def _set_key(shingles: np.ndarray) -> bytes:
     return b"".join(int(p).to_bytes(8, "big") for p in parts)
 
 
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    """Bit table of a set: every shingle sets the bit that the high part of its hash names."""
+    bits = np.zeros(MARKS * 64, bool)
+    bits[((shingles >> np.uint64(32)) * np.uint64(len(bits)) >> np.uint64(32)).astype(np.int64)] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
@@ -101,12 +111,19 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets of the classes. Another text under a repeated id is not of its class and is left out."""
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
-            sets = [s.view(np.int64) for s in shingle_sets(part.column("text"), SHINGLE_WORDS)]
+            named = zip(part.column("class").to_pylist(), shingle_sets(part.column("text"), SHINGLE_WORDS), strict=True)
+            own = [(name, s) for name, s in named if len(s) and _set_key(s) == name]
             yield pa.RecordBatch.from_arrays(
-                [part.column("class"), pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"]
+                [
+                    pa.array([name for name, _ in own], pa.binary()),
+                    pa.array([s.view(np.int64) for _, s in own], pa.list_(pa.int64())),
+                    pa.array([_marks(s) for _, s in own], pa.list_(pa.int64())),
+                ],
+                ["class", "shingles", "marks"],
             )
 
 
@@ -129,6 +146,13 @@ def _fits(size: str, other: str) -> Column:
     return 100 * F.least(size, other) >= SIMILAR_PERCENT * F.greatest(size, other)
 
 
+def _may_overlap(size: str, marks: str, other_size: str, other_marks: str) -> Column:
+    """Whether bit tables allow a link. A bit that the other table lacks is a shingle not shared."""
+    missing = sum(F.bit_count(F.col(marks)[i].bitwiseAND(F.bitwise_not(F.col(other_marks)[i]))) for i in range(MARKS))
+    common = F.col(size) - missing
+    return 100 * common >= SIMILAR_PERCENT * (F.col(size) + F.col(other_size) - common)
+
+
 def _star_pairs(members: DataFrame) -> DataFrame:
     """Pairs of bucket members with their bucket's hub, the one of the smallest component.
 
@@ -148,13 +172,16 @@ def _star_pairs(members: DataFrame) -> DataFrame:
 
 def _remaining_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs across components that share a bucket and that the components' shingles allow."""
+    members = members.join(sets.select("class", "marks"), "class")
+    together = F.array(*[F.bit_or(F.col("marks")[i]) for i in range(MARKS)])
     present = members.groupBy("band", "key", F.col("root").alias("other"), F.col("rank").alias("other_rank")).agg(
-        F.min("size").alias("least"), F.max("size").alias("most")
+        F.min("size").alias("least"), F.max("size").alias("most"), together.alias("other_marks")
     )
     sizes_meet = (100 * F.col("size") >= SIMILAR_PERCENT * F.col("least")) & (100 * F.col("most") >= SIMILAR_PERCENT * F.col("size"))
     outside = (
         members.join(present, ["band", "key"])
         .where(sizes_meet & (F.struct("rank", "root") < F.struct("other_rank", "other")))
+        .where(_may_overlap("size", "marks", "least", "other_marks"))
         .select("class", "size", "other")
         .distinct()
     )
@@ -180,12 +207,13 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
         .select("class", "other")
     )
     inner = members.select(
-        "band", "key", F.col("class").alias("other_class"), F.col("size").alias("other_size"), F.col("root").alias("other")
+        "band", "key", *[F.col(c).alias(f"other_{c}") for c in ("class", "size", "marks")], F.col("root").alias("other")
     )
     return (
         members.join(allowed, "class")
         .join(inner, ["band", "key", "other"])
         .where(_fits("size", "other_size"))
+        .where(_may_overlap("size", "marks", "other_size", "other_marks"))
         .select(F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b"))
         .distinct()
     )
@@ -250,7 +278,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     candidates = members.groupBy("class").agg(F.min("first_id").alias("doc_id"))
     sets = materialize(
-        texts.join(candidates, "doc_id").select("class", "text").mapInArrow(_set_batches, "class binary, shingles array<bigint>"),
+        texts.join(candidates, "doc_id").select("class", "text").mapInArrow(
+            _set_batches, "class binary, shingles array<bigint>, marks array<bigint>"
+        ),
         "shingles",
     )
     members = members.drop("first_id")
