@@ -2,7 +2,8 @@
 
 ``python -m trestle --list`` lists the jobs; ``python -m trestle JOB TABLE_DIR [OUTPUT]``
 runs one over a folder of ``<table>.parquet`` tables and writes its rows as parquet to
-OUTPUT (replacing it), or shows the first rows when no OUTPUT is given.
+OUTPUT (replacing it), or shows the first rows when no OUTPUT is given. ``--out`` names the
+folder for a job's own files: reports, quarantine, model or the table that an upsert keeps.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
+            params = [p for p in inspect.signature(fn).parameters if p != "out"]
             if fn.__module__ == module.__name__ and not name.startswith("_") and params == [
                 "spark",
                 "table_dir",
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?")
     parser.add_argument("table_dir", nargs="?")
     parser.add_argument("output", nargs="?")
+    parser.add_argument("--out", help="folder for the job's own files, used again by a rerun")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -48,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in registry or not args.table_dir:
         parser.error(f"unknown job or missing table folder: {args.job}")
     spark = SparkSession.builder.appName(f"trestle-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.table_dir)
+    result = registry[args.job](spark, args.table_dir, **({"out": args.out} if args.out else {}))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -113,6 +114,37 @@ def score(model: PipelineModel, sessions: DataFrame) -> DataFrame:
     )
 
 
+def attack_probabilities(model: PipelineModel, sessions: DataFrame) -> DataFrame:
+    """``sessions`` with ``attack_probability``, 0 to 1, for rows with all model inputs.
+
+    A model that was fitted on normal sessions only gives 0.
+    """
+    complete = sessions.dropna(subset=[c for c in REQUIRED if c != "is_attack"])
+    probability = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    return model.transform(complete).select(*sessions.columns, probability.alias("attack_probability"))
+
+
+def threshold_report(scored: DataFrame) -> DataFrame:
+    """Precision and recall at alarm thresholds of 10 to 90 %, from one pass over the scores."""
+    attack = F.col("is_attack") == 1
+    rows = []
+    for pct in range(10, 100, 10):
+        flagged = F.col("attack_probability") > pct / 100
+        rows.append(
+            F.struct(
+                F.lit(pct).alias("threshold_pct"),
+                F.count(F.lit(1)).alias("test_rows"),
+                F.count_if(attack).alias("attacks"),
+                F.count_if(flagged).alias("flagged"),
+                F.count_if(flagged & attack).alias("caught"),
+            )
+        )
+    counts = scored.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return counts.withColumns(
+        {"precision": F.try_divide("caught", "flagged"), "recall": F.try_divide("caught", "attacks")}
+    )
+
+
 def accuracy(scored: DataFrame) -> DataFrame:
     """One row: test_rows, accuracy, accuracy_pct and the majority-class rate."""
     agg = scored.agg(

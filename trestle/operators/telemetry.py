@@ -185,6 +185,14 @@ def distinct_vehicles_per_minute(readings: DataFrame) -> DataFrame:
     )
 
 
+def unique_readings(readings: DataFrame) -> DataFrame:
+    """One row per distinct reading: ``msg_id`` of its first message by arrival, and ``copies``."""
+    first = F.min(F.struct(*ARRIVAL, "msg_id")).alias("first")
+    fields = ["Vehicle_ID", "Highway_ID", "Speed_KMH", "event_time"]
+    found = readings.groupBy(*fields).agg(first, F.count(F.lit(1)).alias("copies"))
+    return found.select("first.msg_id", *fields, "copies")
+
+
 def late_readings(readings: DataFrame, delay_seconds: int = 10, size_seconds: int = 10) -> DataFrame:
     """Readings whose tumbling window had closed when they arrived.
 

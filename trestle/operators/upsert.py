@@ -62,9 +62,11 @@ def upsert_catalog_lines(table: VersionedTable, lines: DataFrame) -> int:
                 ),
             ).select("movieId", "w.title", "w.genres", "w.file_name", "w.line_no", "versions")
         # Applied lines are stored by file, so the anti-join of a later batch reads only
-        # the folders of the files it carries (dynamic partition pruning).
+        # the folders of the files it carries (dynamic partition pruning). A task writes a
+        # million lines of a file at most.
+        block = F.floor(F.col("line_no") / 1_000_000)
         return table.commit(
-            {"catalog": merged.select(*CATALOG_COLUMNS), "lines": new},
+            {"catalog": merged.select(*CATALOG_COLUMNS), "lines": new.repartition("file_name", block)},
             partition_by={"lines": ["file_name"]},
         )
     finally:

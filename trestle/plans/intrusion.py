@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trestle.operators import intrusion as ops
 from trestle.session import fresh_dir, materialize
-from trestle.sources.files import write_text_sharded
+from trestle.sources.files import scan_csv_typed, write_text_sharded
 from trestle.sources.tables import NET_SESSIONS, read_table
 
 SEED = 42
@@ -22,9 +22,9 @@ def _sessions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:
-    """Sessions from parquet or headed CSV, always with the declared schema."""
+    """Sessions from parquet, or from headed CSV by column name, with the declared schema."""
     if path.endswith(".csv") or path.endswith(".csv/"):
-        return spark.read.option("header", True).schema(NET_SESSIONS).csv(path)
+        return scan_csv_typed(spark, path, NET_SESSIONS)
     return spark.read.schema(NET_SESSIONS).parquet(path)
 
 
@@ -78,15 +78,15 @@ def run_intrusion_job(spark: SparkSession, sessions: DataFrame, out: str, seed:
     return verdicts
 
 
-def intrusion_detection_job(spark: SparkSession, table_dir: str) -> DataFrame:
+def intrusion_detection_job(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Whole classifier job; returns one verdict per test-side session."""
-    return run_intrusion_job(spark, _sessions(spark, table_dir), fresh_dir(spark, "intrusion"))
+    return run_intrusion_job(spark, _sessions(spark, table_dir), out or fresh_dir(spark, "intrusion"))
 
 
-def session_clean(spark: SparkSession, table_dir: str) -> DataFrame:
+def session_clean(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """All distinct sessions with ``usable``; unusable ones also go to a quarantine table."""
     cleaned = materialize(ops.clean_sessions(_sessions(spark, table_dir)), "sessions-clean")
-    cleaned.filter(~F.col("usable")).write.mode("overwrite").parquet(fresh_dir(spark, "sessions-quarantine"))
+    cleaned.filter(~F.col("usable")).write.mode("overwrite").parquet(out or fresh_dir(spark, "sessions-quarantine"))
     return cleaned
 
 
@@ -115,33 +115,63 @@ def attack_rate_by_protocol(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def attack_forest_train(spark: SparkSession, table_dir: str) -> DataFrame:
+def attack_forest_train(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Fit and save the model; one row describing it."""
     usable = stage_usable(_sessions(spark, table_dir))
-    model, train = fit_and_save(spark, usable, fresh_dir(spark, "forest"), SEED)
+    model, train = fit_and_save(spark, usable, out or fresh_dir(spark, "forest"), SEED)
     return ops.model_summary(spark, model, train.count())
 
 
-def session_scoring(spark: SparkSession, table_dir: str) -> DataFrame:
+def session_scoring(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Predicted attack (1) or not (0) for each usable test-side session."""
-    return score_test_side(spark, _sessions(spark, table_dir), fresh_dir(spark, "scoring"), SEED)
+    return score_test_side(spark, _sessions(spark, table_dir), out or fresh_dir(spark, "scoring"), SEED)
 
 
-def attack_model_accuracy(spark: SparkSession, table_dir: str) -> DataFrame:
+def attack_model_accuracy(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Held-out accuracy beside the majority-class rate."""
-    scored = score_test_side(spark, _sessions(spark, table_dir), fresh_dir(spark, "accuracy"), SEED)
+    scored = score_test_side(spark, _sessions(spark, table_dir), out or fresh_dir(spark, "accuracy"), SEED)
     return ops.accuracy(scored)
 
 
-def threat_log_shards(spark: SparkSession, table_dir: str) -> DataFrame:
+def threat_log_shards(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Verdict lines of the scored sessions, written over at most ten files."""
-    out = fresh_dir(spark, "threat-log")
+    out = out or fresh_dir(spark, "threat-log")
     scored = score_test_side(spark, _sessions(spark, table_dir), out, SEED)
     lines = ops.verdict_lines(scored).select("id", "line")
     write_text_sharded(lines.select(F.col("line").alias("value")), f"{out}/threat_report_logs", 10)
     return lines
 
 
+def score_with_saved_model(spark: SparkSession, sessions: DataFrame, model: str, log: str) -> DataFrame:
+    """Score every session once with the model saved at ``model``; nothing is fitted.
+
+    Sessions need no label; those without one of the model's inputs are left out. The
+    verdict log at ``log`` is replaced.
+    """
+    distinct = sessions.select(*ops.SESSION_COLUMNS).dropDuplicates(["id"])
+    scored = ops.attack_probabilities(PipelineModel.load(model), distinct).withColumn(
+        "threat_detected", F.col("attack_probability") > 0.5
+    )
+    stored = materialize(scored.select("id", "attack_probability", "threat_detected"), "saved-model-scores")
+    verdicts = ops.verdict_lines(stored.withColumn("prediction", F.col("threat_detected").cast("int")))
+    write_text_sharded(verdicts.select(F.col("line").alias("value")), log, 10)
+    return stored
+
+
+def saved_model_scoring_job(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """Save a model under ``out``, then score all sessions with the saved copy and log the verdicts."""
+    out = out or fresh_dir(spark, "saved-model")
+    attack_forest_train(spark, table_dir, out)
+    return score_with_saved_model(spark, _sessions(spark, table_dir), f"{out}/model", f"{out}/threat_report_logs")
+
+
+def attack_threshold_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Precision and recall on held-out sessions at several alarm thresholds."""
+    usable = stage_usable(_sessions(spark, table_dir))
+    model, _ = fit_and_save(spark, usable, fresh_dir(spark, "thresholds"))
+    return ops.threshold_report(ops.attack_probabilities(model, _sides(usable, SEED)[1]))
+
+
 def main(argv: list[str] | None = None) -> None:
     """``python -m trestle.plans.intrusion INPUT OUTPUT [--seed N]``: the whole job."""
     parser = argparse.ArgumentParser(description=main.__doc__)

@@ -80,17 +80,17 @@ def run_genre_count_report(spark: SparkSession, lines: DataFrame, out: str) -> D
     return result
 
 
-def movie_average_report(spark: SparkSession, table_dir: str) -> DataFrame:
+def movie_average_report(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Whole raw-line job: mean rating per movie key, written as a title report."""
     return run_movie_average_report(
-        spark, _lines(spark, table_dir), fresh_dir(spark, "movie-average-report")
+        spark, _lines(spark, table_dir), out or fresh_dir(spark, "movie-average-report")
     )
 
 
-def genre_count_report(spark: SparkSession, table_dir: str) -> DataFrame:
+def genre_count_report(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Whole raw-line job: genre token counts, written as a genre report."""
     return run_genre_count_report(
-        spark, _lines(spark, table_dir), fresh_dir(spark, "genre-count-report")
+        spark, _lines(spark, table_dir), out or fresh_dir(spark, "genre-count-report")
     )
 
 
@@ -127,61 +127,59 @@ def main(argv: list[str] | None = None) -> None:
 # Typed ingest with quarantine.
 
 
-def _ingest(spark: SparkSession, label: str, checked: DataFrame, columns: list[str]) -> DataFrame:
+def _ingest(spark: SparkSession, out: str, checked: DataFrame, columns: list[str]) -> DataFrame:
     """Parse once into a stored table, then write the valid rows and the quarantine from it."""
-    out = fresh_dir(spark, label)
-    stored = materialize(checked, f"{label}-checked")
+    stored = materialize(checked, "checked-lines")
     valid, quarantine = ops.split_checked(stored, columns)
     valid.write.mode("overwrite").parquet(f"{out}/valid")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/valid")
 
 
-def movie_lines_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
+def movie_lines_ingest(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Typed movie rows from the movie exports; bad lines go to a quarantine table."""
     checked = ops.check_movie_lines(_lines(spark, table_dir))
-    return _ingest(spark, "movie-lines", checked, ops.MOVIE_COLUMNS)
+    return _ingest(spark, out or fresh_dir(spark, "movie-lines"), checked, ops.MOVIE_COLUMNS)
 
 
-def rating_lines_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
+def rating_lines_ingest(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Typed rating rows from the rating exports; bad lines go to a quarantine table."""
     checked = ops.check_rating_lines(_lines(spark, table_dir))
-    return _ingest(spark, "rating-lines", checked, ops.RATING_COLUMNS)
+    return _ingest(spark, out or fresh_dir(spark, "rating-lines"), checked, ops.RATING_COLUMNS)
 
 
-def movie_catalog_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Apply each movie export file's valid lines as one batch, then replay the first.
+def movie_catalog_upsert(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """Merge the valid movie export lines into the catalogue kept at ``out``.
 
-    The replay shows the merge is idempotent: the final table is the same as without it.
+    Lines that an earlier run applied there are passed over, so a rerun changes nothing.
     """
     valid, _ = ops.ingest_movie_lines(_lines(spark, table_dir))
-    valid = valid.persist()
-    table = VersionedTable(spark, fresh_dir(spark, "movie-catalog"))
-    files = [r.file_name for r in valid.select("file_name").distinct().orderBy("file_name").collect()]
-    for name in files + files[:1]:
-        upsert.upsert_catalog_lines(table, valid.filter(F.col("file_name") == name))
-    valid.unpersist()
+    table = VersionedTable(spark, out or fresh_dir(spark, "movie-catalog"))
+    upsert.upsert_catalog_lines(table, valid)
     result = table.latest("catalog")
     if result is None:
         return valid.select(*upsert.CATALOG_COLUMNS[:-1], F.lit(0).cast("bigint").alias("versions")).filter(F.lit(False))
     return result
 
 
-def rating_average_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Merge ratings year by year (UTC), null timestamps last, then replay the first year.
+def rating_average_upsert(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """Merge ratings year by year (UTC), null timestamps last, into the totals kept at ``out``.
 
+    A year that an earlier run applied there is passed over, so a rerun changes nothing.
     The ratings are first stored partitioned by batch, so each merge reads only its own
-    folder instead of scanning the whole table again.
+    folder instead of scanning the whole table again. They are range-partitioned for that,
+    which keeps a year in few files however many tasks there are.
     """
     tagged = upsert.rating_batches(read_table(spark, table_dir, "movie_ratings"))
     staged_dir = fresh_dir(spark, "rating-batches")
-    tagged.write.partitionBy("batch").parquet(staged_dir)
+    spread = tagged.repartitionByRange("batch", F.xxhash64("userId", "movieId", "timestamp"))
+    spread.write.partitionBy("batch").parquet(staged_dir)
     # Declared schema: the batch folder names stay text ("2015", ..., "none").
     ratings = spark.read.schema(tagged.schema).parquet(staged_dir)
     batches = [r.batch for r in ratings.select("batch").distinct().collect()]
     order = sorted(b for b in batches if b != "none") + (["none"] if "none" in batches or not batches else [])
-    table = VersionedTable(spark, fresh_dir(spark, "rating-totals"))
-    for batch in order + order[:1]:
+    table = VersionedTable(spark, out or fresh_dir(spark, "rating-totals"))
+    for batch in order:
         upsert.upsert_rating_batch(table, batch, ratings.filter(F.col("batch") == batch))
     totals = table.latest("totals")
     return totals.select(

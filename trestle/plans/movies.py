@@ -26,15 +26,15 @@ def write_title_report(averages: DataFrame, path: str) -> None:
     write_report_lines(lines, path)
 
 
-def movie_avg_rating(spark: SparkSession, table_dir: str) -> DataFrame:
+def movie_avg_rating(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Flagship: mean valid rating per titled catalogue movie to two decimals.
 
-    Also writes the title report into a fresh folder below the work root.
+    Also writes the title report to ``out``, by default a fresh folder below the work root.
     """
     movies, ratings = _inputs(spark, table_dir)
     # Stored once, so the report and the returned rows do not recompute the aggregation.
     result = materialize(ops.movie_avg_rating(movies, ratings), "movie-averages")
-    write_title_report(result, fresh_dir(spark, "movie-avg-report"))
+    write_title_report(result, out or fresh_dir(spark, "movie-avg-report"))
     return result
 
 

@@ -28,7 +28,7 @@ def telemetry_decode(spark: SparkSession, table_dir: str) -> DataFrame:
     return ops.telemetry_decode(_messages(spark, table_dir))
 
 
-def malformed_message_split(spark: SparkSession, table_dir: str) -> DataFrame:
+def malformed_message_split(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Verdict per message; rejected messages are also written to a quarantine table.
 
     Messages are decoded once into a stored table (raw bytes kept only for rejected
@@ -43,7 +43,7 @@ def malformed_message_split(spark: SparkSession, table_dir: str) -> DataFrame:
     stored = materialize(checked, "message-verdicts")
     stored.filter(~F.col("accepted")).select("msg_id", "reason", "value").write.mode(
         "overwrite"
-    ).parquet(fresh_dir(spark, "quarantine"))
+    ).parquet(out or fresh_dir(spark, "quarantine"))
     return stored.select("msg_id", "accepted", "reason")
 
 
@@ -67,6 +67,11 @@ def approx_distinct_vehicles(spark: SparkSession, table_dir: str) -> DataFrame:
     return ops.distinct_vehicles_per_minute(ops.accepted_readings(_messages(spark, table_dir)))
 
 
+def telemetry_unique_readings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Readings with the producer's retries collapsed: the first message of each and its copies."""
+    return ops.unique_readings(ops.accepted_readings(_messages(spark, table_dir)))
+
+
 def late_readings(spark: SparkSession, table_dir: str) -> DataFrame:
     """Readings that arrive after their 10-second window closed (10-second allowance)."""
     return ops.late_readings(ops.accepted_readings(_messages(spark, table_dir)))
@@ -88,21 +93,21 @@ def rolling_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
     return ops.rolling_snapshots(ops.counted_messages(_messages(spark, table_dir)), n=50, every=10)
 
 
-def speed_report_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+def speed_report_lines(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Snapshot report lines stamped with the arrival time of the reporting message;
     also written as text ordered by message count, then highway."""
     counted = ops.counted_messages(_messages(spark, table_dir))
-    lines = ops.speed_report_lines(ops.timed_snapshots(counted, n=50, every=10))
+    lines = materialize(ops.speed_report_lines(ops.timed_snapshots(counted, n=50, every=10)), "report-lines")
     (
         lines.orderBy("message_count", "Highway_ID")
         .select(F.col("line").alias("value"))
         .write.mode("overwrite")
-        .text(fresh_dir(spark, "speed-report"))
+        .text(out or fresh_dir(spark, "speed-report"))
     )
     return lines
 
 
-def telemetry_csv_export(spark: SparkSession, table_dir: str) -> DataFrame:
+def telemetry_csv_export(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Accepted readings written as headed CSV, returned as read back from the files."""
     readings = ops.accepted_readings(_messages(spark, table_dir)).select(
         "Vehicle_ID",
@@ -110,7 +115,7 @@ def telemetry_csv_export(spark: SparkSession, table_dir: str) -> DataFrame:
         "Speed_KMH",
         F.date_format("event_time", TIME_FORMAT).alias("Timestamp"),
     )
-    out = fresh_dir(spark, "telemetry-csv")
+    out = out or fresh_dir(spark, "telemetry-csv")
     write_csv(readings, out)
     back = read_csv_text(spark, out, ["Vehicle_ID", "Highway_ID", "Speed_KMH", "Timestamp"])
     return back.select(
@@ -140,10 +145,10 @@ def sensor_readings(sensor: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
-def sensor_log_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
+def sensor_log_ingest(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Typed sensor rows written as a table; unusable rows go to a quarantine table."""
     valid, bad = sensor_readings(_sensor(spark, table_dir))
-    out = fresh_dir(spark, "sensor-log")
+    out = out or fresh_dir(spark, "sensor-log")
     valid.write.mode("overwrite").parquet(f"{out}/valid")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/valid")
@@ -166,12 +171,12 @@ def sensor_messages(sensor: DataFrame) -> DataFrame:
     )
 
 
-def sensor_log_publish(spark: SparkSession, table_dir: str) -> DataFrame:
+def sensor_log_publish(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Messages for every sensor row with a speed, written to a topic folder in row order;
     rows left unpublished (no speed) are listed by row_no next to it."""
     sensor = _sensor(spark, table_dir)
     messages = sensor_messages(sensor)
-    out = fresh_dir(spark, "sensor-topic")
+    out = out or fresh_dir(spark, "sensor-topic")
     messages.orderBy("row_no").select(F.col("payload").alias("value")).write.mode("overwrite").text(
         f"{out}/topic"
     )
@@ -240,6 +245,11 @@ SELECT Highway_ID, count(*) AS readings, count(DISTINCT Vehicle_ID) AS vehicles,
        min(event_time) AS first_event, max(event_time) AS last_event
 FROM ({_ACCEPTED}) GROUP BY Highway_ID"""
 
+UNIQUE_READINGS_SQL = f"""
+SELECT arg_min(msg_id, (ingest_ts, topic_partition, topic_offset)) AS msg_id,
+       Vehicle_ID, Highway_ID, Speed_KMH, event_time, count(*) AS copies
+FROM ({_ACCEPTED}) GROUP BY Vehicle_ID, Highway_ID, Speed_KMH, event_time"""
+
 LATE_READINGS_SQL = f"""
 WITH a AS (
   SELECT *, max(event_time) OVER (ORDER BY ingest_ts, topic_partition, topic_offset
