@@ -26,20 +26,25 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
     return linked.where("m <> b").select(F.col("m").alias("a"), "b").distinct()
 
 
+def _tangled(edges: DataFrame) -> bool:
+    """Whether some node above a centre has a second link, so that the edges are not yet stars."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(0).alias("up")).union(
+        edges.select(F.col("b").alias("node"), F.lit(1).alias("up"))
+    )
+    links = ends.groupBy("node").agg(F.count("*").alias("n"), F.sum("up").alias("ups"))
+    return links.where("ups > 0 and n > 1").agg(F.count("*")).first()[0] > 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node with a link; the root is its component's smallest node.
 
     ``edges`` has two columns of one type, ``a`` and ``b``. Every pass is written to the
-    shared work folder, so a lost executor repeats one pass at most. The loop ends when a
-    pass changes nothing, which takes about the logarithm of the longest path.
+    shared work folder, so a lost executor repeats one pass at most. The loop ends when each
+    node has one link, to its root, which takes about the logarithm of the longest path.
     """
     now = materialize(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct(), "links")
-    mark = None
-    while True:
+    while _tangled(now):
         now = materialize(_stars(_stars(now, large=True), large=False), "links")
-        seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == mark:
-            return now.select(F.col("b").alias("node"), F.col("a").alias("root")).union(
-                now.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
-            )
-        mark = seen
+    return now.select(F.col("b").alias("node"), F.col("a").alias("root")).union(
+        now.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
+    )

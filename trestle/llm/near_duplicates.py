@@ -287,8 +287,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = materialize(_similar(_star_pairs(members), sets), "similar")
     roots = components(links)
     left = materialize(_unfinished(_with_roots(members, roots)), "buckets")
-    links = links.union(materialize(_similar(_remaining_pairs(left, sets), sets), "similar"))
-    roots = components(links)
+    links = _similar(_remaining_pairs(left, sets), sets)
+    roots = components(roots.select(F.col("root").alias("a"), F.col("node").alias("b")).union(links))
     named = classes.join(roots, F.col("class") == F.col("node"), "left").select(
         "class", "first_id", F.coalesce("root", "class").alias("root")
     )
