@@ -1,10 +1,12 @@
 import csv
 
 import duckdb
+import pandas as pd
 import pytest
 
 from table_checks import assert_same_rows, duck
 from trestle.plans import landing as pl
+from trestle.session import setting
 
 SQL_CASES = [
     (pl.landing_clean_lines, pl.CLEAN_LINES_SQL),
@@ -161,3 +163,17 @@ def test_rating_upsert_small_case(spark, tmp_path):
         str(tmp_path / "movie_ratings.parquet"))
     got = [tuple(r) for r in pl.rating_average_upsert(spark, str(tmp_path)).collect()]
     assert got == [(1, 11.0, 3, 11.0 / 3, 2)]
+
+
+def test_user_reduction_gets_every_row_of_a_key_in_batches(spark):
+    from trestle.operators.user_code import python_group_reduce
+
+    def count(batches):
+        sizes = [len(rows) for rows in batches]
+        yield pd.DataFrame({"n": [sum(sizes)], "largest": [max(sizes)]})
+
+    rows = spark.range(25_000).selectExpr("id % 1 AS key", "id")
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"):
+        n, largest = python_group_reduce(rows, ["key"], count, "n long, largest long").first()
+    assert n == 25_000
+    assert largest <= 1000

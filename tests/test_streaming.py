@@ -6,8 +6,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from table_checks import assert_same_rows, duck
+from trestle.operators.sequence import snapshot_ranges
 from trestle.plans import telemetry as pt
+from trestle.session import work_root
 from trestle.streaming import jobs
 from trestle.streaming.topic import kafka_source_options, subscribe_files
 
@@ -60,7 +64,7 @@ def test_rolling_stream_equals_batch_across_restart(spark, odd_dir, tmp_path, to
     topic, first, second = topic_in_two_rounds
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     run_twice(spark, topic, first, second, lambda m: jobs.start_rolling_means(m, out, ck))
-    assert_same_rows(spark.read.parquet(out), duck(odd_dir), pt.ROLLING_AVG_SQL)
+    assert_same_rows(spark.read.parquet(out).drop("batch_id"), duck(odd_dir), pt.ROLLING_AVG_SQL)
 
 
 def test_rolling_monitor_equals_batch_across_restart(spark, odd_dir, tmp_path, topic_in_two_rounds):
@@ -76,6 +80,26 @@ def test_rolling_monitor_equals_batch_across_restart(spark, odd_dir, tmp_path, t
         f"SELECT count(*) FROM ({pt._COUNTED})").fetchall()[0][0]
 
 
+def test_rolling_monitor_keeps_little_between_batches(spark, odd_dir, tmp_path):
+    topic, out, ck = tmp_path / "topic", str(tmp_path / "out"), str(tmp_path / "ck")
+    stage_topic(odd_dir, str(topic), 5)
+    work = f"{work_root(spark)}/trestle".removeprefix("file:")
+    before = set(os.listdir(work)) if os.path.isdir(work) else set()
+    jobs.start_rolling_monitor(
+        subscribe_files(spark, str(topic), max_files_per_trigger=1), out, ck
+    ).awaitTermination()
+    assert set(os.listdir(work)) == before
+    assert sorted(os.listdir(f"{ck}/carried")) == ["batch_id=3", "batch_id=4"]
+    carried = spark.read.parquet(f"{ck}/carried/batch_id=4").groupBy("Highway_ID").count()
+    assert carried.agg({"count": "max"}).first()[0] == 50
+
+
+def test_reports_before_the_batch_are_not_expanded(spark):
+    rows = spark.createDataFrame([(3, 8), (8, None)], "ordinal long, next_ordinal long")
+    spans = snapshot_ranges(rows, "ordinal", F.col("next_ordinal"), F.lit(1_000_000_040), 10, after=1_000_000_000)
+    assert [r.message_count for r in spans.orderBy("message_count").collect()] == [1_000_000_000 + 10 * i for i in (1, 2, 3, 4)]
+
+
 def test_window_stream_latest_values_equal_batch(spark, odd_dir, tmp_path, topic_in_two_rounds):
     topic, first, second = topic_in_two_rounds
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")

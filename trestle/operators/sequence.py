@@ -195,6 +195,7 @@ def snapshot_ranges(
     total: Column,
     every: int,
     chunk: int = 4096,
+    after: int = 0,
 ) -> DataFrame:
     """Expand each row into the report ordinals (multiples of ``every``) it stays current for.
 
@@ -202,11 +203,11 @@ def snapshot_ranges(
     is current for snapshots ``ceil(i / every) * every`` to ``floor((j - 1) / every) * every``.
     Ranges longer than ``chunk`` reports (idle keys) are first cut into chunks that are
     spread over tasks, so a single row never expands into an unbounded number of rows
-    inside one task.
+    inside one task. Reports up to ordinal ``after`` are left out before anything is expanded.
     """
     chunk = chunk * every
     end = F.coalesce(next_ordinal, total + 1) - 1
-    lo = F.ceil(F.col(ordinal) / every) * every
+    lo = F.ceil(F.greatest(F.col(ordinal), F.lit(after + 1)) / every) * every
     hi = F.floor(end / every) * every
     spans = rows.withColumn("_lo", lo.cast("bigint")).withColumn("_hi", hi.cast("bigint")).filter(
         F.col("_lo") <= F.col("_hi")

@@ -87,11 +87,14 @@ def quarantine(messages: DataFrame) -> DataFrame:
 def counted_messages(messages: DataFrame) -> DataFrame:
     """Messages that count for the rolling reports: a JSON object with a string Highway_ID
     and a numeric Speed_KMH (fractions allowed); the time stamp is not checked."""
-    return (
-        decode_messages(messages)
-        .filter(F.col("parse_ok") & F.col("Highway_ID").isNotNull() & F.col("speed").isNotNull())
-        .select("msg_id", *ARRIVAL, "Highway_ID", "speed")
-    )
+    return counted(decode_messages(messages))
+
+
+def counted(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that count for the rolling reports."""
+    return decoded.filter(
+        F.col("parse_ok") & F.col("Highway_ID").isNotNull() & F.col("speed").isNotNull()
+    ).select("msg_id", *ARRIVAL, "Highway_ID", "speed")
 
 
 def window_sums(
@@ -235,19 +238,17 @@ def rolling_speeds(
     key: str = "Highway_ID",
     value: str = "speed",
     block: int = 1 << 20,
-    with_next: bool = False,
 ) -> DataFrame:
     """Each counted row with its global ordinal, per-key position and rolling mean of ``n``."""
     numbered = number_rows(counted, order or ARRIVAL, key=key)
-    return rolling_mean(
-        numbered, key, "key_ordinal", value, n, block=block, next_of="ordinal" if with_next else None
-    )
+    return rolling_mean(numbered, key, "key_ordinal", value, n, block=block)
 
 
-def _snapshots_of(rolled: DataFrame, key: str, every: int, chunk: int) -> DataFrame:
-    # The highest ordinal is the number of counted rows; it comes from the stored,
-    # numbered rows, so the source is not decoded again just to count it.
-    total = rolled.agg(F.max("ordinal").alias("_total"))
+def _snapshots_of(numbered: DataFrame, key: str, value: str, n: int, every: int, block: int, chunk: int) -> DataFrame:
+    # The highest ordinal is the number of counted rows. It comes from the stored, numbered
+    # rows, so neither the source nor the rolling means are computed again for it.
+    total = numbered.agg(F.max("ordinal").alias("_total"))
+    rolled = rolling_mean(numbered, key, "key_ordinal", value, n, block=block, next_of="ordinal")
     # One row: a broadcast of bounded size.
     return snapshot_ranges(
         rolled.crossJoin(F.broadcast(total)),
@@ -280,18 +281,18 @@ def rolling_snapshots(
     to the report ordinals in that span; idle keys repeat, keys never expire, and rows
     after the last multiple of ``every`` give no report.
     """
-    rolled = rolling_speeds(counted, n, order, key, value, block, with_next=True)
-    return _snapshots_of(rolled, key, every, chunk)
+    numbered = number_rows(counted, order or ARRIVAL, key=key)
+    return _snapshots_of(numbered, key, value, n, every, block, chunk)
 
 
 def timed_snapshots(counted: DataFrame, n: int = 50, every: int = 10) -> DataFrame:
     """:func:`rolling_snapshots` plus ``T``: the arrival time of the reporting message."""
-    rolled = rolling_speeds(counted, n, with_next=True)
-    snaps = _snapshots_of(rolled, "Highway_ID", every, 4096)
-    times = rolled.filter(F.col("ordinal") % every == 0).select(
-        "ordinal", F.col("ingest_ts").alias("T")
+    numbered = number_rows(counted, ARRIVAL, key="Highway_ID")
+    snaps = _snapshots_of(numbered, "Highway_ID", "speed", n, every, 1 << 20, 4096)
+    times = numbered.filter(F.col("ordinal") % every == 0).select(
+        F.col("ordinal").alias("message_count"), F.col("ingest_ts").alias("T")
     )
-    return snaps.join(times, snaps.message_count == times.ordinal).drop("ordinal")
+    return snaps.join(times, "message_count")
 
 
 def speed_report_lines(snapshots: DataFrame) -> DataFrame:

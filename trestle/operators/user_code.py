@@ -7,6 +7,8 @@ keep in plain Python.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -46,16 +48,21 @@ def python_flat_map(
 def python_group_reduce(
     df: DataFrame,
     keys: list[str],
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
     schema: T.StructType | str,
 ) -> DataFrame:
-    """Give ``fn`` all rows of one key as a pandas DataFrame; it returns the output rows.
+    """Give ``fn`` all rows of one key as an iterator of pandas batches; it yields the output rows.
 
-    A group must fit in one Python worker's memory, so callers should pre-combine rows on
-    the JVM side (as a combiner would) when a key can be very large.
+    Only one batch is in memory at a time, so a key may have any number of rows.
     """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from fn(batches)
+
+    # Spark picks the batched form by these types, which must be types and not their names.
+    run.__annotations__ = {"batches": Iterator[pd.DataFrame], "return": Iterator[pd.DataFrame]}
     ship_package(df.sparkSession)
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    return df.groupBy(*keys).applyInPandas(run, schema)
 
 
 def _is_missing(v: Any) -> bool:
@@ -85,58 +92,37 @@ def genre_tokens_by_user_code(movies: DataFrame) -> DataFrame:
 MOVIE_AVERAGE_SCHEMA = "movieId long, title string, avg_text string, rating_count long"
 
 
-def average_one_movie(rows: pd.DataFrame) -> pd.DataFrame:
-    """User reduction for one movie: tagged title rows and (rating, weight) rows in, one row out.
+def average_one_movie(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """User reduction for one movie: its title rows and all its rating rows in, one row out.
 
     Emits nothing unless the movie has a title and at least one rating. The mean is
-    printed with Python's ``'%.2f'``.
+    printed with Python's ``'%.2f'``. Equal ratings are counted and then summed exactly, so
+    the order of the rows does not matter.
     """
-    movie_rows = rows[rows["kind"] == "movie"]
-    rating_rows = rows[rows["kind"] == "rating"]
-    if movie_rows.empty or rating_rows.empty:
-        return pd.DataFrame(columns=["movieId", "title", "avg_text", "rating_count"])
-    count = int(rating_rows["weight"].sum())
-    total = float((rating_rows["rating"] * rating_rows["weight"]).sum())
-    return pd.DataFrame(
-        {
-            "movieId": [int(rows["movieId"].iloc[0])],
-            "title": [min(movie_rows["title"])],
-            "avg_text": ["%.2f" % (total / count)],
-            "rating_count": [count],
-        }
-    )
+    movie, titles, ratings = None, set(), Counter()
+    for rows in batches:
+        movie = rows["movieId"].iloc[0]
+        titles.update(rows["title"].dropna())
+        ratings.update(rows["rating"].dropna().value_counts().to_dict())
+    if titles and ratings:
+        count = sum(ratings.values())
+        mean = math.fsum(value * n for value, n in ratings.items()) / count
+        yield pd.DataFrame(
+            {"movieId": [int(movie)], "title": [min(titles)], "avg_text": [f"{mean:.2f}"], "rating_count": [count]}
+        )
 
 
 def movie_average_by_user_code(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Movie averages where the per-movie step is the user reduction :func:`average_one_movie`.
 
-    Before the shuffle, ratings are combined on the JVM side into one row per
-    ``(movieId, rating value)`` with a weight, so a movie's group holds at most one row per
-    distinct rating value plus its titles, however many ratings the movie has.
+    The reduction gets every title row and every valid rating of a movie.
     """
     from trestle.functions import has_text
     from trestle.operators.movies import valid_ratings
 
     title_rows = movies.filter(has_text("title")).select(
-        "movieId",
-        F.lit("movie").alias("kind"),
-        "title",
-        F.lit(None).cast("double").alias("rating"),
-        F.lit(1).cast("long").alias("weight"),
-    )
-    rating_rows = (
-        valid_ratings(ratings)
-        .filter(F.col("movieId").isNotNull())
-        .groupBy("movieId", "rating")
-        .agg(F.count(F.lit(1)).alias("weight"))
-        .select(
-            "movieId",
-            F.lit("rating").alias("kind"),
-            F.lit(None).cast("string").alias("title"),
-            "rating",
-            "weight",
-        )
-    )
-    return python_group_reduce(
-        title_rows.unionByName(rating_rows), ["movieId"], average_one_movie, MOVIE_AVERAGE_SCHEMA
+        "movieId", "title", F.lit(None).cast("double").alias("rating")
     )
+    rating_rows = valid_ratings(ratings).select("movieId", F.lit(None).cast("string").alias("title"), "rating")
+    rows = title_rows.unionByName(rating_rows).filter(F.col("movieId").isNotNull())
+    return python_group_reduce(rows, ["movieId"], average_one_movie, MOVIE_AVERAGE_SCHEMA)

@@ -8,6 +8,7 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,32 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/trestle/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_INTERMEDIATE: ContextVar[list[str] | None] = ContextVar("intermediate", default=None)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made, on whatever file system it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`materialize` writes inside the block when the block ends.
+
+    For work that is repeated for as long as a stream runs. Results must be written
+    elsewhere before the block ends.
+    """
+    made: list[str] = []
+    token = _INTERMEDIATE.set(made)
+    try:
+        yield
+    finally:
+        _INTERMEDIATE.reset(token)
+        for path in made:
+            remove_folder(spark, path)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as a parquet table in a fresh folder of the work root and read it back.
 
@@ -65,6 +92,8 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     executor does not send the job back to its sources.
     """
     path = fresh_dir(df.sparkSession, label)
+    if (made := _INTERMEDIATE.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
