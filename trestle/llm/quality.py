@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trestle.llm.sampling import sampled_texts
-from trestle.session import ship_package
+from trestle.session import materialize, ship_package
 from trestle.sources.tables import table_path
 
 SAMPLE_PER_CLASS = 1500
@@ -141,11 +141,22 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def labelled_documents(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Text and quality label of the labelled documents that may be learnt from."""
+def labelled_documents(spark: SparkSession, table_dir: str, sample: int = SAMPLE_PER_CLASS) -> DataFrame:
+    """Text and quality label of the documents to learn from, at most ``sample`` texts of each label.
+
+    They are those that :func:`train` would draw from all labelled documents. Only ids and text
+    hashes are joined with the labels; texts are fetched for the few hashes chosen.
+    """
     labels = spark.read.parquet(table_path(table_dir, "labels")).select("doc_id", "quality")
-    documents = spark.read.parquet(table_path(table_dir, "documents")).select("doc_id", "text")
-    return documents.where(~held_out()).join(labels, "doc_id")
+    documents = (
+        spark.read.parquet(table_path(table_dir, "documents"))
+        .where(~held_out() & (F.length("text") > 0))
+        .select("doc_id", "text", F.xxhash64("text").alias("draw"))
+    )
+    draws = documents.select("doc_id", "draw").join(labels, "doc_id").select("quality", "draw").distinct()
+    good, bad = (draws.where(F.col("quality") == label).orderBy("draw").limit(sample) for label in (1, 0))
+    chosen = materialize(good.union(bad), "labelled-sample")
+    return documents.join(F.broadcast(chosen), "draw").select("doc_id", "text", "quality")
 
 
 def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
