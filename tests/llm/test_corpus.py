@@ -133,6 +133,11 @@ def test_main_text_of_an_unseen_layout(spark):
     assert found == {1: "Head & all\nFirst one.\nSecond one.", 2: ""}
 
 
+def test_icons_and_custom_elements_leave_the_text_after_them():
+    page = "<svg class='a>b' /><svg/><p>One<svg-icon></svg-icon><template-card>Two</template-card><svg><title>no</title></svg><p>Three"
+    assert [text for text, _, _ in main_text.blocks(page)] == ["One", "Two", "Three"]
+
+
 def test_arc_versions_and_warc_lengths():
     body = b"HTTP/1.1 200 OK\r\nX-N: 3\r\n\r\nWARC/1.0\r\n\r\nx"
     names = b"2 0 Example\nURL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length\n"
