@@ -138,6 +138,14 @@ def test_icons_and_custom_elements_leave_the_text_after_them():
     assert [text for text, _, _ in main_text.blocks(page)] == ["One", "Two", "Three"]
 
 
+def test_page_vectors_do_not_depend_on_earlier_pages(monkeypatch):
+    page = [("Text.", ("div", ".zebra"), 0.0)]
+    monkeypatch.setattr(main_text, "_CELLS", {})
+    fresh = main_text.vectors(page)
+    monkeypatch.setattr(main_text, "_CELLS", {f".x{i}": 0 for i in range(100_000)})
+    assert (main_text.vectors(page) == fresh).all()
+
+
 def test_arc_versions_and_warc_lengths():
     body = b"HTTP/1.1 200 OK\r\nX-N: 3\r\n\r\nWARC/1.0\r\n\r\nx"
     names = b"2 0 Example\nURL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length\n"

@@ -113,9 +113,12 @@ def vectors(page: list[Block]) -> np.ndarray:
     rows = np.zeros((len(page), INPUT), np.float32)
     for row, (text, path, linked) in zip(rows, page, strict=True):
         for word in path:
-            if word not in _CELLS and len(_CELLS) < 100_000:
-                _CELLS[word] = _cell(word, PATH_SIZE)
-            row[_CELLS.get(word, 0)] = 1.0
+            cell = _CELLS.get(word)
+            if cell is None:
+                cell = _cell(word, PATH_SIZE)
+                if len(_CELLS) < 100_000:
+                    _CELLS[word] = cell
+            row[cell] = 1.0
         words = text[:400].split(" ")[:40]
         for word in words:
             row[PATH_SIZE + _cell(word, WORD_SIZE)] += 1.0 / len(words)
