@@ -146,6 +146,11 @@ def test_page_vectors_do_not_depend_on_earlier_pages(monkeypatch):
     assert (main_text.vectors(page) == fresh).all()
 
 
+def test_every_word_of_a_long_block_counts():
+    one, other = ([("word " * 100 + last, ("p",), 0.0)] for last in ("cat", "dog"))
+    assert (main_text.vectors(one) != main_text.vectors(other)).any()
+
+
 def test_arc_versions_and_warc_lengths():
     body = b"HTTP/1.1 200 OK\r\nX-N: 3\r\n\r\nWARC/1.0\r\n\r\nx"
     names = b"2 0 Example\nURL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length\n"

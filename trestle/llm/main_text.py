@@ -119,9 +119,8 @@ def vectors(page: list[Block]) -> np.ndarray:
                 if len(_CELLS) < 100_000:
                     _CELLS[word] = cell
             row[cell] = 1.0
-        words = text[:400].split(" ")[:40]
-        for word in words:
-            row[PATH_SIZE + _cell(word, WORD_SIZE)] += 1.0 / len(words)
+        cells = [_cell(word, WORD_SIZE) for word in text.split(" ")]
+        row[PATH_SIZE : PATH_SIZE + WORD_SIZE] = np.bincount(cells, minlength=WORD_SIZE) / len(cells)
         row[-4:] = linked, np.log1p(len(text)) / 8, text[-1] in ".!?\"'", len(page) / 100
     return rows
 
