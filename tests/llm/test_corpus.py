@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from tokenizers import Tokenizer
@@ -86,6 +87,15 @@ def test_leaks_are_found_with_changed_words(spark):
     assert {(r.doc_id, r.item_id) for r in leaks(documents(spark, made), benchmark).collect()} == {(0, 7), (1, 7)}
 
 
+def test_leaks_are_found_wherever_the_changed_words_lie(spark):
+    short, long = [f"q{i}" for i in range(15)], [f"p{i}" for i in range(40)]
+    made = [" ".join("other" if i in places else w for i, w in enumerate(short)) for places in combinations(range(15), 3)]
+    made += [" ".join("other" if i % step == at else w for i, w in enumerate(long)) for step in range(5, 9) for at in range(step)]
+    benchmark = spark.createDataFrame([(1, " ".join(short)), (2, " ".join(long))], "item_id int, text string")
+    found = {(r.doc_id, r.item_id) for r in leaks(documents(spark, made), benchmark).collect()}
+    assert found == {(i, 1 if i < 455 else 2) for i in range(len(made))}
+
+
 def test_personal_data_in_a_row_is_added_and_redacted(spark):
     # made-up data; the card number is a public test number
     card = "4111111111111111"

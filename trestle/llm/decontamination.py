@@ -19,8 +19,13 @@ from trestle.llm.words import mix, odd_weights, word_hashes
 from trestle.session import ship_package
 from trestle.sources.tables import table_path
 
-#: Words that count (1) and words that are ignored (0).
-MASKS = ("1110110111", "1101111011", "11111111")
+#: Words that count (1) and words that are ignored (0). However the changed words lie, a copy of
+#: an item of 8 to 16 words with enough equal ones holds a seed, and so does a longer passage
+#: with every third word or fewer changed at even distances.
+MASKS = (
+    *("101101011", "11010001011", "1110111", "1100100111", "111111"),
+    *("11110011", "10011111", "1011111", "1111011"),
+)
 REACH = 16  # words compared on either side of a hit
 LEAK_WORDS = 12  # equal words near a hit that make a leak
 SHORT_SHARE = 0.8  # for an item with fewer words than that can give: this share of it
@@ -95,7 +100,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``matched`` is the most equal words found near one hit, and ``first_word`` the place in
     the document of the earliest hit. A pair comes once, also when rows or ids repeat; a
     document without leaks does not come. Null and empty texts have none, and an item with
-    fewer than eight words is too short to tell from chance and is never found.
+    fewer than six words is too short to tell from chance and is never found.
     """
     spark = docs.sparkSession
     ship_package(spark)
