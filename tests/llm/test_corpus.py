@@ -106,6 +106,16 @@ def test_personal_data_in_a_row_is_added_and_redacted(spark):
     assert (found[2].spans, found[3].spans, found[3].redacted) == ("", "", None)
 
 
+def test_phones_without_plus_and_spelled_out_emails_are_found():
+    # made-up numbers and addresses
+    model = SpanModel()
+    for value in ("(212) 555-0142", "212-555-0142", "jo.doe (at) example.com", "name [at] example [dot] com", "name (at) example.com"):
+        text = f"Please ask {value} about it"
+        assert [text[a:b] for _, a, b in model.spans(text)[1]] == [value]
+    for text in ("Look at example.com for more", "on 2024-01-02 10.30 we met", "order 2125550142 came", "ISBN 978-0-13-468599-1"):
+        assert model.spans(text)[1] == []
+
+
 def test_long_runs_of_digits_end_soon():
     assert SpanModel().spans("9" * 50_000 + "a" * 50_000 + "@")[0] == []
 

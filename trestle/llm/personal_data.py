@@ -1,10 +1,11 @@
 """Personal data in text: email addresses, IP addresses, payment cards and phone numbers.
 
 Fixed patterns find the *base* spans. They miss what stands too close together, such as two
-card numbers in a row, which read as one number that is too long. So wide generators also
-propose every plausible part of a run of digits, with overlaps; boosted trees score each
-proposal by its format and by what stands around it, and those above their kind's threshold
-are added, best first, where nothing has been found yet.
+card numbers in a row, which read as one number that is too long, phone numbers without a
+plus sign and email addresses that are spelled out. So wide generators also propose every
+plausible part of a run of digits, with overlaps, and every name "at" a domain; boosted trees
+score each proposal by its format and by what stands around it, and those above their kind's
+threshold are added, best first, where nothing has been found yet.
 
 The trees learn from made-up numbers in made-up surroundings, so no personal data is kept.
 """
@@ -37,6 +38,12 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _RUN = re.compile(r"[0-9][\x20().0-9-]{4,}[0-9]")
 _GROUP = re.compile(r"[0-9]+")
+_AT = re.compile(r"(?:[Aa][Tt]|@)(?![A-Za-z0-9-])")
+_HOST = re.compile(
+    r"\s{0,2}[\])}>]?\s{0,2}[a-z0-9-]++(?:(?:\.|\s{0,2}[\[({<]\s?(?:dot|\.)\s?[\])}>]\s{0,2}|\s{1,2}dot\s{1,2})[a-z0-9-]++)+", re.I
+)
+_DOT = re.compile(r"[\s\[({<](?:dot|\.)[\s\])}>]", re.I)
+_CUE = re.compile(r"(?:phone|tel|call|mobile|cell|fax|dial|mail|contact|write to)\W{0,3}\Z", re.I)
 
 Span = tuple[str, int, int]
 
@@ -83,16 +90,38 @@ def base_spans(text: str) -> list[Span]:
     return spans
 
 
+def _spelled_emails(text: str) -> Iterator[tuple[int, int]]:
+    """Every name before a lone "at" or @, in brackets or not, with a domain behind it."""
+    free, found = 0, _AT.search(text)
+    while found:
+        at, end = found.span()
+        host = None
+        if at > free and not text[at - 1].isalnum() and text[at - 1] not in "._%+-":
+            host = _HOST.match(text, end)
+        if host:
+            stop = at
+            while stop > free and at - stop < 5 and text[stop - 1] in " \t\n[({<":
+                stop -= 1
+            start = stop
+            while start > free and not _NOT_LOCAL.match(text, start - 1):
+                start -= 1
+            if start < stop:
+                end = free = host.end()
+                yield start, end
+        found = _AT.search(text, end)
+
+
 def proposals(text: str) -> Iterator[Span]:
-    """Every part of a run of digits that has the format of some kind, overlaps included.
+    """Every spelled-out email address and part of a run of digits that has the format of some kind, overlaps included.
 
     A number has at most 19 digits, so the proposals grow with the run and not its square.
     """
+    for start, end in _spelled_emails(text):
+        yield "email", start, end
     for run in _RUN.finditer(text):
         groups = [(m.start() + run.start(), m.end() + run.start()) for m in _GROUP.finditer(run[0])]
         for i, (start, _) in enumerate(groups):
             size, gaps = 0, set()
-            plus = start > 0 and text[start - 1] == "+"
             for j in range(i, len(groups)):
                 end = groups[j][1]
                 size += end - groups[j][0]
@@ -104,8 +133,9 @@ def proposals(text: str) -> Iterator[Span]:
                     yield "card", start, end
                 if j == i + 3 and gaps == {"."}:
                     yield "ip", start, end
-                if plus and 9 <= size <= 15:
-                    yield "phone", start - 1, end
+                if 9 <= size <= 15:
+                    first = start - (text[start - 1 : start] == "(" and ")" in text[start:end])
+                    yield "phone", first - (text[first - 1 : first] == "+"), end
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -113,7 +143,8 @@ def features(text: str, span: Span) -> list[float]:
     kind, start, end = span
     body = text[start:end]
     groups = _GROUP.findall(body)
-    sizes = [len(g) for g in groups]
+    sizes = [len(g) for g in groups] or [0]
+    name = re.match(r"[^\s[({<]*", body)[0] if kind == "email" else ""
     before, after = text[max(start - 1, 0) : start], text[end : end + 1]
     beyond = text[end + 1 : end + 2]
     return [
@@ -130,10 +161,17 @@ def features(text: str, span: Span) -> list[float]:
         float(after.isalnum() or after in {".", "-", "("} and beyond.isdigit()),
         float(after == " " and beyond.isdigit()),
         float(before == " " and start > 1 and text[start - 2].isdigit()),
+        float(body[0] == "+"),
+        float(sizes[0]),
+        float(sizes[-2] if len(sizes) > 1 else 0),
+        float(_CUE.search(text[max(start - 12, 0) : start]) is not None),
+        float(body[len(name) :].lstrip()[:1] in {"[", "(", "{", "<"}),
+        float(_DOT.search(body) is not None),
+        float(not name.isalpha()),
     ]
 
 
-def _examples(count: int = 4000) -> tuple[np.ndarray, np.ndarray]:
+def _examples(count: int = 12_000) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels of proposals in made-up lines with known numbers."""
     draw = random.Random(7)
     number = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
@@ -149,20 +187,43 @@ def _examples(count: int = 4000) -> tuple[np.ndarray, np.ndarray]:
         area = draw.choice(["({})", "{}"]).format(number(3))
         return f"+{draw.randint(1, 99)}{draw.choice([' ', gap])}{area}{draw.choice([' ', gap])}{number(3)}{gap}{number(4)}"
 
+    def local_phone() -> str:
+        gap = draw.choice(["-", "-", ".", " ", ""])
+        area = draw.choice([f"({number(3)}){draw.choice([' ', ' ', '-', ''])}", number(3) + gap])
+        return draw.choice(["", "", "", "1" + (gap or " ")]) + area + number(3) + (gap or "-" * (area[0] == "(")) + number(4)
+
+    letters = lambda low, high: "".join(draw.choices("abcdefghijklmnoprstuvwy", k=draw.randint(low, high)))
+
+    def email() -> str:
+        name = letters(2, 9) + draw.choice(["", "", "." + letters(2, 9), "_" + letters(1, 5), number(2)])
+        at = draw.choice([" (at) ", " [at] ", "(at)", "[at]", " at ", " AT ", " @ ", " {at} ", " <at> "])
+        dot = draw.choice([".", ".", " dot ", " [dot] ", "(dot)", " DOT "])
+        return name + at + dot.join([letters(3, 10), *[letters(3, 8)] * (draw.random() < 0.2), draw.choice(["com", "org", "net", "edu", "de"])])
+
     address = lambda: ".".join(str(draw.randint(0, 255)) for _ in range(4))
+    cues = {"phone": ["call ", "phone: ", "Tel. ", "fax "], "email": ["mail ", "email: ", "contact "], None: ["order ", "no. ", "id: ", "ISBN "]}
     decoys = (
         lambda: number(draw.randint(5, 24)),
         lambda: ".".join(number(draw.randint(1, 4)) for _ in range(draw.randint(3, 7))),
         lambda: " ".join(number(draw.randint(1, 4)) for _ in range(draw.randint(3, 12))),
         lambda: f"20{number(2)}-{number(2)}-{number(2)}",
         lambda: "x" + number(16) + "f",
+        lambda: number(draw.choice([9, 10, 10, 11])),
+        lambda: "-".join(map(number, draw.choice([(3, 2, 4), (1, 3, 5, 1), (3, 1, 2, 6, 1), (4, 4, 4), (4, 2, 2, 2)]))),
+        lambda: draw.choice([" ", "-"]).join(number(4) for _ in range(4)),
+        lambda: f"20{number(2)}-{number(2)}-{number(2)} {number(2)}.{number(2)}",
+        lambda: f"{letters(2, 9)} {draw.choice(['at', 'at', 'At', '@'])} {letters(3, 10)}.{draw.choice(['com', 'org', 'net', letters(2, 6)])}",
+        lambda: f"{letters(2, 9)} at {letters(3, 10)}.{draw.choice(['com', 'org', 'net', letters(2, 6)])}",
     )
     rows, labels = [], []
     while len(rows) < count:
         line, truth = "word ", set()
         for _ in range(draw.randint(1, 4)):
-            kind = draw.choice(["card", "phone", "ip", None])
-            value = {"card": card, "phone": phone, "ip": address}.get(kind, draw.choice(decoys))()
+            kind = draw.choice(["card", "phone", "ip", "email", None, None])
+            makers = {"card": card, "phone": draw.choice([phone, local_phone]), "ip": address, "email": email}
+            value = makers.get(kind, draw.choice(decoys))()
+            if draw.random() < 0.3:
+                line += draw.choice(cues.get(kind, [""]))
             if kind:
                 truth.add((kind, len(line), len(line) + len(value)))
             line += value + draw.choice([" ", " ", " ", ", ", " and ", ".\n", "### "])
