@@ -26,9 +26,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, table_dir: str) -> Data
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id; repeated ids once."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group of near copies, that with the smallest id; a missing id counts as the largest.
+
+    Rows are told apart by id and text, so different texts stay also under one id or without any.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    kept = near_duplicates(docs.select(row.alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("row")).distinct()
+    return docs.withColumn("row", row).join(kept, "row").dropDuplicates(["row"]).select(*docs.columns)
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import distinct_documents
 from trestle.llm import archives, language, main_text, quality
 from trestle.llm.decontamination import leaks
 from trestle.llm.mixing import mix_sources, shares, word_count
@@ -61,6 +62,14 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_only_near_copies_leave_the_corpus(spark):
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(30)) for c in "abcd")
+    rows = [(None, one), (None, two), (5, three), (5, four), (6, three), (None, four), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in distinct_documents(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(None, one), (None, two), (5, three), (5, four)], key=str)
+
+
 def test_token_counts_match_the_library(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     more = [*texts[:9], "a<|endoftext|>b", "aaaa" * 99, " it's  so\n\n "]
