@@ -1,5 +1,6 @@
 import glob
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +70,19 @@ def test_model_summary(spark, odd_dir):
     assert (row.trees, row.feature_count, row.classes) == (50, 4, 2)
     usable = ops.usable_sessions(pi._sessions(spark, odd_dir))
     assert row.train_rows == usable.filter(ops.split_side("id", 42) == "train").count()
+
+
+def test_unusual_sessions_score_higher_than_all_groups(spark):
+    draw = random.Random(5)
+    groups = [("TCP", 40, 900, 30_000), ("UDP", 400, 20_000, 500), ("TCP", 900, 45_000, 45_000)]
+    rows = []
+    for i in range(3000):
+        kind, *centre = groups[i % 3]
+        rows.append([i, kind, *[round(c * draw.uniform(0.96, 1.04)) for c in centre]])
+    for row in rows[:30]:
+        row[2 + row[0] % 3] = (900, 45_000, 45_000)[row[0] % 3] * 15
+    sessions = spark.createDataFrame(rows + rows[:9] + [[9999, None, 1, 1, 1]], "id bigint, protocol_type string, duration int, src_bytes int, dst_bytes int")
+    scores = {r.id: r.outlier_score for r in ops.unusual_sessions(sessions).collect()}
+    assert len(scores) == 3000
+    assert min(scores[i] for i in range(30)) > max(scores[i] for i in range(30, 3000))
+    assert ops.unusual_sessions(sessions.limit(0)).count() == 0

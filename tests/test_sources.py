@@ -1,6 +1,8 @@
 import glob
+import gzip
 import os
 
+from trestle.plans import intrusion
 from trestle.sources import files
 from trestle.sources.tables import NET_SESSIONS
 from trestle.sources.versioned import VersionedTable
@@ -33,6 +35,25 @@ def test_typed_csv_reads_columns_by_name(spark, tmp_path):
     assert df.schema == NET_SESSIONS
 
 
+def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
+    # made-up exports: another column order, an extra column, CR LF ends, compression, and bad lines
+    folder = tmp_path / "exports %20"
+    folder.mkdir()
+    (folder / "a.csv").write_text('id,duration,protocol_type,src_bytes,dst_bytes,is_attack\n1,5,"T\nCP",10,20,0\n2,5,TCP,10,20\n3,5,TCP,10,20,0,9\n')
+    (folder / "b.csv").write_bytes(b'src_bytes,note,id,duration,protocol_type,dst_bytes,is_attack\r\n10,hm,4,5," ""U"", \x22,20,\r\n7,,,5,,8,1\r\n')
+    (folder / "c.csv.gz").write_bytes(gzip.compress(b'protocol_type,id\n"",6\n,7\n'))
+    (folder / "d.csv").write_text("id,duration\n8,1.5\n9,99999999999\n")
+    (folder / "e.csv").write_text("")
+    out = str(tmp_path / "out")
+    found = intrusion.ingest_sessions(spark, str(folder), out)
+    expected = [(1, 5, "T\nCP", 10, 20, 0), (4, 5, ' "U", ', 10, 20, None), (6, None, "", None, None, None), (7, *[None] * 5)]
+    assert sorted(map(tuple, found.collect())) == expected
+    bad = spark.read.parquet(f"{out}/quarantine").collect()
+    assert all(os.path.basename(r.file)[0] in "abd" for r in bad)
+    assert sorted(r.reason for r in bad) == ["bad_duration", "bad_duration", "field_count", "field_count", "missing_id"]
+    assert "2,5,TCP,10,20" in [r.line for r in bad]
+
+
 def test_report_is_one_file_sorted_as_text(spark, tmp_path):
     lines = spark.createDataFrame([("2", "b"), ("10", "j"), ("1", "a")], "key string, value string")
     out = str(tmp_path / "report")

@@ -13,7 +13,9 @@ from trestle.operators.sequence import snapshot_ranges
 from trestle.plans import telemetry as pt
 from trestle.session import work_root
 from trestle.streaming import jobs
-from trestle.streaming.topic import kafka_source_options, subscribe_files
+from trestle.operators.telemetry import limit_events
+from trestle.sources.tables import SENSOR_LOG
+from trestle.streaming.topic import first_of_each_row, kafka_source_options, row_header, subscribe_files
 
 
 def stage_topic(table_dir, folder, files):
@@ -80,6 +82,50 @@ def test_rolling_monitor_equals_batch_across_restart(spark, odd_dir, tmp_path, t
         f"SELECT count(*) FROM ({pt._COUNTED})").fetchall()[0][0]
 
 
+def test_speed_alerts_equal_batch_across_restart(spark, odd_dir, tmp_path, topic_in_two_rounds):
+    topic, first, second = topic_in_two_rounds
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    run_twice(spark, topic, first, second, lambda m: jobs.start_speed_alerts(m, out, ck))
+    assert_same_rows(spark.read.parquet(out).drop("batch_id"), duck(odd_dir), pt.SPEED_ALERTS_SQL)
+
+
+def test_speed_limits_per_highway(spark):
+    means = [(i, "A", i, i, speed) for i, speed in enumerate([50.0, 50.5, 60.0, 50.0], 1)] + [(9, "B", 9, 1, 80.0), (10, "B", 10, 2, 80.5)]
+    rows = spark.createDataFrame(means, "msg_id int, Highway_ID string, ordinal int, key_ordinal int, rolling_avg double")
+    limits = spark.createDataFrame([("A", 50.0), ("B", None), ("C", 1.0)], "Highway_ID string, limit double")
+    events = limit_events(rows, limits).orderBy("msg_id").collect()
+    assert [(r.msg_id, r.event) for r in events] == [(2, "raised"), (4, "cleared"), (10, "raised")]
+
+
+def test_messages_sent_twice_are_read_once(spark, tmp_path):
+    # a made-up transport that keeps what it got when the first batch fails after sending
+    sent, log = str(tmp_path / "sent"), str(tmp_path / "unpublished")
+    source = str(tmp_path / "sensor")
+    readings = [(n, "CAR_1", "H", None if n % 5 == 0 else n, "2026-05-04 06:00:00") for n in range(1, 21)]
+    spark.createDataFrame(readings, SENSOR_LOG).coalesce(1).write.parquet(source)
+    failing = [True]
+
+    def send(batch, batch_id):
+        messages = batch.select(jobs.sensor_payload().alias("value"), row_header("row_no").alias("headers"))
+        placed = messages.withColumns({"topic_partition": F.lit(0), "topic_offset": F.monotonically_increasing_id()})
+        placed.write.mode("append").parquet(sent)
+        if failing.pop():
+            raise ConnectionError("made-up failure")
+
+    def publish():
+        rows = spark.readStream.schema(SENSOR_LOG).parquet(source)
+        jobs.start_publish(rows, send, log, str(tmp_path / "ck")).awaitTermination()
+
+    with pytest.raises(Exception, match="made-up failure"):
+        publish()
+    failing[:] = [False]
+    publish()
+    messages = spark.read.parquet(sent)
+    assert messages.count() == 32
+    assert sorted(r.row_no for r in first_of_each_row(messages).collect()) == [n for n in range(1, 21) if n % 5]
+    assert sorted(r.row_no for r in spark.read.parquet(log).collect()) == [5, 10, 15, 20]
+
+
 def test_rolling_monitor_keeps_little_between_batches(spark, odd_dir, tmp_path):
     topic, out, ck = tmp_path / "topic", str(tmp_path / "out"), str(tmp_path / "ck")
     stage_topic(odd_dir, str(topic), 5)

@@ -5,11 +5,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trestle.session import materialize
+
 FEATURES = ["duration", "src_bytes", "dst_bytes", "protocol_index"]
 REQUIRED = ["duration", "protocol_type", "src_bytes", "dst_bytes", "is_attack"]
 SESSION_COLUMNS = ["id", "duration", "protocol_type", "src_bytes", "dst_bytes", "is_attack"]
@@ -175,3 +178,36 @@ def verdict_lines(scored: DataFrame) -> DataFrame:
     )
 
 
+#: Groups that a table of sessions is divided into, and the least share of rows that makes a group usual.
+GROUPS, USUAL_SHARE = 8, 0.02
+
+
+def unusual_sessions(sessions: DataFrame, seed: int = 42) -> DataFrame:
+    """``id`` and ``outlier_score`` of each complete session: its distance from the nearest usual group.
+
+    Groups are learned without labels from the orders of magnitude of the numbers and from the protocol. Groups of
+    few rows don't count as usual, so unusual sessions that resemble each other still lie far away.
+    """
+    inputs = ["duration", "protocol_type", "src_bytes", "dst_bytes"]
+    rows = sessions.select("id", *inputs).dropDuplicates(["id"]).dropna(subset=inputs)
+    sizes = [F.signum(c) * F.log1p(F.abs(F.col(c).cast("double"))) for c in inputs if c != "protocol_type"]
+    rows = materialize(rows.select("id", "protocol_type", *[v.alias(f"size_{i}") for i, v in enumerate(sizes)]), "sizes")
+    if rows.isEmpty():
+        return rows.select("id", F.lit(0.0).alias("outlier_score"))
+    encode = Pipeline(
+        stages=[
+            StringIndexer(inputCol="protocol_type", outputCol="protocol"),
+            OneHotEncoder(inputCol="protocol", outputCol="protocol_flags", dropLast=False),
+            VectorAssembler(inputCols=["size_0", "size_1", "size_2", "protocol_flags"], outputCol="features"),
+        ]
+    )
+    points = materialize(encode.fit(rows).transform(rows).select("id", "features"), "session-points")
+    model = KMeans(k=GROUPS, seed=seed, maxIter=40).fit(points)
+    counts = {r.prediction: r["count"] for r in model.transform(points).groupBy("prediction").count().collect()}
+    usual = [model.clusterCenters()[k] for k, n in counts.items() if n >= USUAL_SHARE * sum(counts.values())]
+    values = vector_to_array("features")
+    distances = [
+        F.sqrt(F.aggregate(F.zip_with(values, F.lit(centre.tolist()), lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda a, b: a + b))
+        for centre in usual
+    ]
+    return points.select("id", (F.least(*distances) if len(distances) > 1 else distances[0]).alias("outlier_score"))

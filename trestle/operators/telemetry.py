@@ -311,3 +311,65 @@ def speed_report_lines(snapshots: DataFrame) -> DataFrame:
             "message_count",
         ).alias("line"),
     )
+
+
+def limit_events(means: DataFrame, limits: DataFrame | None = None, default: float = 80.0) -> DataFrame:
+    """Rows at which a highway's rolling mean goes over its limit (``raised``) or comes back (``cleared``).
+
+    ``means`` are numbered rows with ``rolling_avg``, and ``limits`` has ``Highway_ID`` and ``limit``; other
+    highways have the ``default``. A mean equal to the limit is within it. A highway is within its limit before its first row.
+    Each row is joined with the one before it, so a busy highway spreads over tasks.
+    """
+    limit = F.lit(default)
+    if limits is not None:
+        known = limits.where("limit is not null").groupBy("Highway_ID").agg(F.min("limit").cast("double").alias("_limit"))
+        means, limit = means.join(known, "Highway_ID", "left"), F.coalesce("_limit", limit)
+    now = means.withColumn("_over", F.col("rolling_avg") > limit)
+    before = now.select("Highway_ID", (F.col("key_ordinal") + 1).alias("key_ordinal"), F.col("_over").alias("_was"))
+    changed = now.join(before, ["Highway_ID", "key_ordinal"], "left").where(F.col("_over") != F.coalesce("_was", F.lit(False)))
+    event = F.when(F.col("_over"), "raised").otherwise("cleared")
+    return changed.select("msg_id", "Highway_ID", event.alias("event"), F.col("rolling_avg").alias("avg_speed"), "ordinal")
+
+
+def vehicle_trips(readings: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Each vehicle's readings split into trips wherever it was silent for ``gap_seconds`` or longer.
+
+    Session windows also join readings exactly their gap apart, so theirs is a microsecond less. Readings without a vehicle are left out. Of readings at one time, the order of arrival tells
+    which highway comes first.
+    """
+    place = F.struct("event_time", *ARRIVAL)
+    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
+    trips = readings.where("Vehicle_ID is not null").groupBy("Vehicle_ID", F.session_window("event_time", gap).alias("trip")).agg(
+        F.min("event_time").alias("trip_start"),
+        F.max("event_time").alias("trip_end"),
+        F.min_by("Highway_ID", place).alias("first_highway"),
+        F.max_by("Highway_ID", place).alias("last_highway"),
+        F.count(F.lit(1)).alias("readings"),
+        F.size(F.collect_set("Highway_ID")).cast("bigint").alias("highways"),
+        F.avg("Speed_KMH").alias("avg_speed"),
+    )
+    return trips.drop("trip")
+
+
+def match_by_time(sensor: DataFrame, readings: DataFrame, seconds: int = 10) -> DataFrame:
+    """Each sensor row with the readings of its highway at most ``seconds`` apart: their number, mean, least and greatest speed.
+
+    Event times are whole seconds, so readings are first summed up per highway and second. These sums and the
+    seconds that sensors ask for meet in buckets of time, which also spreads a busy highway over tasks.
+    """
+    second = F.unix_seconds("event_time").alias("second")
+    sums = readings.groupBy("Highway_ID", second).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("Speed_KMH").alias("total"), F.min("Speed_KMH").alias("low"), F.max("Speed_KMH").alias("high")
+    ).withColumn("bucket", F.floor(F.col("second") / seconds))
+    asked = sensor.select("Highway_ID", second.alias("asked")).distinct()
+    asked = asked.withColumn("bucket", F.explode(F.sequence(F.floor((F.col("asked") - seconds) / seconds), F.floor((F.col("asked") + seconds) / seconds))))
+    near = asked.join(sums, ["Highway_ID", "bucket"]).where(F.abs(F.col("second") - F.col("asked")) <= seconds)
+    found = near.groupBy("Highway_ID", "asked").agg(
+        F.sum("n").alias("matches"),
+        (F.sum("total") / F.sum("n")).alias("topic_avg"),
+        F.min("low").alias("topic_min"),
+        F.max("high").alias("topic_max"),
+    )
+    return sensor.withColumn("asked", second).join(found, ["Highway_ID", "asked"], "left").select(
+        "row_no", "Highway_ID", "event_time", "Speed_KMH", F.coalesce("matches", F.lit(0)).alias("matches"), "topic_avg", "topic_min", "topic_max"
+    )

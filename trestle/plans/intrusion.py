@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trestle.operators import intrusion as ops
 from trestle.session import fresh_dir, materialize
-from trestle.sources.files import scan_csv_typed, write_text_sharded
+from trestle.sources.files import ingest_csv, scan_csv_typed, write_text_sharded
 from trestle.sources.tables import NET_SESSIONS, read_table
 
 SEED = 42
@@ -21,13 +21,18 @@ def _sessions(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "net_sessions")
 
 
-def read_sessions(spark: SparkSession, path: str) -> DataFrame:
-    """Sessions from parquet, or from headed CSV by column name, with the declared schema."""
-    if path.endswith(".csv") or path.endswith(".csv/"):
+def read_sessions(spark: SparkSession, path: str, form: str = "parquet") -> DataFrame:
+    """Sessions from ``parquet``, or from headed ``csv`` by column name, with the declared schema."""
+    if form == "csv":
         return scan_csv_typed(spark, path, NET_SESSIONS)
     return spark.read.schema(NET_SESSIONS).parquet(path)
 
 
+def ingest_sessions(spark: SparkSession, path: str | list[str], out: str | None = None) -> DataFrame:
+    """Sessions of CSV exports, whatever the column order of each; lines that can't be used go to ``out/quarantine``."""
+    return ingest_csv(spark, path, NET_SESSIONS, ["id"], out or fresh_dir(spark, "session-exports"))
+
+
 def _sides(usable: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     side = ops.split_side("id", seed)
     return usable.filter(side == "train"), usable.filter(side == "test")
@@ -172,15 +177,21 @@ def attack_threshold_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return ops.threshold_report(ops.attack_probabilities(model, _sides(usable, SEED)[1]))
 
 
+def session_outliers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far each session lies from the usual kinds of session, learned without labels."""
+    return ops.unusual_sessions(_sessions(spark, table_dir), SEED)
+
+
 def main(argv: list[str] | None = None) -> None:
-    """``python -m trestle.plans.intrusion INPUT OUTPUT [--seed N]``: the whole job."""
+    """``python -m trestle.plans.intrusion INPUT OUTPUT [--format csv] [--seed N]``: the whole job."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("input", help="sessions as parquet or headed CSV")
     parser.add_argument("output", help="folder for model, scores, metrics and the verdict log")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--seed", type=int, default=SEED)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("trestle-intrusion").getOrCreate()
-    run_intrusion_job(spark, read_sessions(spark, args.input), args.output, args.seed)
+    run_intrusion_job(spark, read_sessions(spark, args.input, args.format), args.output, args.seed)
     metrics = spark.read.json(f"{args.output}/metrics").first().asDict()
     print(json.dumps(metrics))
 

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from trestle.functions import two_decimals
 from trestle.operators import movies as ops
+from trestle.operators import recommend
 from trestle.plans.sqltext import decimal, has_text, strip
 from trestle.session import fresh_dir, materialize
 from trestle.sources.files import write_report_lines
 from trestle.sources.tables import read_table
 
+SEED = 42
+
 
 def _inputs(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, table_dir, "movie_catalog"), read_table(spark, table_dir, "movie_ratings")
@@ -83,6 +86,24 @@ def union_tagged_inputs(spark: SparkSession, table_dir: str) -> DataFrame:
     return ops.union_tagged_inputs(*_inputs(spark, table_dir))
 
 
+def movie_recommendation_job(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """Whole job: learn from all ratings and list ten unseen movies for each user.
+
+    Saves the model under ``out/model`` and the list under ``out/recommendations``, replacing earlier ones.
+    """
+    movies, ratings = _inputs(spark, table_dir)
+    out = out or fresh_dir(spark, "recommendations")
+    model = recommend.train_ratings(materialize(recommend.latest_ratings(ratings), "latest-ratings"), SEED)
+    model.save(f"{out}/model")
+    recommend.recommend(model, movies, ratings).write.mode("overwrite").parquet(f"{out}/recommendations")
+    return spark.read.parquet(f"{out}/recommendations")
+
+
+def rating_model_error(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Error of predicted ratings on held-out ones, beside that of always predicting the mean."""
+    return recommend.rating_error(read_table(spark, table_dir, "movie_ratings"), SEED)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 _VALID = f"""

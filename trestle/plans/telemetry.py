@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trestle.functions.telemetry import utc_time
+from trestle.operators import forecast as forecasts
 from trestle.operators import telemetry as ops
 from trestle.session import fresh_dir, materialize, use_utc
 from trestle.sources.files import TIME_FORMAT, read_csv_text, write_csv
@@ -201,6 +202,36 @@ def sensor_log_rolling_snapshots(spark: SparkSession, table_dir: str) -> DataFra
     return ops.rolling_snapshots(counted, n=50, every=10, order=["row_no"])
 
 
+def vehicle_trips(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Trips of each vehicle: when and where they begin and end, with number and mean speed of their readings."""
+    return ops.vehicle_trips(ops.accepted_readings(_messages(spark, table_dir)))
+
+
+def sensor_topic_match(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each sensor reading beside what the topic says about its highway within ten seconds."""
+    valid, _ = sensor_readings(_sensor(spark, table_dir))
+    return ops.match_by_time(valid, ops.accepted_readings(_messages(spark, table_dir)))
+
+
+def congestion_forecast_job(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """Whole job: forecast each highway's mean speed a minute ahead, over the last fifth of the time span.
+
+    Saves the model under ``out/model`` (if any minute has a history to learn from), the forecasts under
+    ``out/forecasts`` and their error beside that of the plain mean under ``out/metrics``.
+    """
+    out = out or fresh_dir(spark, "forecast")
+    history = materialize(forecasts.minute_history(ops.accepted_readings(_messages(spark, table_dir))), "minute-history")
+    train, test = forecasts.split_minutes(history)
+    mean = train.agg(F.sum(F.col("readings") * F.col("actual_speed")) / F.sum("readings")).first()[0] or 0.0
+    model = forecasts.train_forecast(train)
+    if model:
+        model.write().overwrite().save(f"{out}/model")
+    forecasts.forecast(model, test, mean).write.mode("overwrite").parquet(f"{out}/forecasts")
+    found = spark.read.parquet(f"{out}/forecasts")
+    forecasts.forecast_error(found, mean).write.mode("overwrite").json(f"{out}/metrics")
+    return found
+
+
 # Reference SQL (DuckDB). The payload is decoded with DuckDB's JSON functions; messages
 # whose bytes are not valid UTF-8 are treated as not JSON there.
 
@@ -272,6 +303,26 @@ SELECT msg_id, Highway_ID,
 FROM ({_ORDINALS}) WINDOW w AS (PARTITION BY Highway_ID ORDER BY m)"""
 
 
+SPEED_ALERTS_SQL = f"""
+WITH r AS (
+  SELECT o.msg_id, o.m, o.Highway_ID, a.rolling_avg FROM ({_ORDINALS}) o JOIN ({ROLLING_AVG_SQL}) a USING (msg_id)),
+s AS (SELECT *, lag(rolling_avg > 80, 1, false) OVER (PARTITION BY Highway_ID ORDER BY m) AS was FROM r)
+SELECT msg_id, Highway_ID, CASE WHEN was THEN 'cleared' ELSE 'raised' END AS event, rolling_avg AS avg_speed
+FROM s WHERE (rolling_avg > 80) <> was"""
+
+VEHICLE_TRIPS_SQL = f"""
+WITH r AS (SELECT * FROM ({_ACCEPTED}) WHERE Vehicle_ID IS NOT NULL),
+b AS (SELECT *, coalesce(event_time - lag(event_time) OVER w >= INTERVAL 5 MINUTE, true) AS starts
+      FROM r WINDOW w AS (PARTITION BY Vehicle_ID ORDER BY event_time, ingest_ts, topic_partition, topic_offset)),
+t AS (SELECT *, sum(starts::INT) OVER (PARTITION BY Vehicle_ID
+                                       ORDER BY event_time, ingest_ts, topic_partition, topic_offset) AS trip FROM b)
+SELECT Vehicle_ID, min(event_time) AS trip_start, max(event_time) AS trip_end,
+       arg_min(Highway_ID, (event_time, ingest_ts, topic_partition, topic_offset)) AS first_highway,
+       arg_max(Highway_ID, (event_time, ingest_ts, topic_partition, topic_offset)) AS last_highway,
+       count(*) AS readings, count(DISTINCT Highway_ID) AS highways, avg(Speed_KMH) AS avg_speed
+FROM t GROUP BY Vehicle_ID, trip"""
+
+
 def _snapshot_sql(ordered: str) -> str:
     return f"""
 WITH r AS (
@@ -310,6 +361,14 @@ WHERE Highway_ID IS NOT NULL AND Speed_KMH IS NOT NULL
 
 SENSOR_VALID_SQL = _SENSOR_VALID
 
+SENSOR_MATCH_SQL = f"""
+WITH t AS MATERIALIZED (SELECT Highway_ID AS h, event_time AS seen, Speed_KMH AS speed FROM ({_ACCEPTED}))
+SELECT row_no, Highway_ID, event_time, Speed_KMH, count(speed) AS matches,
+       avg(speed) AS topic_avg, min(speed) AS topic_min, max(speed) AS topic_max
+FROM ({_SENSOR_VALID}) s
+LEFT JOIN t ON h = Highway_ID AND seen BETWEEN event_time - INTERVAL 10 SECOND AND event_time + INTERVAL 10 SECOND
+GROUP BY row_no, Highway_ID, event_time, Speed_KMH"""
+
 SENSOR_WINDOW_AVERAGE_SQL = _window_sql(_SENSOR_VALID)
 
 SENSOR_SNAPSHOTS_SQL = _snapshot_sql(
