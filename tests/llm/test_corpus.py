@@ -96,6 +96,13 @@ def test_leaks_are_found_with_changed_words(spark):
     assert {(r.doc_id, r.item_id) for r in leaks(documents(spark, made), benchmark).collect()} == {(0, 7), (1, 7)}
 
 
+def test_short_items_are_found_as_exact_copies(spark):
+    made = ["so: What is two, plus two? " + "x " * 30, "what is two plus three", "Yes!", "yes it is", "who wrote hamlet then", "a who wrote", "", None]
+    items = [(1, "what is two plus two"), (2, "yes"), (3, "Who wrote Hamlet?"), (4, ""), (5, None)]
+    found = leaks(documents(spark, made), spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.matched, r.first_word) for r in found} == {(0, 1, 5, 1), (2, 2, 1, 0), (4, 3, 3, 0)}
+
+
 def test_leaks_are_found_wherever_the_changed_words_lie(spark):
     short, long = [f"q{i}" for i in range(15)], [f"p{i}" for i in range(40)]
     made = [" ".join("other" if i in places else w for i, w in enumerate(short)) for places in combinations(range(15), 3)]

@@ -29,6 +29,8 @@ MASKS = (
 REACH = 16  # words compared on either side of a hit
 LEAK_WORDS = 12  # equal words near a hit that make a leak
 SHORT_SHARE = 0.8  # for an item with fewer words than that can give: this share of it
+SHORT_WORDS = 6  # items with fewer words hold no seed and are found by all their words in a row
+TINY_WORDS = 3  # with fewer than this, they must be the whole document
 FILTER_BITS = 1 << 26  # 8 MB, however many items there are
 
 
@@ -45,11 +47,26 @@ def seed_hashes(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndar
         yield mix(sums[at]), at
 
 
+def short_hashes(words: np.ndarray, bounds: np.ndarray, items: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of short items as a whole, or of every place in documents where such an item could stand."""
+    sizes = np.diff(bounds)
+    for size in range(1, SHORT_WORDS):
+        if items or size < TINY_WORDS:
+            at = bounds[:-1][sizes == size]
+        else:
+            at = np.arange(max(len(words) - size + 1, 0))
+            at = at[at + size <= np.repeat(bounds[1:], sizes)[at]]
+        sums = np.full(len(at), len(MASKS) + size, np.uint64)
+        for place, weight in enumerate(odd_weights(size, 5)):
+            sums += words[at + place] * weight
+        yield mix(sums), at
+
+
 def _seed_rows(key: pa.Array, text: pa.Array, allowed: np.ndarray | None) -> pa.RecordBatch:
     """Seeds of a batch of texts, each with the words around it; zeros stand outside the text."""
     words, bounds = word_hashes(text, letters_only=True)
     found = []
-    for hashes, at in seed_hashes(words, bounds):
+    for hashes, at in (*seed_hashes(words, bounds), *short_hashes(words, bounds, items=allowed is None)):
         if allowed is not None:
             cell = hashes % np.uint64(FILTER_BITS)
             hit = (allowed[(cell >> np.uint64(3)).astype(np.int64)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -99,8 +116,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``matched`` is the most equal words found near one hit, and ``first_word`` the place in
     the document of the earliest hit. A pair comes once, also when rows or ids repeat; a
-    document without leaks does not come. Null and empty texts have none, and an item with
-    fewer than six words is too short to tell from chance and is never found.
+    document without leaks does not come. Null and empty texts have none. An item with fewer
+    than six words is found where all its words stand in a row; one with fewer than three only
+    where they are the whole document, since such words also meet by chance.
     """
     spark = docs.sparkSession
     ship_package(spark)

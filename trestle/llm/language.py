@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trestle.llm.quality import held_out
-from trestle.llm.sampling import sampled_texts
+from trestle.llm.sampling import samples_by_group
 from trestle.llm.words import mix, word_places
 from trestle.session import ship_package
 from trestle.sources.tables import table_path
@@ -26,7 +26,8 @@ UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 400
 CHARS_PER_DOC = 4_000
 TABLE = 1 << 16  # feature ids are 16-bit hashes
-RUN = 64  # words in one chain; longer texts are several chains
+RUN = 64  # words in one chain; longer texts are several chains that hand on their state
+WHOLE, PIECE = 10, 8  # a word of more than WHOLE bytes counts as several words of about PIECE bytes
 EPOCHS = 4
 
 
@@ -48,6 +49,30 @@ def features(data: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.nd
     return np.column_stack(spread).astype(np.int64)
 
 
+def pieces(data: np.ndarray, begins: np.ndarray, lengths: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begins, lengths and text bounds of words, with long ones cut into pieces, so that features see every byte.
+
+    Cuts are moved to where a character begins. Writing without spaces becomes a row of short pieces.
+    """
+    parts = np.where(lengths > WHOLE, -(-lengths // PIECE), 1)
+    first = np.cumsum(parts) - parts
+    word = np.repeat(np.arange(len(begins)), parts)
+    cuts = begins[word] + (np.arange(len(word)) - first[word]) * lengths[word] // parts[word]
+    for _ in range(3):
+        inside = (data[np.minimum(cuts, len(data) - 1)] & 0xC0) == 0x80
+        inside[first] = False
+        cuts = cuts + inside
+    ends = np.append(cuts[1:], 0)
+    ends[first + parts - 1] = begins + lengths
+    return cuts, ends - cuts, np.append(first, len(word))[bounds]
+
+
+def text_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes, begin and length of the words and pieces of all texts, and each text's first."""
+    data, begins, lengths, bounds = word_places(column)
+    return data, *pieces(data, begins, lengths, bounds)
+
+
 def chains(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers of runs of at most ``RUN`` words within texts (-1 past the end), and each run's text."""
     sizes = np.diff(bounds)
@@ -67,25 +92,25 @@ class ChainModel:
         self.weights = np.zeros((TABLE, len(languages)))
         self.moves = np.eye(len(languages)) * 2.0
 
-    def marginals(self, ids: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def marginals(self, ids: np.ndarray, real: np.ndarray, joined: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each language at each word, and of each change, summed over all chains.
 
         ``ids`` is chains x words x features, and ``real`` marks words that exist; these stand
-        first in their chain.
+        first in their chain. ``joined`` marks chains that go on with the text of the one before. They are passed
+        over twice, the second time from the states that their neighbours reached, which a chain's
+        length away no longer depend on where these began.
         """
         score = sum(self.weights[ids[:, :, k]] for k in range(ids.shape[2]))
         near = np.exp(score - score.max(axis=2, keepdims=True))
         near[~real] = 1.0
         moves = np.exp(self.moves - self.moves.max()).astype(near.dtype)
-        forward, backward = np.empty_like(near), np.ones_like(near)
-        forward[:, 0] = near[:, 0] / near[:, 0].sum(axis=1, keepdims=True)
-        for t in range(1, near.shape[1]):
-            now = (forward[:, t - 1] @ moves) * near[:, t]
-            forward[:, t] = now / now.sum(axis=1, keepdims=True)
-        for t in range(near.shape[1] - 2, -1, -1):
-            now = (backward[:, t + 1] * near[:, t + 1]) @ moves.T
-            now /= now.sum(axis=1, keepdims=True)
-            backward[:, t] = np.where(real[:, t + 1, None], now, 1.0)
+        forward, backward = self._passes(near, real, moves, np.ones_like(near[:, 0]), np.ones_like(near[:, 0]))
+        if joined is not None and joined.any():
+            begin, end = np.ones_like(near[:, 0]), np.ones_like(near[:, 0])
+            at = np.flatnonzero(joined)
+            begin[at] = forward[at - 1, -1] @ moves
+            end[at - 1] = (backward[at, 0] * near[at, 0]) @ moves.T
+            forward, backward = self._passes(near, real, moves, begin, end)
         both = forward * backward
         after = backward[:, 1:] * near[:, 1:]
         pairs = forward[:, :-1, :, None] * moves * after[:, :, None, :] if self.learning else np.zeros(0)
@@ -94,6 +119,22 @@ class ChainModel:
             pairs = pairs[real[:, 1:]].sum(axis=0)
         return both / both.sum(axis=2, keepdims=True), pairs
 
+    @staticmethod
+    def _passes(near: np.ndarray, real: np.ndarray, moves: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Forward and backward states at each word, from a state before and after each chain."""
+        forward, backward = np.empty_like(near), np.empty_like(near)
+        now = begin * near[:, 0]
+        forward[:, 0] = now / now.sum(axis=1, keepdims=True)
+        for t in range(1, near.shape[1]):
+            now = (forward[:, t - 1] @ moves) * near[:, t]
+            forward[:, t] = now / now.sum(axis=1, keepdims=True)
+        backward[:, -1] = end / end.sum(axis=1, keepdims=True)
+        for t in range(near.shape[1] - 2, -1, -1):
+            now = (backward[:, t + 1] * near[:, t + 1]) @ moves.T
+            now /= now.sum(axis=1, keepdims=True)
+            backward[:, t] = np.where(real[:, t + 1, None], now, 1.0)
+        return forward, backward
+
     learning = False
 
     def fit(self, ids: np.ndarray, real: np.ndarray, labels: np.ndarray) -> ChainModel:
@@ -121,16 +162,18 @@ class ChainModel:
 
     def text_shares(self, column: pa.Array) -> np.ndarray:
         """Share of each language in every text; a text without words has zeros."""
-        data, begins, lengths, bounds = word_places(column)
+        data, begins, lengths, bounds = text_words(column)
         shares = np.zeros((len(column), len(self.languages)))
         place, owner = chains(bounds)
         for at in range(0, len(place), 1024):
-            part = place[at : at + 1024]
+            # one chain more on either side hands its state to the part
+            low, high = max(at - 1, 0), min(at + 1025, len(place))
+            part, own = place[low:high], slice(at - low, min(at + 1024, high) - low)
             real = part >= 0
             ids = np.zeros((*part.shape, 10), np.int64)
             ids[real] = features(data, begins[part[real]], lengths[part[real]])
-            found, _ = self.marginals(ids, real)
-            np.add.at(shares, owner[at : at + 1024], (found * real[:, :, None]).sum(axis=1))
+            found, _ = self.marginals(ids, real, np.append(False, owner[low + 1 : high] == owner[low : high - 1]))
+            np.add.at(shares, owner[low:high][own], (found * real[:, :, None]).sum(axis=1)[own])
         return shares / np.maximum(np.diff(bounds), 1)[:, None]
 
 
@@ -141,16 +184,14 @@ def train(labelled: DataFrame, sample: int = DOCS_PER_LANGUAGE) -> ChainModel:
     from another text, so the transitions learn from changes of language.
     """
     known = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    names = sorted(r.lang for r in known.select("lang").distinct().collect())
-    texts, codes = [], []
-    for code, name in enumerate(names):
-        drawn = sampled_texts(known.where(F.col("lang") == name), F.substring("text", 1, CHARS_PER_DOC), "text", sample)
-        texts += drawn
-        codes += [code] * len(drawn)
+    drawn = samples_by_group(known, "lang", F.substring("text", 1, CHARS_PER_DOC), "text", sample)
+    names = sorted(drawn)
+    texts = [text for name in names for text in drawn[name]]
+    codes = [code for code, name in enumerate(names) for _ in drawn[name]]
     model = ChainModel(names)
     if len(names) < 2:
         return model
-    data, begins, lengths, bounds = word_places(pa.array(texts, pa.string()))
+    data, begins, lengths, bounds = text_words(pa.array(texts, pa.string()))
     place, owner = chains(bounds)
     real = place >= 0
     ids = np.zeros((*place.shape, 10), np.int64)
