@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -16,7 +17,7 @@ from trestle.llm.mixing import mix_sources, shares, word_count
 from trestle.llm.near_duplicates import near_duplicates
 from trestle.llm.personal_data import SpanModel, personal_data
 from trestle.llm.text_rules import text_rules
-from trestle.llm.token_counts import VOCABULARY, token_counts
+from trestle.llm.token_counts import VOCABULARY, BpeCounter, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, spans int, mix int, score string"
@@ -78,6 +79,18 @@ def test_token_counts_match_the_library(spark, texts):
     assert [found[i] for i in range(len(more))] == expected
 
 
+def test_long_unbroken_texts_are_counted_soon():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    with open(path, encoding="utf-8") as file:
+        counter = BpeCounter(file.read())
+    draw = random.Random(1)
+    made = ["".join(draw.choices(letters, k=100_000)) for letters in ("abcdefghijklmnopqrstuvwxyz", "a", "0123", "éß中", "ab")]
+    expected = [len(e.ids) for e in Tokenizer.from_file(path).encode_batch(made, add_special_tokens=False)]
+    begin = time.monotonic()
+    assert counter.counts(made) == expected
+    assert time.monotonic() - begin < 20
+
+
 def test_text_rules_match_plain_counts(spark, texts):
     found = {r.doc_id: r for r in text_rules(documents(spark, [*texts, "a b c a b c\nx\nx\n\n#| x"])).collect()}
     for i, text in enumerate([*texts, "a b c a b c\nx\nx\n\n#| x"]):

@@ -8,6 +8,7 @@ none has a known pair; the symbols that are left are the tokens.
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 from collections import Counter
@@ -25,6 +26,7 @@ from trestle.sources.tables import table_path
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+STEPS = 48  # merges of a sequence in which whole arrays are compared; few pre-tokens need more
 KNOWN = 300_000  # pre-tokens a worker remembers before it starts afresh
 
 
@@ -35,6 +37,13 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(other)}
 
 
+def every_second(places: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Places where a pair merges: in a run such as "aaaa", whose places are linked, every second one."""
+    place = np.arange(len(places))
+    first = np.maximum.accumulate(np.where(np.append(False, linked)[: len(places)], 0, place))
+    return places[(place - first) % 2 == 0]
+
+
 class BpeCounter:
     """Counts tokens with the merges of a ``tokenizers`` JSON file given as text."""
 
@@ -53,6 +62,12 @@ class BpeCounter:
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.known: dict[str, int] = {}
 
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of symbols; pairs that don't merge come last."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
+        return np.where(self.keys[at] == pair, self.ranks[at], len(self.made))
+
     def _merge(self, pre_tokens: list[str]) -> np.ndarray:
         """Number of symbols left of each pre-token."""
         parts = [p.encode() for p in pre_tokens]
@@ -60,26 +75,63 @@ class BpeCounter:
         ids = self.symbol[np.frombuffer(b"".join(parts), np.uint8)]
         left = np.zeros(len(parts), np.int64)
         none = len(self.made)
-        while len(ids):
-            pair = np.append(ids[:-1] << 32 | ids[1:], -1)
-            at = np.minimum(np.searchsorted(self.keys, pair), none - 1)
-            rank = np.where(self.keys[at] == pair, self.ranks[at], none)
+        for _ in range(STEPS):
+            if not len(ids):
+                return left
+            rank = np.append(self._rank(ids[:-1], ids[1:]), none)
             rank[:-1][owner[1:] != owner[:-1]] = none
             heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             lengths = np.diff(np.append(heads, len(ids)))
             lowest = np.minimum.reduceat(rank, heads)
             left[owner[heads[lowest == none]]] = lengths[lowest == none]
             lowest = np.repeat(lowest, lengths)
-            merged = (rank == lowest) & (rank < none)
-            # in a run such as "aaaa" every second place merges
-            starts = merged & ~np.append(False, merged[:-1])
-            place = np.arange(len(ids))
-            since = place - np.maximum.accumulate(np.where(starts, place, 0))
-            merged &= since % 2 == 0
+            places = np.flatnonzero((rank == lowest) & (rank < none))
+            merged = np.zeros(len(ids), bool)
+            merged[every_second(places, np.diff(places) == 1)] = True
             ids[merged] = self.made[rank[merged]]
             keep = (lowest < none) & ~np.append(False, merged[:-1])
             ids, owner = ids[keep], owner[keep]
-        return left
+        return left + self._merge_long(ids, owner, len(parts))
+
+    def _merge_long(self, ids: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
+        """The same for sequences that need many steps: each step looks only at places with the lowest rank and their neighbours.
+
+        Places wait under the rank of the pair that begins there. Symbols know the places of their
+        neighbours, so nothing moves when one is merged away.
+        """
+        n, none = len(ids), len(self.made)
+        cut = np.append(owner[1:] != owner[:-1], True) if n else np.zeros(0, bool)
+        after = np.append(np.where(cut, n, np.arange(1, n + 1)), n)
+        before = np.append(np.where(np.append(True, cut[:-1])[:n], n, np.arange(-1, n - 1)), n)
+        ids, rank, there = np.append(ids, -1), np.full(n + 1, none), np.ones(n, bool)
+        waiting: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def wait(places: np.ndarray) -> None:
+            rank[places] = found = self._rank(ids[places], ids[after[places]])
+            order = np.argsort(found, kind="stable")
+            order = order[: np.searchsorted(found[order], none)]
+            edges = np.flatnonzero(np.diff(found[order])) + 1
+            for group in np.split(places[order], edges) if len(order) else ():
+                low = int(rank[group[0]])
+                if low not in waiting:
+                    waiting[low] = []
+                    heapq.heappush(ranks, low)
+                waiting[low].append(group)
+
+        wait(np.arange(n))
+        while ranks:
+            low = heapq.heappop(ranks)
+            places = np.unique(np.concatenate(waiting.pop(low)))
+            places = places[rank[places] == low]
+            places = every_second(places, after[places[:-1]] == places[1:])
+            gone = after[places]
+            ids[places], there[gone], rank[gone] = self.made[low], False, none
+            after[places] = after[gone]
+            before[after[places]] = places
+            ahead = before[places]
+            wait(np.unique(np.concatenate([places, ahead[ahead < n]])))
+        return np.bincount(owner[there], minlength=size)
 
     def counts(self, texts: list[str | None]) -> list[int]:
         """Tokens of each text. A special string in a text is one token."""
