@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -26,22 +27,35 @@ from trestle.session import fresh_dir, materialize, ship_package
 
 LEAST_REVISIT_BYTES = 0
 END = "\r\n\r\n"
+FEED = 1 << 16
+FIRST_VERSION = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
+DIGITS, DATE, ADDRESS = re.compile("[0-9]+"), re.compile("[0-9]{12,17}"), re.compile("[0-9A-Fa-f.:]+|-")
 REVISIT = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 _RECORD = (
-    "record_id string, number bigint, uri string, date string, ip string, head binary, payload binary, digest string, payload_bytes bigint"
+    "record_id string, kind string, number bigint, uri string, date string, ip string, head binary, payload binary, digest string, payload_bytes bigint"
 )
 _READ = "record_id string, record_type string, refers string, number bigint, uri string, digest string, payload_bytes bigint, intact boolean"
 
 
 def unzipped(content: bytes) -> bytes:
-    """A file's bytes, with all gzip members unpacked if it has any."""
-    parts = []
-    while content[:2] == b"\x1f\x8b":
+    """A file's bytes, with all gzip members unpacked if it has any; what follows the last whole one is left out.
+
+    The file is fed to the decompressor in steps, so that a member costs its own size and not that of all the rest.
+    """
+    if content[:2] != b"\x1f\x8b":
+        return content
+    parts, at, view = [], 0, memoryview(content)
+    while view[at : at + 2] == b"\x1f\x8b":
         member = zlib.decompressobj(31)
-        parts.append(member.decompress(content) + member.flush())
-        content = member.unused_data
-    return b"".join(parts) if parts else content
+        try:
+            while not member.eof and at < len(content):
+                parts.append(member.decompress(view[at : at + FEED]))
+                at += FEED
+        except zlib.error:
+            break
+        at = min(at, len(content)) - len(member.unused_data)
+    return b"".join(parts)
 
 
 def payload_digest(payload: bytes) -> str:
@@ -63,26 +77,65 @@ def header_fields(lines: bytes) -> dict[str, str]:
     return {k.strip().lower().decode("latin-1"): v.strip().decode("utf-8", "replace") for k, v in pairs}
 
 
-def arc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields and the body of every record after the version block."""
-    names: list[str] = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
-    at = 0
+def record_fields(line: str, names: list[str]) -> dict[str, str] | None:
+    """The fields of an ARC record line, or None if it isn't one.
+
+    Addresses and content types may hold spaces. The address ends before the IP address and the date, and the content
+    type before the fields that follow it in ``names``.
+    """
+    values = line.split(" ")
+    after = len(names) - 4
+    if len(values) < len(names) or not DIGITS.fullmatch(values[-1]):
+        return None
+    dates = [i for i in range(2, len(values) - after) if DATE.fullmatch(values[i]) and ADDRESS.fullmatch(values[i - 1])]
+    if not dates:
+        return None
+    at = dates[-1]
+    parts = [" ".join(values[: at - 1]), values[at - 1], values[at], " ".join(values[at + 1 : -after])]
+    return dict(zip(names, [*parts, *values[-after:]], strict=True))
+
+
+def arc_records(data: bytes) -> Iterator[tuple[dict[str, str] | None, bytes]]:
+    """The fields and the body of every record after the version block.
+
+    Where a record line can't be read, or declares more than the file holds, the fields are None and the body is all up to the next
+    record line.
+    """
+    names, at, lost = FIRST_VERSION, 0, None
     while at < len(data):
         end = data.find(b"\n", at)
-        if end < 0:
-            return
-        line = data[at:end].strip().decode("utf-8", "replace")
-        at = end + 1
-        if not line:
+        end = len(data) if end < 0 else end
+        line = data[at:end].strip()
+        fields = record_fields(line.decode("utf-8", "replace"), names) if line[-1:].isdigit() else None
+        body = data[end + 1 : end + 1 + int(fields["Archive-length"])] if fields else b""
+        if fields is None or len(body) < int(fields["Archive-length"]):
+            lost = at if lost is None and line else lost
+            at = end + 1
             continue
-        values = line.split(" ")
-        length = int(values[-1])
-        body = data[at : at + length]
-        at += length
-        if line.startswith("filedesc://"):
-            names = body.decode("utf-8", "replace").split("\n")[1].split(" ")
-        else:
-            yield dict(zip(names, values, strict=True)), body
+        if lost is not None:
+            yield None, data[lost:at].strip()
+            lost = None
+        at = end + 1 + len(body)
+        if not line.startswith(b"filedesc://"):
+            yield fields, body
+        elif len(lines := body.decode("utf-8", "replace").split("\n")) > 1 and lines[1].split()[-1:] == ["Archive-length"]:
+            names = lines[1].split()
+    if lost is not None:
+        yield None, data[lost:].strip()
+
+
+def _record(fields: dict[str, str] | None, body: bytes, number_field: str) -> tuple:
+    if fields is None:
+        digest = payload_digest(body)
+        return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, digest)}>", "metadata", None, None, None, None, b"", body, digest, len(body)
+    head, payload = http_parts(body)
+    number = header_fields(head).get(number_field.lower(), "")
+    d = fields["Archive-date"].ljust(14, "0")
+    date = f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
+    digest = payload_digest(payload)
+    name = uuid.uuid5(uuid.NAMESPACE_URL, f"{fields['URL']} {d} {number or None} {digest}")
+    known = int(number) if DIGITS.fullmatch(number) else None
+    return f"<urn:uuid:{name}>", "response", known, fields["URL"], date, fields["IP-address"], head, payload, digest, len(payload)
 
 
 def _converted(number_field: str):
@@ -92,14 +145,7 @@ def _converted(number_field: str):
             for content in batch.column("content"):
                 rows = []
                 for fields, body in arc_records(unzipped(content.as_py())):
-                    head, payload = http_parts(body)
-                    number = header_fields(head).get(number_field.lower())
-                    d = fields["Archive-date"]
-                    date = f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
-                    digest = payload_digest(payload)
-                    name = uuid.uuid5(uuid.NAMESPACE_URL, f"{fields['URL']} {d} {number} {digest}")
-                    row = (f"<urn:uuid:{name}>", int(number) if number else None, fields["URL"], date, fields["IP-address"], head, payload, digest, len(payload))
-                    rows.append(row)
+                    rows.append(_record(fields, body, number_field))
                     if len(rows) == 1000:
                         yield _batch(rows, names, _RECORD)
                         rows = []
@@ -126,12 +172,13 @@ def convert_archives(spark: SparkSession, arcs: str, target: str, number_field:
 
     ``number_field`` names an HTTP header that orders the records: of equal payloads of at
     least ``LEAST_REVISIT_BYTES`` bytes, the record with the smallest number (records without
-    one come last) is the response and the others are revisits without a payload.
+    one come last) is the response and the others are revisits without a payload. What can't be read
+    as a record is kept as it is in a record of type ``metadata``.
     """
     ship_package(spark)
     files = spark.read.format("binaryFile").load(arcs).select("content")
     records = files.mapInArrow(_converted(number_field), _RECORD)
-    small = F.col("payload_bytes") < LEAST_REVISIT_BYTES
+    small = (F.col("payload_bytes") < LEAST_REVISIT_BYTES) | (F.col("kind") == "metadata")
     firsts = materialize(
         records.where(~small)
         .groupBy("digest")
@@ -143,7 +190,7 @@ def convert_archives(spark: SparkSession, arcs: str, target: str, number_field:
     again = F.col("first").isNotNull() & (F.col("first") != F.col("record_id")) & ~small
     block = F.when(again, F.col("head")).otherwise(F.concat("head", "payload"))
     lines = _lines(
-        WARC_Type=F.when(again, F.lit("revisit")).otherwise(F.lit("response")),
+        WARC_Type=F.when(again, F.lit("revisit")).otherwise(F.col("kind")),
         WARC_Record_ID=F.col("record_id"),
         WARC_Date=F.col("date"),
         WARC_Target_URI=F.col("uri"),
@@ -151,7 +198,7 @@ def convert_archives(spark: SparkSession, arcs: str, target: str, number_field:
         WARC_Profile=F.when(again, F.lit(REVISIT)),
         WARC_Refers_To=F.when(again, F.col("first")),
         WARC_Payload_Digest=F.concat(F.lit("sha1:"), F.col("digest")),
-        Content_Type="application/http; msgtype=response",
+        Content_Type=F.when(F.col("kind") == "response", "application/http; msgtype=response").otherwise("application/octet-stream"),
         Content_Length=F.octet_length(block).cast("string"),
     )
     text = F.concat(lines.cast("binary"), block).cast("string").alias("value")
@@ -185,11 +232,11 @@ def read_warcs(spark: SparkSession, path: str, number_field: str) -> DataFrame:
                 rows = []
                 for fields, block in warc_records(unzipped(content.as_py())):
                     head, payload = http_parts(block)
-                    number = header_fields(head).get(number_field.lower())
+                    number = header_fields(head).get(number_field.lower(), "")
                     digest = fields["warc-payload-digest"].removeprefix("sha1:")
                     kind = fields["warc-type"]
                     intact = kind == "revisit" or payload_digest(payload) == digest
-                    rows.append((fields["warc-record-id"], kind, fields.get("warc-refers-to"), int(number) if number else None, fields.get("warc-target-uri"), digest, len(payload), intact))
+                    rows.append((fields["warc-record-id"], kind, fields.get("warc-refers-to"), int(number) if DIGITS.fullmatch(number) else None, fields.get("warc-target-uri"), digest, len(payload), intact))
                 if rows:
                     yield _batch(rows, names, _READ)
 
@@ -204,7 +251,7 @@ def converted_payloads(spark: SparkSession, arcs: str, number_field: str) -> Dat
     """
     target = fresh_dir(spark, "warc")
     convert_archives(spark, arcs, target, number_field)
-    records = materialize(read_warcs(spark, target, number_field), "warc-records")
+    records = materialize(read_warcs(spark, target, number_field).where("record_type <> 'metadata'"), "warc-records")
     responses = records.where("record_type = 'response'").select(
         F.col("record_id").alias("refers"), F.col("number").alias("refers_to"), F.col("payload_bytes").alias("full_bytes")
     )
