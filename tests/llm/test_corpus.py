@@ -7,6 +7,7 @@ import time
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -200,6 +201,17 @@ def test_every_word_of_a_long_block_counts():
     assert (main_text.vectors(one) != main_text.vectors(other)).any()
 
 
+def test_long_pages_pass_through_in_parts(monkeypatch):
+    texts = ["one two three four five six seven eight nine ten"]
+    made = [main_text.layout(random.Random(k), texts)[0] for k in range(30)] + [[], [("Cell.", ("td",), 0.0), ("x", ("nav",), 1.0)] * 700]
+    model = main_text.BlockLabeller()
+    whole = [model.predict(*main_text.padded([main_text.vectors(page)]))[0][0] for page in made if page]
+    for part in (64, 1000, 8192):
+        monkeypatch.setattr(main_text, "PART", part)
+        found = [row for row in model.chances(made) if len(row)]
+        assert all(np.allclose(a, b, atol=1e-5) for a, b in zip(found, whole, strict=True))
+
+
 def test_arc_versions_and_warc_lengths():
     body = b"HTTP/1.1 200 OK\r\nX-N: 3\r\n\r\nWARC/1.0\r\n\r\nx"
     names = b"2 0 Example\nURL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length\n"

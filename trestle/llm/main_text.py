@@ -32,6 +32,8 @@ PATH_SIZE, WORD_SIZE = 96, 24
 INPUT = PATH_SIZE + WORD_SIZE + 4
 HIDDEN = 20
 LAYOUTS, STEPS = 1200, 250
+MANY = 300  # more blocks than made-up pages have; longer pages count as this long
+PART = 8192  # blocks, padding included, that pass through the network at once
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
@@ -108,8 +110,11 @@ def _cell(word: str, size: int) -> int:
     return zlib.crc32(word.encode("utf-8", "replace")) % size
 
 
-def vectors(page: list[Block]) -> np.ndarray:
-    """Input of the network: hashed tag path, hashed words and four sizes for each block."""
+def vectors(page: list[Block], size: int | None = None) -> np.ndarray:
+    """Input of the network: hashed tag path, hashed words and four sizes for each block.
+
+    ``size`` is the number of blocks of the whole page, if these are a part of it.
+    """
     rows = np.zeros((len(page), INPUT), np.float32)
     for row, (text, path, linked) in zip(rows, page, strict=True):
         for word in path:
@@ -121,7 +126,7 @@ def vectors(page: list[Block]) -> np.ndarray:
             row[cell] = 1.0
         cells = [_cell(word, WORD_SIZE) for word in text.split(" ")]
         row[PATH_SIZE : PATH_SIZE + WORD_SIZE] = np.bincount(cells, minlength=WORD_SIZE) / len(cells)
-        row[-4:] = linked, np.log1p(len(text)) / 8, text[-1] in ".!?\"'", len(page) / 100
+        row[-4:] = linked, np.log1p(len(text)) / 8, text[-1] in ".!?\"'", min(size or len(page), MANY) / 100
     return rows
 
 
@@ -135,9 +140,12 @@ class BlockLabeller:
             gate[-1, HIDDEN : 2 * HIDDEN] = 1.0
         self.out = draw.normal(0, 0.15, 2 * HIDDEN + 1).astype(np.float32)
 
-    def _pass(self, x: np.ndarray, real: np.ndarray, gate: np.ndarray, keep: bool):
-        """Hidden states of one direction over pages x blocks; states past a page's end stay zero."""
-        h = c = np.zeros((len(x), HIDDEN), np.float32)
+    def _pass(self, x: np.ndarray, real: np.ndarray, gate: np.ndarray, keep: bool = False, state: tuple | None = None):
+        """Hidden states of one direction over pages x blocks; states past a page's end stay zero.
+
+        ``state`` is what an earlier part of the same pages left behind.
+        """
+        h, c = state or [np.zeros((len(x), HIDDEN), np.float32)] * 2
         states, memory = np.empty((*x.shape[:2], HIDDEN), np.float32), []
         entered = x @ gate[:INPUT] + gate[-1]
         for t in range(x.shape[1]):
@@ -152,7 +160,7 @@ class BlockLabeller:
             states[:, t] = h
             if keep:
                 memory.append((i, f, o, g, before, c, h0, on))
-        return states, memory
+        return states, memory if keep else (h, c)
 
     def _flipped(self, x: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Each page's blocks in reverse order, with the padding still behind them."""
@@ -168,6 +176,31 @@ class BlockLabeller:
         both = np.concatenate([a, self._flipped(b, sizes)], axis=2)
         return 1 / (1 + np.exp(-(both @ self.out[:-1] + self.out[-1]))), (both, back, real, first, second)
 
+    def chances(self, pages: list[list[Block]]) -> list[np.ndarray]:
+        """Probability of each block of each page to be article text.
+
+        The pages pass through in parts of about ``PART`` blocks, first from the front and then from the back, so only the
+        states of all blocks are held at once, not their inputs.
+        """
+        sizes = np.array([len(page) for page in pages])
+        width = max(min(PART // len(pages), sizes.max()), 1)
+        starts = range(0, max(sizes.max(), 1), width)
+        states = np.zeros((len(pages), len(starts) * width, 2 * HIDDEN), np.float32)
+        x, at = None, -1
+        for way, order in ((0, starts), (1, starts[::-1])):
+            state, step = None, (1, -1)[way]
+            for low in order:
+                if low != at:
+                    x, at = np.zeros((len(pages), width, INPUT), np.float32), low
+                    for row, page in zip(x, pages, strict=True):
+                        if len(page) > low:
+                            row[: len(page) - low] = vectors(page[low : low + width], len(page))
+                real = (np.arange(low, low + width) < sizes[:, None]).astype(np.float32)
+                found, state = self._pass(x[:, ::step], real[:, ::step], self.gates[way], state=state)
+                states[:, low : low + width, way * HIDDEN : (way + 1) * HIDDEN] = found[:, ::step]
+        chance = 1 / (1 + np.exp(-(states @ self.out[:-1] + self.out[-1])))
+        return [row[:size] for row, size in zip(chance, sizes, strict=True)]
+
     def _slopes(self, x: np.ndarray, memory: list, gate: np.ndarray, above: np.ndarray) -> np.ndarray:
         """Gradient of one direction's gates, back through the blocks."""
         slope = np.zeros_like(gate)
@@ -274,11 +307,14 @@ def main_texts(pages: list[str | None], model: BlockLabeller) -> list[str]:
     found = [blocks(page or "") for page in pages]
     texts = [""] * len(pages)
     order = sorted((i for i in range(len(pages)) if found[i]), key=lambda i: len(found[i]))
-    for at in range(0, len(order), 64):
-        part = order[at : at + 64]
-        chance, _ = model.predict(*padded([vectors(found[i]) for i in part]))
-        for i, row in zip(part, chance, strict=True):
-            texts[i] = "\n".join(text for (text, _, _), p in zip(found[i], row, strict=False) if p >= 0.5)
+    while order:
+        # pages of like sizes together, as many as fit with the longest of them
+        count = 1
+        while count < min(len(order), 64) and (count + 1) * len(found[order[count]]) <= PART:
+            count += 1
+        part, order = order[:count], order[count:]
+        for i, row in zip(part, model.chances([found[i] for i in part]), strict=True):
+            texts[i] = "\n".join(text for (text, _, _), p in zip(found[i], row, strict=True) if p >= 0.5)
     return texts
 
 
