@@ -4,8 +4,9 @@ Fixed patterns find the *base* spans. They miss what stands too close together,
 card numbers in a row, which read as one number that is too long, phone numbers without a
 plus sign and email addresses that are spelled out. So wide generators also propose every
 plausible part of a run of digits, with overlaps, and every name "at" a domain; boosted trees
-score each proposal by its format and by what stands around it, and those above their kind's
-threshold are added, best first, where nothing has been found yet.
+score each proposal by its format and by what stands around it. Of those above their kind's
+threshold, the set without overlaps that scores best as a whole is added where nothing has been found
+yet, so that every number of a list is found and not only the likeliest.
 
 The trees learn from made-up numbers in made-up surroundings, so no personal data is kept.
 """
@@ -15,7 +16,8 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +47,8 @@ _HOST = re.compile(
 _DOT = re.compile(r"[\s\[({<](?:dot|\.)[\s\])}>]", re.I)
 _CUE = re.compile(r"(?:phone|tel|call|mobile|cell|fax|dial|mail|contact|write to)\W{0,3}\Z", re.I)
 
+_ONE_DIGIT = str.maketrans("123456789", "000000000")
+
 Span = tuple[str, int, int]
 
 
@@ -138,6 +142,28 @@ def proposals(text: str) -> Iterator[Span]:
                     yield "phone", first - (text[first - 1 : first] == "+"), end
 
 
+def best_set(spans: list[Span], gains: list[float]) -> list[Span]:
+    """The spans without overlaps that gain most together. Of equal sets the one that ends first."""
+    order = sorted(range(len(spans)), key=lambda i: (spans[i][2], spans[i]))
+    ends = [spans[i][2] for i in order]
+    total, take = [0.0], []
+    for k, i in enumerate(order):
+        before = bisect_right(ends, spans[i][1], 0, k)
+        take.append(before if total[before] + gains[i] > total[k] else None)
+        total.append(max(total[k], total[before] + gains[i]))
+    chosen, k = [], len(order)
+    while k:
+        before = take[k - 1]
+        if before is not None:
+            chosen.append(spans[order[k - 1]])
+        k = k - 1 if before is None else before
+    return chosen
+
+
+def _shape(text: str) -> str:
+    return text.translate(_ONE_DIGIT)
+
+
 def features(text: str, span: Span) -> list[float]:
     """Format and surroundings of a proposal as numbers."""
     kind, start, end = span
@@ -147,6 +173,9 @@ def features(text: str, span: Span) -> list[float]:
     name = re.match(r"[^\s[({<]*", body)[0] if kind == "email" else ""
     before, after = text[max(start - 1, 0) : start], text[end : end + 1]
     beyond = text[end + 1 : end + 2]
+    size, shape = end - start, _shape(body)
+    twins = [_shape(text[max(start - gap - size, 0) : start - gap]) == shape for gap in (1, 2, 3) if start > gap]
+    twins_after = [_shape(text[end + gap : end + gap + size]) == shape for gap in (1, 2, 3)]
     return [
         float(KINDS.index(kind)),
         float(sum(sizes)),
@@ -168,10 +197,12 @@ def features(text: str, span: Span) -> list[float]:
         float(body[len(name) :].lstrip()[:1] in {"[", "(", "{", "<"}),
         float(_DOT.search(body) is not None),
         float(not name.isalpha()),
+        float(any(twins)),
+        float(any(twins_after)),
     ]
 
 
-def _examples(count: int = 12_000) -> tuple[np.ndarray, np.ndarray]:
+def _examples(count: int = 16_000) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels of proposals in made-up lines with known numbers."""
     draw = random.Random(7)
     number = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
@@ -187,10 +218,15 @@ def _examples(count: int = 12_000) -> tuple[np.ndarray, np.ndarray]:
         area = draw.choice(["({})", "{}"]).format(number(3))
         return f"+{draw.randint(1, 99)}{draw.choice([' ', gap])}{area}{draw.choice([' ', gap])}{number(3)}{gap}{number(4)}"
 
-    def local_phone() -> str:
+    def local_form() -> Callable[[], str]:
         gap = draw.choice(["-", "-", ".", " ", ""])
-        area = draw.choice([f"({number(3)}){draw.choice([' ', ' ', '-', ''])}", number(3) + gap])
-        return draw.choice(["", "", "", "1" + (gap or " ")]) + area + number(3) + (gap or "-" * (area[0] == "(")) + number(4)
+        bracket, after = draw.random() < 0.5, draw.choice([" ", " ", "-", ""])
+        country = draw.choice(["", "", "", "1" + (gap or " ")])
+        last = gap or "-" * bracket
+        return lambda: country + (f"({number(3)}){after}" if bracket else number(3) + gap) + number(3) + last + number(4)
+
+    def phone_form() -> Callable[[], str]:
+        return local_form() if draw.random() < 0.5 else phone
 
     letters = lambda low, high: "".join(draw.choices("abcdefghijklmnoprstuvwy", k=draw.randint(low, high)))
 
@@ -220,13 +256,15 @@ def _examples(count: int = 12_000) -> tuple[np.ndarray, np.ndarray]:
         line, truth = "word ", set()
         for _ in range(draw.randint(1, 4)):
             kind = draw.choice(["card", "phone", "ip", "email", None, None])
-            makers = {"card": card, "phone": draw.choice([phone, local_phone]), "ip": address, "email": email}
-            value = makers.get(kind, draw.choice(decoys))()
+            make = {"card": card, "phone": phone_form(), "ip": address, "email": email}.get(kind, draw.choice(decoys))
             if draw.random() < 0.3:
                 line += draw.choice(cues.get(kind, [""]))
-            if kind:
-                truth.add((kind, len(line), len(line) + len(value)))
-            line += value + draw.choice([" ", " ", " ", ", ", " and ", ".\n", "### "])
+            gap = draw.choice([" ", " ", " ", ", ", " / ", "; ", " and ", "\n"])
+            for left in range(draw.choice([1, 1, 1, 2, 3, 5]), 0, -1):
+                value = make()
+                if kind:
+                    truth.add((kind, len(line), len(line) + len(value)))
+                line += value + (gap if left > 1 else draw.choice([" ", " ", " ", ", ", " and ", ".\n", "### "]))
         for span in (s for s in proposals(line) if valid(s[0], line[s[1] : s[2]])):
             rows.append(features(line, span))
             labels.append(float(span in truth))
@@ -260,11 +298,9 @@ class SpanModel:
                 taken[start:end] = b"\1" * (end - start)
             free = [s for s in free if 1 not in taken[s[1] : s[2]]]
         if free:
-            scores = self.trees.predict(np.array([features(text, s) for s in free]))
-            for score, (kind, start, end) in sorted(zip(scores, free, strict=True), key=lambda x: (-x[0], x[1][1], x[1])):
-                if score >= self.threshold[kind] and 1 not in taken[start:end]:
-                    taken[start:end] = b"\1" * (end - start)
-                    every.append((kind, start, end))
+            scores = self.trees.predict(np.array([features(text, s) for s in free])).tolist()
+            likely = [(s, p) for s, p in zip(free, scores, strict=True) if p >= self.threshold[s[0]]]
+            every += best_set([s for s, _ in likely], [p for _, p in likely])
         return sorted(base, key=order), sorted(every, key=order)
 
 
