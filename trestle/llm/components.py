@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trestle.operators.joins import salted_join
 from trestle.session import materialize
 
+HOT_SHARE = 0.002  # of all rows; a node or component with more is spread over tasks
+
 
 def _stars(edges: DataFrame, large: bool) -> DataFrame:
     """Link each node's neighbours to the smallest node around it.
@@ -18,7 +21,7 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     near = both if large else both.where("b < a")
     least = near.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    moved = near.join(least, "a").select(F.col("b").alias("x"), "m", "a")
+    moved = salted_join(near, least, "a", ["b"], share=HOT_SHARE).select(F.col("b").alias("x"), "m", "a")
     if large:
         linked = moved.where("x > a").select("m", F.col("x").alias("b"))
     else:

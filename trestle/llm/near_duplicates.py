@@ -32,8 +32,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trestle.llm.components import components
+from trestle.llm.components import HOT_SHARE, components
 from trestle.llm.words import mix, odd_weights, shingle_sets
+from trestle.operators.joins import salted_join
 from trestle.session import materialize, ship_package
 from trestle.sources.tables import table_path
 
@@ -102,21 +103,21 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
+                    part.column("row"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_key(s) if len(s) else None for s in sets], pa.binary()),
                     pa.array(_band_keys(sets), pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "class", "bands"],
+                ["doc_id", "row", "n_shingles", "class", "bands"],
             )
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets of the classes. Another text under a repeated id is not of its class and is left out."""
+    """Sets of the classes."""
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
-            named = zip(part.column("class").to_pylist(), shingle_sets(part.column("text"), SHINGLE_WORDS), strict=True)
-            own = [(name, s) for name, s in named if len(s) and _set_key(s) == name]
+            own = list(zip(part.column("class").to_pylist(), shingle_sets(part.column("text"), SHINGLE_WORDS), strict=True))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([name for name, _ in own], pa.binary()),
@@ -233,7 +234,7 @@ def _unfinished(members: DataFrame) -> DataFrame:
 def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Members with their component so far as ``root`` and its number of classes as ``rank``."""
     counts = roots.groupBy("root").agg(F.count("*").alias("new_rank"))
-    named = roots.join(counts, "root").select(F.col("node").alias("class"), F.col("root").alias("new_root"), "new_rank")
+    named = salted_join(roots, counts, "root", ["node"], share=HOT_SHARE).select(F.col("node").alias("class"), F.col("root").alias("new_root"), "new_rank")
     return (
         members.join(named, "class", "left")
         .withColumn("root", F.coalesce("new_root", "class"))
@@ -255,35 +256,37 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select("doc_id", "text")
+    # a row is known by 96 bits of its id and text, so that ids may be missing or repeat
+    row = F.struct(F.xxhash64("doc_id", "text").alias("a"), F.hash("text", "doc_id").alias("b"))
+    texts = docs.select("doc_id", "text", row.alias("row"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     signed = materialize(
         texts.mapInArrow(
-            _signature_batches, f"doc_id {id_type}, n_shingles bigint, class binary, bands array<bigint>"
+            _signature_batches, f"doc_id {id_type}, row struct<a: bigint, b: int>, n_shingles bigint, class binary, bands array<bigint>"
         ),
         "signatures",
     )
     classes = (
         signed.where("class is not null")
         .groupBy("class")
-        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("first_id"), F.min("row").alias("row"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
     )
     buckets = classes.select(
-        "class", "first_id", "size", F.posexplode("bands").alias("band", "key"), F.lit(1).cast("bigint").alias("rank")
+        "class", "row", "size", F.posexplode("bands").alias("band", "key"), F.lit(1).cast("bigint").alias("rank")
     )
     shared = buckets.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").select("band", "key")
     members = materialize(
         buckets.join(shared, ["band", "key"]).withColumn("root", F.col("class")), "buckets"
     )
 
-    candidates = members.groupBy("class").agg(F.min("first_id").alias("doc_id"))
+    candidates = members.groupBy("class").agg(F.min("row").alias("row"))
     sets = materialize(
-        texts.join(candidates, "doc_id").select("class", "text").mapInArrow(
+        texts.join(candidates, "row").dropDuplicates(["row"]).select("class", "text").mapInArrow(
             _set_batches, "class binary, shingles array<bigint>, marks array<bigint>"
         ),
         "shingles",
     )
-    members = members.drop("first_id")
+    members = members.drop("row")
     links = materialize(_similar(_star_pairs(members), sets), "similar")
     roots = components(links)
     left = materialize(_unfinished(_with_roots(members, roots)), "buckets")
@@ -294,7 +297,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     named = materialize(named, "classes")
     least = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = named.join(least, "root").select("class", "component_id")
+    labels = salted_join(named, least, "root", ["class"], share=HOT_SHARE).select("class", "component_id")
     component = F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return (
         signed.join(labels, "class", "left")
