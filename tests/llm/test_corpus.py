@@ -9,12 +9,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import distinct_documents
 from trestle.llm import archives, language, main_text, quality
 from trestle.llm.decontamination import leaks
-from trestle.llm.mixing import mix_sources, shares, word_count
+from trestle.llm.mixing import mix_sources, source_targets, word_count
 from trestle.llm.near_duplicates import near_duplicates
 from trestle.llm.personal_data import SpanModel, personal_data
 from trestle.llm.text_rules import text_rules
@@ -64,6 +65,14 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_near_copies_without_ids_are_linked(spark):
+    words = [f"w{i}" for i in range(60)]
+    near, other = " ".join([*words[:-1], "x"]), " ".join(f"v{i}" for i in range(60))
+    rows = [(None, " ".join(words)), (None, near), (3, near), (None, other), (None, other), (3, other), (9, " ".join(words))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 3)] * 4 + [(3, 3)] * 2 + [(9, 3)]
+
+
 def test_only_near_copies_leave_the_corpus(spark):
     one, two, three, four = (" ".join(f"{c}{i}" for i in range(30)) for c in "abcd")
     rows = [(None, one), (None, two), (5, three), (5, four), (6, three), (None, four), (None, one)]
@@ -150,13 +159,35 @@ def test_long_runs_of_digits_end_soon():
     assert SpanModel().spans("9" * 50_000 + "a" * 50_000 + "@")[0] == []
 
 
+def test_targets_match_a_plain_version(spark):
+    draw = random.Random(9)
+    for names in (["a"], ["b", None, "é", "a"], [f"host{i}" for i in range(400)], []):
+        sizes = {name: draw.choice([0, 1, 10, 1000, 50_000]) for name in names}
+        order = sorted(sizes, key=lambda name: (name is None, name or ""))
+        weight = {name: i % 3 + 1 for i, name in enumerate(order)}
+        target, capped = {}, set()
+        while True:
+            rest = sum(sizes.values()) - 3 * sum(sizes[n] for n in capped)
+            free = [n for n in order if n not in capped]
+            target = {n: rest * weight[n] / sum(weight[f] for f in free) for n in free} | {n: 3 * sizes[n] for n in capped}
+            over = {n for n in free if target[n] > 3 * sizes[n]}
+            if not over:
+                break
+            capped |= over
+        sources = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")
+        found = {r.source: r.target for r in source_targets(sources).collect()}
+        assert found == pytest.approx(target)
+
+
 def test_mix_meets_targets(spark):
-    assert shares([10, 10, 100], [1, 1, 1]) == [30, 30, 60]
     made = [" ".join(["w"] * (i % 7)) for i in range(900)]
-    mixed = mix_sources(documents(spark, made), word_count()).select("source", "mix.*").collect()
+    docs = documents(spark, made).withColumns({name: F.lit("own") for name in ("copies", "target", "_size", "source_size", "words")})
+    mixed = mix_sources(docs, word_count())
+    assert mixed.columns == [c for c in docs.columns if c != "mix"] + ["mix"]
     taken = Counter()
-    for r in mixed:
-        taken[r.source, r.target] += r.size * r.copies
+    for r in mixed.select("source", "mix.*", F.col("copies").alias("own")).collect():
+        taken[r.source, r.target] += r["size"] * r.copies
+        assert r.own == "own"
     assert all(abs(words - target) < 20 for (_, target), words in taken.items())
 
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trestle.operators.sequence import number_rows
 from trestle.session import materialize
 from trestle.sources.tables import table_path
 
@@ -27,33 +28,28 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.size(F.array_remove(F.split(spaced, " "), "")), F.lit(0)).cast("bigint")
 
 
-def shares(sizes: list[int], weights: list[float], epochs: float = MAX_EPOCHS) -> list[float]:
-    """Targets in proportion to ``weights`` that sum to all sizes; none above ``epochs`` sizes.
+def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, epochs: float = MAX_EPOCHS) -> DataFrame:
+    """``sources`` (``source``, ``source_size``) with the ``target`` of each; there can be any number of them.
 
-    What a capped source can't take is shared again among the others by weight.
+    Sources in code-point order, null last, take the weights in turn and share the sum of all sizes.
+    A target above ``epochs`` sizes stops there, and what it can't take is shared again among the others, until
+    none is above. Only sums come to the driver.
     """
-    total, epochs, capped = float(sum(sizes)), float(epochs), set()
+    ordered = number_rows(sources.withColumn("_last", F.col("source").isNull()), ["_last", "source"])
+    turn = (F.col("ordinal") - 1) % len(weights) + 1
+    weighed = materialize(ordered.withColumn("_weight", F.element_at(F.array(*map(F.lit, map(float, weights))), turn.cast("int"))), "sources")
+    most = F.col("source_size") * float(epochs)
+    total = float(weighed.agg(F.sum("source_size")).first()[0] or 0)
+    level, capped = 0.0, None  # words for each unit of weight, and how many sources can't take as much
     while True:
-        free = [i for i in range(len(sizes)) if i not in capped]
-        rest = total - sum(epochs * sizes[i] for i in capped)
-        weight = sum(weights[i] for i in free) or 1.0
-        target = [epochs * s if i in capped else rest * weights[i] / weight for i, s in enumerate(sizes)]
-        over = {i for i in free if target[i] > epochs * sizes[i]}
-        if not over:
-            return target
-        capped |= over
-
-
-def _source_targets(sized: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """``source``, ``source_size``, ``target``: one row per source.
-
-    One row per source comes to the driver: names and sizes of sources, not documents.
-    """
-    totals = sized.groupBy("_source").agg(F.sum("_size").alias("size")).collect()
-    totals = sorted(totals, key=lambda r: (r._source is None, r._source or ""))
-    targets = shares([r.size for r in totals], [weights[i % len(weights)] for i in range(len(totals))])
-    rows = [(r._source, r.size, float(t)) for r, t in zip(totals, targets, strict=True)]
-    return sized.sparkSession.createDataFrame(rows, "source string, source_size bigint, target double")
+        over = F.col("_weight") * level > most
+        sums = weighed.agg(
+            F.count_if(over), F.sum(F.when(over, most).otherwise(0.0)), F.sum(F.when(over, 0.0).otherwise(F.col("_weight")))
+        )
+        number, taken, weight = sums.first()
+        if number == capped:
+            return weighed.select("source", "source_size", F.least(F.col("_weight") * level, most).alias("target"))
+        capped, level = number, (total - taken) / weight if weight else level
 
 
 def _running(df: DataFrame, order: list[str], value: str, by: list[str]) -> DataFrame:
@@ -103,24 +99,19 @@ def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = WEIGHT
     repeat an id are documents of their own, and rows of size 0 are not taken. A column
     ``mix`` that ``docs`` already has is replaced.
     """
-    numbered = docs.drop("mix").withColumns(
-        {
-            "_row": F.monotonically_increasing_id(),
-            "_draw": F.xxhash64("doc_id"),
-            "_size": size,
-            "_source": F.col("source"),
-        }
+    named = docs.drop("mix")
+    document = F.struct(*[F.col(f"`{c}`") for c in named.columns]).alias("_document")
+    rows = named.select(
+        document, F.monotonically_increasing_id().alias("_row"), F.xxhash64("doc_id").alias("_draw"), size.alias("_size"), F.col("source").alias("_source")
     )
-    numbered = materialize(numbered, "sized")
-    targets = _source_targets(numbered, weights)
-    named = F.broadcast(targets.select(F.struct("source", "source_size", "target").alias("_own")))
-    queue = numbered.join(named, F.col("_source").eqNullSafe(F.col("_own.source")))
+    rows = materialize(rows, "sized")
+    sources = rows.groupBy(F.col("_source").alias("source")).agg(F.sum("_size").alias("source_size"))
+    targets = materialize(source_targets(sources, weights), "targets")
+    queue = rows.join(targets, F.col("_source").eqNullSafe(F.col("source")))
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
-    copies = _copies(queue.select("_row", "_draw", "_size", "_own.*"), budget)
-    mix = F.struct(
-        F.col("_size").alias("size"), "_own.source_size", "_own.target", F.coalesce("copies", F.lit(0)).alias("copies")
-    )
-    return queue.join(copies, "_row", "left").withColumn("mix", mix).select(*docs.drop("mix").columns, "mix")
+    copies = _copies(queue.drop("_document", "_source"), budget)
+    mix = F.struct(F.col("_size").alias("size"), "source_size", "target", F.coalesce("copies", F.lit(0)).alias("copies"))
+    return queue.join(copies, "_row", "left").select("_document.*", mix.alias("mix"))
 
 
 def document_mix(spark: SparkSession, table_dir: str) -> DataFrame:
