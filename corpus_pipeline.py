@@ -7,53 +7,72 @@ returns the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trestle.llm.decontamination import leaks
 from trestle.llm.mixing import mix_sources, word_count
 from trestle.llm.near_duplicates import near_duplicates
-from trestle.llm.personal_data import personal_data
+from trestle.llm.personal_data import FOUND, personal_data
 from trestle.llm.quality import labelled_documents, quality_scores, train
 from trestle.session import materialize
 from trestle.sources.tables import table_path
 
 
+def _aside(docs: DataFrame, *added: str) -> DataFrame:
+    """``docs`` with its own columns of the names that an operator adds moved out of the way."""
+    return docs.withColumnsRenamed({name: f"_own_{name}" for name in added})
+
+
+def _back(docs: DataFrame, found: DataFrame, *added: str) -> DataFrame:
+    """``found`` with the columns of ``docs`` under their own names."""
+    return found.select(*[F.col(f"`_own_{name}`" if name in added else f"`{name}`").alias(name) for name in docs.columns])
+
+
+def _row() -> Column:
+    """What tells a row from others, also where ids are missing or repeat: its id and a hash of its text."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents that are likelier good than bad. The classifier learns from the labelled ones."""
-    scored = quality_scores(docs, train(labelled_documents(spark, table_dir)))
-    return scored.where("score >= 0.5").select(*docs.columns)
+    scored = quality_scores(_aside(docs, "score"), train(labelled_documents(spark, table_dir)))
+    return _back(docs, scored.where("score >= 0.5"), "score")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id; a missing id counts as the largest.
 
-    Rows are told apart by id and text, so different texts stay also under one id or without any.
+    Different texts stay also under one id or without any.
     """
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    kept = near_duplicates(docs.select(row.alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("row")).distinct()
-    return docs.withColumn("row", row).join(kept, "row").dropDuplicates(["row"]).select(*docs.columns)
+    kept = near_duplicates(docs.select(_row().alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", _row()).join(kept, "_row").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
+    """Documents without passages of the benchmark. Rows are judged by their own text, whatever their ids."""
     benchmark = spark.read.parquet(table_path(table_dir, "benchmark"))
-    leaking = leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.withColumn("_row", F.xxhash64("text"))
+    leaking = leaks(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(leaking, "_row", "left_anti").select(*docs.columns)
 
 
 def redacted_documents(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind and the length brought up to date."""
-    return personal_data(docs, keep=True).withColumns(
-        {"text": F.col("redacted"), "n_chars": F.length("redacted").cast("bigint")}
-    ).select(*docs.columns)
+    found = personal_data(_aside(docs, *FOUND), keep=True)
+    clean = found.withColumns({"text": F.col("redacted"), "n_chars": F.length("redacted").cast("bigint")})
+    return _back(docs, clean, *FOUND)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """The training mix: each document as often as its source's weight takes it, with its ``copy`` number."""
-    mixed = mix_sources(docs, word_count())
+    """The training mix: each document as often as its source's weight takes it, with its ``copy`` number.
+
+    A column ``copy`` that ``docs`` already has is replaced.
+    """
+    mixed = mix_sources(_aside(docs, "mix"), word_count())
     copy = F.explode(F.expr("sequence(1, int(mix.copies))"))
-    return mixed.where("mix.copies > 0").select(*docs.columns, copy.alias("copy"))
+    taken = mixed.where("mix.copies > 0").select(*[c for c in mixed.columns if c not in ("mix", "copy")], copy.alias("copy"))
+    return taken.withColumnsRenamed({"_own_mix": "mix"})
 
 
 STAGES = [
