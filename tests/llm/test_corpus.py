@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact libraries or planted cases, on small made-up texts."""
 
+import math
 import os
 import random
 import re
@@ -18,7 +19,7 @@ from trestle.llm.decontamination import leaks
 from trestle.llm.mixing import mix_sources, source_targets, word_count
 from trestle.llm.near_duplicates import near_duplicates
 from trestle.llm.personal_data import SpanModel, personal_data
-from trestle.llm.text_rules import text_rules
+from trestle.llm.text_rules import divergence, text_rules
 from trestle.llm.token_counts import VOCABULARY, BpeCounter, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -111,6 +112,33 @@ def test_text_rules_match_plain_counts(spark, texts):
     assert (found[len(texts)].n_dup_lines, found[len(texts)].n_symbols) == (1, 2)
 
 
+def test_text_rules_keep_ordinary_texts_of_any_language(spark):
+    draw = random.Random(7)
+    common = {"xx": ["zu", "ka", "mi", "to", "re", "so"], "yy": ["ul", "im", "ep", "on", "ar", "es"]}
+
+    def text(own, size=150):
+        return " ".join(draw.choice(own) if draw.random() < 0.5 else "".join(draw.choices("abdefgiklmnoprstuz", k=6)) for _ in range(size)) + "."
+
+    rows = [(None, text(own), lang) for lang, own in common.items() for _ in range(40)]
+    odd = {1: text(common["xx"]), 2: text(common["yy"]), 3: text(["zz#"]), 4: text(["qu"]), 5: text(common["xx"], 49), 6: " ".join(["zu ka mi"] * 60), 7: None, 8: "SHOUT " * 3 + text(["HEY"]).upper()}
+    docs = spark.createDataFrame([*rows, *((i, t, None) for i, t in odd.items())], "doc_id int, text string, lang string")
+    found = {r.doc_id: r for r in text_rules(docs).where("doc_id is not null").collect()}
+    assert {i: r.base_failed for i, r in found.items()} == {i: i in (5, 6, 7) for i in odd}
+    assert {i for i, r in found.items() if r.kept} == {1, 2}
+    shares = [Counter(t.split())["zu"] / len(t.split()) for _, t, lang in rows if lang == "xx"]
+    assert 0.05 < sum(shares) / 40 < 0.12 and found[1].word_distance < 0.3 < found[4].word_distance
+    assert text_rules(docs.limit(0)).count() == 0
+
+
+def test_distance_matches_its_definition(spark):
+    counts, reference = [3, 0, 5, 2], [0.1, 0.2, 0.7, 0.0]
+    shares = [c / 10 for c in counts]
+    middle = [(p + q) / 2 for p, q in zip(shares, reference, strict=True)]
+    spread = lambda part: sum(p * math.log2(p / m) for p, m in zip(part, middle, strict=True) if p)
+    row = spark.createDataFrame([(counts,)], "c array<bigint>").select(divergence("c", reference).alias("d")).first()
+    assert row.d == pytest.approx(math.sqrt((spread(shares) + spread(reference)) / 2))
+
+
 def test_leaks_are_found_with_changed_words(spark):
     item = [f"q{i}" for i in range(30)]
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trestle.session import materialize
@@ -22,17 +22,10 @@ from trestle.sources.tables import table_path
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 CLASS_DISTANCE = 0.27
-WORD_DISTANCE = 0.25
+WORD_DISTANCE = 0.3
 LEAST_WORDS_FOR_WORDS = 100
 
-#: The ten most frequent words of English, German, French and Spanish.
-COMMON_WORDS = (
-    *("the", "of", "and", "to", "a", "in", "is", "that", "it", "for"),
-    *("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "nicht"),
-    *("de", "la", "le", "et", "les", "des", "en", "un", "du", "une"),
-    *("de", "la", "que", "el", "en", "y", "a", "los", "se", "del"),
-)
-VOCABULARY = tuple(dict.fromkeys(COMMON_WORDS))
+COMMON_WORDS = 10  # most frequent words of each language whose shares are compared
 
 #: Patterns of all characters outside a class; what is left after removing them is counted.
 OUTSIDE = {
@@ -42,33 +35,32 @@ OUTSIDE = {
     "mark": "[^.,;:!?'\"()-]+",
     "symbol": "[^#*$%&|<>]+",
 }
+SPACES = "[ \\t\\n\\x0B\\f\\r]+"
 LETTERS = "[a-z\\x{80}-\\x{10FFFF}]+"
 CLASSES = (*OUTSIDE, "extra byte", "other")
 
-PLACE_BITS = 26
-
 
 def _repeated_windows(frame: DataFrame) -> DataFrame:
     """Adds ``n_repeat_words``: words in runs of three that the text has more than once.
 
-    Each window is one number, its hash in the high bits and its place in the low ones.
+    Each window is one number, its hash in the high bits and its place in the low ones, of which there are as many as the text needs.
     After sorting, equal windows are neighbours; their words are compared to be sure.
     """
-    low = (1 << PLACE_BITS) - 1
-    word = lambda i, k: F.get("_hashes", (i.bitwiseAND(F.lit(low)) + k).cast("int"))
+    frame = frame.withColumn("_low", F.expr("shiftleft(1L, int(ceil(log2(greatest(n_words, 2))))) - 1")).withColumn("_high", F.bitwise_not("_low"))
+    word = lambda i, k: F.get("_hashes", (i.bitwiseAND(F.col("_low")) + k).cast("int"))
     packed = F.transform(
         F.slice("_hashes", F.lit(1), F.greatest(F.size("_hashes") - 2, F.lit(0))),
-        lambda h, i: F.xxhash64(h, F.get("_hashes", i + 1), F.get("_hashes", i + 2)).bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("bigint")),
+        lambda h, i: F.xxhash64(h, F.get("_hashes", i + 1), F.get("_hashes", i + 2)).bitwiseAND(F.col("_high")).bitwiseOR(i.cast("bigint")),
     )
 
     def same(a: Column, b: Column) -> Column:
-        equal = F.shiftrightunsigned(a.bitwiseXOR(b), PLACE_BITS) == 0
+        equal = a.bitwiseXOR(b).bitwiseAND(F.col("_high")) == 0
         return F.coalesce(reduce(lambda x, k: x & (word(a, k) == word(b, k)), range(3), equal), F.lit(False))
 
     twins = F.filter(
         F.transform("_sorted", lambda w, k: F.when(same(w, F.get("_sorted", k + 1)), k)), lambda k: k.isNotNull()
     )
-    place = lambda k: F.get("_sorted", k).bitwiseAND(F.lit(low))
+    place = lambda k: F.get("_sorted", k).bitwiseAND(F.col("_low"))
     places = F.flatten(F.transform("_twins", lambda k: F.array(place(k), place(k + 1))))
     covered = lambda at, k: F.coalesce(F.least(F.get("_places", k + 1) - at, F.lit(3)), F.lit(3)).cast("bigint")
     return (
@@ -76,24 +68,38 @@ def _repeated_windows(frame: DataFrame) -> DataFrame:
         .withColumn("_twins", twins)
         .withColumn("_places", F.sort_array(F.array_distinct(places)))
         .withColumn("n_repeat_words", F.aggregate(F.transform("_places", covered), F.lit(0).cast("bigint"), lambda a, b: a + b))
-        .drop("_sorted", "_twins", "_places")
+        .drop("_sorted", "_twins", "_places", "_low", "_high")
     )
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, counts of words and characters, and both histograms of every row."""
+def common_words(docs: DataFrame, number: int = COMMON_WORDS) -> list[int]:
+    """Hashes of the ``number`` most frequent words with a letter of each language, counted over all its texts.
+
+    Words are counted per language before they are shuffled; only the chosen ones come to the driver.
+    """
+    words = docs.where("lang is not null").select("lang", F.explode(F.split("text", SPACES)).alias("word")).where("word <> ''")
+    counts = words.groupBy("lang", "word").agg(F.count("*").alias("n")).where(F.col("word").rlike("\\p{L}"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    return sorted({r.word for r in counts.withColumn("place", place).where(F.col("place") <= number).select(F.xxhash64("word").alias("word")).collect()})
+
+
+def text_measures(docs: DataFrame, vocabulary: list[int]) -> DataFrame:
+    """``doc_id``, ``lang``, counts of words and characters, and both histograms of every row.
+
+    ``vocabulary`` has the hashes of the words that the second histogram counts; the others count together.
+    """
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike("[^ \\t\\x0B\\f\\r]"))
     left = [F.length(F.regexp_replace("_rest", pattern, "")).cast("bigint") for pattern in OUTSIDE.values()]
-    known = [F.xxhash64(F.lit(w)) for w in VOCABULARY]
+    known = [F.lit(w).cast("bigint") for w in vocabulary]
     frame = (
         docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("_text"))
-        .withColumn("_hashes", F.transform(F.array_remove(F.split("_text", "[ \\t\\n\\x0B\\f\\r]+"), ""), lambda w: F.xxhash64(w)))
+        .withColumn("_hashes", F.transform(F.array_remove(F.split("_text", SPACES), ""), lambda w: F.xxhash64(w)))
         .withColumn("n_words", F.size("_hashes").cast("bigint"))
         .withColumn("_lines", lines)
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"))
         .withColumn("_rest", F.regexp_replace("_text", LETTERS, ""))
         .withColumn("_counts", F.array(*left))
-        .withColumn("_common", F.filter("_hashes", lambda h: h.isin(*known)))
+        .withColumn("_common", F.filter("_hashes", lambda h: h.isin(*vocabulary)))
         .withColumn("_chars", F.length("_text").cast("bigint"))
         .withColumn("_bytes", F.octet_length("_text").cast("bigint"))
         .drop("_text", "_lines", "_rest")
@@ -116,9 +122,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _references(measured: DataFrame) -> list[tuple[list[float], list[float]]]:
+def _references(measured: DataFrame, words: int) -> list[tuple[list[float], list[float]]]:
     """Class and word shares of each language over all its documents; one row per language."""
-    sizes = {"classes": len(CLASSES), "words": len(VOCABULARY) + 1}
+    sizes = {"classes": len(CLASSES), "words": words + 1}
     sums = [F.array(*[F.sum(F.get(c, F.lit(k))) for k in range(n)]).alias(c) for c, n in sizes.items()]
     rows = measured.where(F.col("lang").isNotNull() & (F.col("n_words") >= LEAST_WORDS)).groupBy("lang").agg(*sums).collect()
     share = lambda counts: [c / sum(counts) for c in counts]
@@ -145,8 +151,9 @@ def text_rules(docs: DataFrame) -> DataFrame:
     text is too short to tell or no language is known. ``kept`` is false if a rule fails. A
     null text counts as empty; repeated rows are judged one by one.
     """
-    measured = materialize(text_measures(docs), "measures")
-    references = _references(measured)
+    vocabulary = common_words(docs)
+    measured = materialize(text_measures(docs, vocabulary), "measures")
+    references = _references(measured, len(vocabulary))
     nearest = lambda column, k: F.array_min(F.array(*[divergence(column, r[k]) for r in references], F.lit(None).cast("double")))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     near = F.coalesce(F.col("class_distance") <= CLASS_DISTANCE, F.lit(True)) & F.coalesce(
