@@ -126,7 +126,7 @@ def test_text_rules_keep_ordinary_texts_of_any_language(spark):
     assert {i: r.base_failed for i, r in found.items()} == {i: i in (5, 6, 7) for i in odd}
     assert {i for i, r in found.items() if r.kept} == {1, 2}
     shares = [Counter(t.split())["zu"] / len(t.split()) for _, t, lang in rows if lang == "xx"]
-    assert 0.05 < sum(shares) / 40 < 0.12 and found[1].word_distance < 0.3 < found[4].word_distance
+    assert 0.05 < sum(shares) / 40 < 0.12 and found[1].word_distance < 0.25 < found[4].word_distance
     assert text_rules(docs.limit(0)).count() == 0
 
 
