@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from table_checks import assert_same_rows, data_root, duck
 from trestle.operators import intrusion as ops
 from trestle.plans import intrusion as pi
+from trestle.sources.tables import read_table
 
 SQL_CASES = [
     (pi.session_clean, pi.SESSION_CLEAN_SQL),
@@ -86,3 +87,15 @@ def test_unusual_sessions_score_higher_than_all_groups(spark):
     assert len(scores) == 3000
     assert min(scores[i] for i in range(30)) > max(scores[i] for i in range(30, 3000))
     assert ops.unusual_sessions(sessions.limit(0)).count() == 0
+
+
+def test_depth_is_chosen_on_training_rows_and_the_forest_can_be_loaded(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(pi, "DEPTHS", (1, 5))
+    rows = pi.attack_model_tuning_job(spark, odd_dir, str(tmp_path)).collect()
+    usable = duck(odd_dir).execute(f"SELECT count(*) FROM ({pi.SESSION_CLEAN_SQL}) WHERE usable").fetchone()[0]
+    assert all(r.cv_rows + r.test_rows == usable for r in rows)
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].cv_accuracy == max(r.cv_accuracy for r in rows)
+    assert chosen[0].test_accuracy > 0.85 and all(r.test_accuracy is None for r in rows if not r.chosen)
+    sessions = read_table(spark, odd_dir, "net_sessions").drop("is_attack").withColumn("is_attack", F.lit(None).cast("int"))
+    assert pi.score_with_saved_model(spark, sessions, f"{tmp_path}/model", f"{tmp_path}/log").count() > usable / 2

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from table_checks import assert_same_rows, duck
 
 from trestle.operators import recommend as rec
 from trestle.operators.movies import titles
@@ -79,3 +80,23 @@ def test_no_ratings(spark, odd_dir):
     ratings = spark.createDataFrame([], SCHEMA)
     model = rec.train_ratings(rec.latest_ratings(ratings))
     assert rec.recommend(model, read_table(spark, odd_dir, "movie_catalog"), ratings).count() == 0
+
+
+def test_similar_movies_equal_sql(spark, small_dir, odd_dir):
+    for table_dir in (small_dir, odd_dir):
+        assert_same_rows(plans.similar_movies_job(spark, table_dir), duck(table_dir), plans.SIMILAR_MOVIES_SQL)
+
+
+def test_similar_movies_share_the_likes_of_their_users(spark):
+    likes = [(u, m, "5", 1) for u in range(12) for m in (1, 2)] + [(u, 3, "4", 1) for u in range(2, 12)] + [(99, m, "5", 1) for m in range(1, 2000)]
+    changed = [(0, 1, "1", 2), (99, 5, "5", 1)]
+    catalogue = spark.createDataFrame([(m, f"M{m}", "") for m in range(1, 2000)], "movieId bigint, title string, genres string")
+    found = rec.similar_movies(catalogue, spark.createDataFrame(likes + changed, SCHEMA)).collect()
+    assert sorted((r.movieId, r["rank"], r.similar_id, r.shared_users, round(r.similarity, 9)) for r in found) == [
+        (1, 1, 2, 12, round(12 / 13, 9)),
+        (1, 2, 3, 11, round(11 / 12, 9)),
+        (2, 1, 1, 12, round(12 / 13, 9)),
+        (2, 2, 3, 11, round(11 / 13, 9)),
+        (3, 1, 1, 11, round(11 / 12, 9)),
+        (3, 2, 2, 11, round(11 / 13, 9)),
+    ]

@@ -11,6 +11,18 @@ def test_upserts_keep_their_table(spark, odd_dir, tmp_path):
         assert first and as_bag(job(spark, odd_dir, out).collect()) == first
 
 
+def test_a_year_that_has_grown_replaces_its_share(spark, tmp_path):
+    table, out = str(tmp_path / "tables"), str(tmp_path / "totals")
+    schema = "userId bigint, movieId bigint, rating string, timestamp bigint"
+    rows = [(1, 7, "3", 1_600_000_000), (2, 7, "5", 1_630_000_000), (3, 8, "1", None)]
+    late = [(4, 7, "4", 1_600_000_001), (5, 9, "2", 1_600_000_002), (6, 8, "x", None)]
+    for more in ([], late, late):
+        spark.createDataFrame(rows + more, schema).write.mode("overwrite").parquet(f"{table}/movie_ratings.parquet")
+        found = landing.rating_average_upsert(spark, table, out).select("movieId", "rating_sum", "rating_count", "batches").collect()
+        expected = [(7, 12.0, 3, 2), (8, 1.0, 1, 1), (9, 2.0, 1, 1)] if more else [(7, 8.0, 2, 2), (8, 1.0, 1, 1)]
+        assert sorted(map(tuple, found)) == expected
+
+
 def test_ingest_is_replaced(spark, odd_dir, tmp_path):
     out = str(tmp_path / "lines")
     first = landing.rating_lines_ingest(spark, odd_dir, out).count()

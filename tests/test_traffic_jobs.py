@@ -1,12 +1,15 @@
-"""Trips, matches of sensors with the topic, and forecasts."""
+"""Trips, matches of sensors with the topic, history and forecasts."""
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
-from table_checks import assert_same_rows, duck
+from table_checks import as_bag, assert_same_rows, duck
 
-from trestle.operators import forecast, telemetry
+from trestle.operators import forecast, history, telemetry
 from trestle.plans import telemetry as plans
+from trestle.sources.tables import read_table
+from trestle.sources.versioned import VersionedTable
 
 START = datetime(2026, 5, 4, 6)
 READINGS = "Vehicle_ID string, Highway_ID string, Speed_KMH int, event_time timestamp, ingest_ts timestamp, topic_partition int, topic_offset bigint"
@@ -17,6 +20,31 @@ def test_trips_and_matches_equal_sql(spark, odd_dir):
     assert_same_rows(plans.sensor_topic_match(spark, odd_dir), duck(odd_dir), plans.SENSOR_MATCH_SQL)
 
 
+def test_history_is_the_same_wherever_runs_are_cut(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "RUNS_APART", 2)
+    assert_same_rows(plans.traffic_history_job(spark, odd_dir), duck(odd_dir), plans.TRAFFIC_HISTORY_SQL)
+    messages = read_table(spark, odd_dir, "traffic_messages").orderBy(*telemetry.ARRIVAL).limit(900).persist()
+    cuts = [messages.orderBy(*telemetry.ARRIVAL).limit(n).collect()[-1] for n in (1, 300, 301, 650)]
+    table = VersionedTable(spark, str(tmp_path / "history"))
+    assert history.read_history(table) is None
+    for cut in [*cuts, cuts[-1]]:
+        arrived = F.struct(*telemetry.ARRIVAL) <= F.struct(*[F.lit(cut[c]).cast(messages.schema[c].dataType) for c in telemetry.ARRIVAL])
+        history.extend_history(table, messages.where(arrived))
+    before = history.read_history(table).count()
+
+    def breaks(*_):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as failing, pytest.raises(OSError, match="made-up"):
+        failing.setattr(VersionedTable, "commit", breaks)
+        history.extend_history(table, messages)
+    assert history.read_history(table).count() == before
+    history.extend_history(table, messages)
+    whole = VersionedTable(spark, str(tmp_path / "whole"))
+    history.extend_history(whole, messages)
+    assert as_bag(history.read_history(table).collect()) == as_bag(history.read_history(whole).collect())
+
+
 def test_a_late_reading_joins_two_trips(spark):
     seconds = [(0, 0), (299, 1), (599, 2), (899, 4), (750, 9), (1199, 5)]
     rows = [("CAR_1", f"H{at}", 50, START + timedelta(seconds=at), START + timedelta(seconds=k), 0, k) for at, k in seconds]

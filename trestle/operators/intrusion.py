@@ -3,6 +3,9 @@ train/test split, a random-forest model, scoring, accuracy and the verdict log."
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -76,7 +79,7 @@ def split_sessions(sessions: DataFrame, seed: int = 42, train: float = 0.8) -> D
     return sessions.select("id").distinct().select("id", split_side("id", seed, train).alias("side"))
 
 
-def forest_pipeline(trees: int = 50, seed: int = 42, bins: int = 32) -> Pipeline:
+def forest_pipeline(trees: int = 50, seed: int = 42, bins: int = 32, depth: int = 5) -> Pipeline:
     """Protocol indexer (unseen categories get their own index), feature assembler and a
     random forest on ``is_attack``; other forest settings are Spark's defaults."""
     return Pipeline(
@@ -89,16 +92,37 @@ def forest_pipeline(trees: int = 50, seed: int = 42, bins: int = 32) -> Pipeline
             ),
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             RandomForestClassifier(
-                labelCol="is_attack", featuresCol="features", numTrees=trees, seed=seed, maxBins=bins
+                labelCol="is_attack", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed, maxBins=bins
             ),
         ]
     )
 
 
-def train_forest(training: DataFrame, trees: int = 50, seed: int = 42) -> PipelineModel:
+def train_forest(training: DataFrame, trees: int = 50, seed: int = 42, depth: int = 5) -> PipelineModel:
     """Fit the forest, with a bin for every protocol and one for unseen ones."""
     protocols = training.select("protocol_type").distinct().count()
-    return forest_pipeline(trees, seed, max(32, protocols + 1)).fit(training)
+    return forest_pipeline(trees, seed, max(32, protocols + 1), depth).fit(training)
+
+
+def cross_validated(training: DataFrame, depths: Sequence[int], folds: int = 5, seed: int = 42) -> dict[int, int]:
+    """Training rows that forests of each depth score correctly, each row by a forest fitted without its fold.
+
+    The fold follows from id and seed. Several forests are fitted at a time, since each leaves task slots idle.
+    """
+    fold = F.pmod(F.xxhash64(F.lit(seed), F.lit("fold"), "id"), F.lit(folds))
+    rows = materialize(training.withColumn("fold", fold), "folds")
+
+    def right(case: tuple[int, int]) -> int:
+        depth, own = case
+        fitted, left = rows.where(F.col("fold") != own), rows.where(F.col("fold") == own)
+        if fitted.isEmpty() or left.isEmpty():
+            return 0
+        return score(train_forest(fitted, seed=seed, depth=depth), left).where("prediction = is_attack").count()
+
+    cases = [(depth, own) for depth in depths for own in range(folds)]
+    with ThreadPoolExecutor(4) as pool:
+        found = list(pool.map(right, cases))
+    return {depth: sum(n for (d, _), n in zip(cases, found, strict=True) if d == depth) for depth in depths}
 
 
 def model_summary(spark: SparkSession, model: PipelineModel, train_rows: int) -> DataFrame:

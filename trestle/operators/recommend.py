@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trestle.operators.joins import salted_join
 from trestle.operators.movies import titles, valid_ratings
 from trestle.operators.sequence import number_rows
 from trestle.session import materialize
@@ -167,6 +168,30 @@ def recommend(model: RatingModel, catalogue: DataFrame, ratings: DataFrame, k: i
     return found.select("userId", "rank", "movieId", "title", _rating(model, "user_part", "part").alias("predicted_rating"))
 
 
+def similar_movies(catalogue: DataFrame, ratings: DataFrame, k: int = 10, least_shared: int = 10, liked: float = 4.0) -> DataFrame:
+    """For each titled movie the ``k`` others most often liked by the same users, of those who like either.
+
+    Pairs that fewer than ``least_shared`` users like are left out, and so are movies with fewer likes before pairs
+    are made. A user who likes very many movies is spread over tasks, and every task counts pairs before the shuffle.
+    """
+    named = titles(catalogue)
+    likes = latest_ratings(ratings).where(F.col("rating") >= liked).join(named.select("movieId"), "movieId").select("userId", "movieId")
+    likes = materialize(likes, "likes")
+    likers = materialize(likes.groupBy("movieId").agg(F.count(F.lit(1)).alias("likers")).where(F.col("likers") >= least_shared), "likers")
+    known = materialize(likes.join(likers, "movieId").select("userId", "movieId"), "often-liked")
+    both = salted_join(known, known.select("userId", F.col("movieId").alias("similar_id")), "userId", ["movieId"])
+    shared = both.where("movieId < similar_id").groupBy("movieId", "similar_id").agg(F.count(F.lit(1)).alias("shared_users"))
+    shared = materialize(shared.where(F.col("shared_users") >= least_shared), "shared-likes")
+    pairs = shared.union(shared.select("similar_id", "movieId", "shared_users"))
+    other = likers.join(named, "movieId").select(F.col("movieId").alias("similar_id"), F.col("likers").alias("other_likers"), F.col("title").alias("similar_title"))
+    scored = pairs.join(likers, "movieId").join(other, "similar_id").withColumn(
+        "similarity", F.col("shared_users") / (F.col("likers") + F.col("other_likers") - F.col("shared_users"))
+    )
+    best = Window.partitionBy("movieId").orderBy(F.desc("similarity"), "similar_id")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("movieId", "rank", "similar_id", "similar_title", "shared_users", "similarity")
+
+
 def held_out(seed: int, share: float = 0.2) -> F.Column:
     """Whether a pair of user and movie is kept from training; only the pair and the seed decide."""
     return F.pmod(F.xxhash64(F.lit(seed), "userId", "movieId"), F.lit(1_000_000)) < round(share * 1_000_000)

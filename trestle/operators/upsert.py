@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trestle.operators.movies import valid_ratings
+from trestle.operators.movies import rating_totals
+from trestle.session import materialize
 from trestle.sources.versioned import VersionedTable
 
 CATALOG_COLUMNS = ["movieId", "title", "genres", "file_name", "line_no", "versions"]
@@ -81,43 +82,30 @@ def rating_batches(ratings: DataFrame) -> DataFrame:
 
 
 def upsert_rating_batch(table: VersionedTable, batch_id: str, ratings: DataFrame) -> int:
-    """Add one batch's valid ratings to per-movie sums and counts, once.
+    """Bring one batch's share of the per-movie sums and counts up to date.
 
-    The batch id is recorded in the same commit as the new totals; a batch whose id is
-    already recorded is skipped. ``batches`` counts the batches that touched each id.
+    Each commit holds the new totals, the batch's share and how many ratings it counts. A batch that counts as
+    many as before is skipped; one that has grown replaces its earlier share. ``batches`` counts the batches
+    that touched each id.
     """
-    done = table.history("batches")
-    if done is not None and done.filter(F.col("batch") == batch_id).limit(1).count() > 0:
+    share = materialize(rating_totals(ratings).select("movieId", F.col("rating_sum").alias("s"), F.col("rating_count").alias("n")), "rating-share")
+    rows = share.agg(F.sum("n")).first()[0] or 0
+    log = table.latest("batches")
+    done = {r.batch: r for r in log.collect()} if log is not None else {}  # one row for each batch
+    before = done.get(batch_id)
+    if before and before.rows == rows:
         return table.versions()[-1]
-    delta = (
-        valid_ratings(ratings)
-        .filter(F.col("movieId").isNotNull())
-        .groupBy("movieId")
-        .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
-    )
+    change = share.withColumn("batches", F.lit(1))
+    if before:
+        earlier = table.read(before.version, "share").select("movieId", (-F.col("s")).alias("s"), (-F.col("n")).alias("n"), F.lit(-1).alias("batches"))
+        change = change.union(earlier)
     current = table.latest("totals")
-    if current is None:
-        merged = delta.select(
-            "movieId",
-            F.col("s").alias("rating_sum"),
-            F.col("n").alias("rating_count"),
-            F.lit(1).alias("batches"),
-        )
-    else:
-        j = current.alias("o").join(delta.alias("d"), "movieId", "full_outer")
-        merged = j.select(
-            "movieId",
-            (F.coalesce(F.col("o.rating_sum"), F.lit(0.0)) + F.coalesce(F.col("d.s"), F.lit(0.0))).alias(
-                "rating_sum"
-            ),
-            (F.coalesce(F.col("o.rating_count"), F.lit(0)) + F.coalesce(F.col("d.n"), F.lit(0))).alias(
-                "rating_count"
-            ),
-            (
-                F.coalesce(F.col("o.batches"), F.lit(0))
-                + F.when(F.col("d.n").isNotNull(), 1).otherwise(0)
-            ).cast("int").alias("batches"),
-        )
-    spark = ratings.sparkSession
-    record = spark.createDataFrame([(batch_id,)], "batch string")
-    return table.commit({"totals": merged, "batches": record})
+    if current is not None:
+        change = change.union(current.select("movieId", "rating_sum", "rating_count", "batches"))
+    merged = change.groupBy("movieId").agg(
+        F.sum("s").alias("rating_sum"), F.sum("n").alias("rating_count"), F.sum("batches").cast("int").alias("batches")
+    )
+    version = (table.versions() or [0])[-1] + 1
+    done[batch_id] = (batch_id, rows, version)
+    record = ratings.sparkSession.createDataFrame([tuple(r) for r in done.values()], "batch string, rows bigint, version bigint").coalesce(1)
+    return table.commit({"totals": merged.where("rating_count > 0"), "share": share, "batches": record}, version)

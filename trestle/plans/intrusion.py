@@ -15,6 +15,7 @@ from trestle.sources.files import ingest_csv, scan_csv_typed, write_text_sharded
 from trestle.sources.tables import NET_SESSIONS, read_table
 
 SEED = 42
+DEPTHS = (2, 5, 10)
 
 
 def _sessions(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -177,6 +178,25 @@ def attack_threshold_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return ops.threshold_report(ops.attack_probabilities(model, _sides(usable, SEED)[1]))
 
 
+def attack_model_tuning_job(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """Whole job: choose the forest's depth by cross-validation, refit it on all training sessions and save it under ``out/model``.
+
+    One row per depth; the test side has no part in the choice.
+    """
+    out = out or fresh_dir(spark, "tuning")
+    train, test = (materialize(side, "side") for side in _sides(stage_usable(_sessions(spark, table_dir)), SEED))
+    rows, tests = train.count(), test.count()
+    right = ops.cross_validated(train, DEPTHS, seed=SEED)
+    best = max(DEPTHS, key=lambda depth: (right[depth], -depth))
+    accuracy = None
+    if rows:
+        model = ops.train_forest(train, seed=SEED, depth=best)
+        model.write().overwrite().save(f"{out}/model")
+        accuracy = ops.accuracy(ops.score(model, test)).first().accuracy
+    found = [(d, rows, tests, right[d] / rows if rows else None, d == best, accuracy if d == best else None) for d in DEPTHS]
+    return spark.createDataFrame(found, "max_depth int, cv_rows bigint, test_rows bigint, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
 def session_outliers(spark: SparkSession, table_dir: str) -> DataFrame:
     """How far each session lies from the usual kinds of session, learned without labels."""
     return ops.unusual_sessions(_sessions(spark, table_dir), SEED)

@@ -165,7 +165,8 @@ def movie_catalog_upsert(spark: SparkSession, table_dir: str, out: str | None =
 def rating_average_upsert(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Merge ratings year by year (UTC), null timestamps last, into the totals kept at ``out``.
 
-    A year that an earlier run applied there is passed over, so a rerun changes nothing.
+    A year that has no more ratings than an earlier run applied there is passed over, so a rerun changes
+    nothing; ratings that came later to a year are added.
     The ratings are first stored partitioned by batch, so each merge reads only its own
     folder instead of scanning the whole table again. They are range-partitioned for that,
     which keeps a year in few files however many tasks there are.

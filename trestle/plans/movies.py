@@ -99,6 +99,13 @@ def movie_recommendation_job(spark: SparkSession, table_dir: str, out: str | Non
     return spark.read.parquet(f"{out}/recommendations")
 
 
+def similar_movies_job(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """Whole job: for each movie the ten others most often liked by the same people, written to ``out``."""
+    out = out or fresh_dir(spark, "similar-movies")
+    recommend.similar_movies(*_inputs(spark, table_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def rating_model_error(spark: SparkSession, table_dir: str) -> DataFrame:
     """Error of predicted ratings on held-out ones, beside that of always predicting the mean."""
     return recommend.rating_error(read_table(spark, table_dir, "movie_ratings"), SEED)
@@ -178,3 +185,16 @@ TAGGED_UNION_SQL = """
 SELECT movieId, 'movie' AS kind, title AS value FROM movie_catalog
 UNION ALL
 SELECT movieId, 'rating', rating FROM movie_ratings"""
+
+SIMILAR_MOVIES_SQL = f"""
+WITH t AS (SELECT movieId, min(title) AS title FROM movie_catalog WHERE {has_text("title")} GROUP BY movieId),
+l AS (SELECT userId, movieId FROM ({_VALID}) WHERE movieId IN (SELECT movieId FROM t)
+      GROUP BY userId, movieId HAVING arg_max(rating, (coalesce(timestamp, -1), rating)) >= 4),
+n AS (SELECT movieId, count(*) AS n FROM l GROUP BY movieId),
+p AS (SELECT a.movieId, b.movieId AS similar_id, count(*) AS shared_users
+      FROM l a JOIN l b ON a.userId = b.userId AND a.movieId <> b.movieId GROUP BY ALL HAVING count(*) >= 10),
+s AS (SELECT p.*, shared_users / (a.n + b.n - shared_users) AS similarity
+      FROM p JOIN n a ON a.movieId = p.movieId JOIN n b ON b.movieId = similar_id)
+SELECT s.movieId, row_number() OVER (PARTITION BY s.movieId ORDER BY similarity DESC, similar_id)::INT AS rank,
+       similar_id, t.title AS similar_title, shared_users, similarity
+FROM s JOIN t ON t.movieId = similar_id QUALIFY rank <= 10"""

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from trestle.functions.telemetry import utc_time
 from trestle.operators import forecast as forecasts
+from trestle.operators import history
 from trestle.operators import telemetry as ops
 from trestle.session import fresh_dir, materialize, use_utc
 from trestle.sources.files import TIME_FORMAT, read_csv_text, write_csv
 from trestle.sources.tables import read_table, spread_scan
+from trestle.sources.versioned import VersionedTable
 
 
 def _messages(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -213,6 +215,19 @@ def sensor_topic_match(spark: SparkSession, table_dir: str) -> DataFrame:
     return ops.match_by_time(valid, ops.accepted_readings(_messages(spark, table_dir)))
 
 
+def traffic_history_job(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """Traffic per highway in windows of 10 seconds, a minute and an hour, kept at ``out``.
+
+    Takes the messages in two runs, as they arrive; a call with the same ``out`` adds only what is new since.
+    """
+    messages = _messages(spark, table_dir)
+    table = VersionedTable(spark, out or fresh_dir(spark, "traffic-history"))
+    middle = messages.agg(F.timestamp_micros(F.expr("(min(unix_micros(ingest_ts)) + max(unix_micros(ingest_ts))) div 2"))).first()[0]
+    history.extend_history(table, messages.where(F.col("ingest_ts") < F.lit(middle)))
+    history.extend_history(table, messages)
+    return history.read_history(table)
+
+
 def congestion_forecast_job(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Whole job: forecast each highway's mean speed a minute ahead, over the last fifth of the time span.
 
@@ -220,8 +235,8 @@ def congestion_forecast_job(spark: SparkSession, table_dir: str, out: str | None
     ``out/forecasts`` and their error beside that of the plain mean under ``out/metrics``.
     """
     out = out or fresh_dir(spark, "forecast")
-    history = materialize(forecasts.minute_history(ops.accepted_readings(_messages(spark, table_dir))), "minute-history")
-    train, test = forecasts.split_minutes(history)
+    minutes = materialize(forecasts.minute_history(ops.accepted_readings(_messages(spark, table_dir))), "minute-history")
+    train, test = forecasts.split_minutes(minutes)
     mean = train.agg(F.sum(F.col("readings") * F.col("actual_speed")) / F.sum("readings")).first()[0] or 0.0
     model = forecasts.train_forecast(train)
     if model:
@@ -270,6 +285,11 @@ FROM ({rows}) GROUP BY 1, 2, Highway_ID"""
 
 WINDOW_AVERAGE_SQL = _window_sql(_ACCEPTED)
 
+TRAFFIC_HISTORY_SQL = f"""
+SELECT r::INT AS resolution_s, to_timestamp(floor(epoch(event_time) / r) * r)::TIMESTAMP AS window_start, Highway_ID,
+       count(*) AS readings, avg(Speed_KMH) AS avg_speed, min(Speed_KMH) AS min_speed, max(Speed_KMH) AS max_speed
+FROM ({_ACCEPTED}), (VALUES (10), (60), (3600)) AS t(r) GROUP BY ALL"""
+
 HIGHWAY_SUMMARY_SQL = f"""
 SELECT Highway_ID, count(*) AS readings, count(DISTINCT Vehicle_ID) AS vehicles,
        avg(Speed_KMH) AS avg_speed, min(Speed_KMH) AS min_speed, max(Speed_KMH) AS max_speed,

@@ -135,10 +135,10 @@ def ingest_csv(spark: SparkSession, path: str | list[str], schema: T.StructType,
 def write_report_lines(lines: DataFrame, path: str) -> None:
     """Write ``value`` lines ordered by ``key`` into one headerless text file.
 
-    The sort runs distributed (range partitioned); only the final concatenation into one
-    file happens in a single writer, which is what a one-file report needs.
+    One task sorts and writes them, which is what a one-file report needs; it spills to disk
+    where the lines don't fit into memory.
     """
-    lines.orderBy("key").select("value").coalesce(1).write.mode("overwrite").text(path)
+    lines.coalesce(1).sortWithinPartitions("key").select("value").write.mode("overwrite").text(path)
 
 
 def write_text_sharded(lines: DataFrame, path: str, shards: int = 10) -> None:
