@@ -15,7 +15,7 @@ from trestle.llm.mixing import mix_sources, word_count
 from trestle.llm.near_duplicates import near_duplicates
 from trestle.llm.personal_data import FOUND, personal_data
 from trestle.llm.quality import labelled_documents, quality_scores, train
-from trestle.session import materialize
+from trestle.session import fresh_dir, intermediate_tables
 from trestle.sources.tables import table_path
 
 
@@ -85,8 +85,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The training mix of all documents in ``table_dir``. Each stage's result is stored before the next."""
+    """The training mix of all documents in ``table_dir``. Each stage's result is stored before the next, and its other tables go."""
     docs = spark.read.parquet(table_path(table_dir, "documents"))
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, table_dir), name.replace(" ", "-"))
+        stored = fresh_dir(spark, name.replace(" ", "-"))
+        with intermediate_tables(spark):
+            stage(spark, docs, table_dir).write.parquet(stored)
+        docs = spark.read.parquet(stored)
     return docs
