@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trestle.operators import intrusion as ops
-from trestle.session import fresh_dir, materialize
+from trestle.session import fresh_dir, intermediate_tables, materialize
 from trestle.sources.files import ingest_csv, scan_csv_typed, write_text_sharded
 from trestle.sources.tables import NET_SESSIONS, read_table
 
@@ -184,15 +184,16 @@ def attack_model_tuning_job(spark: SparkSession, table_dir: str, out: str | None
     One row per depth; the test side has no part in the choice.
     """
     out = out or fresh_dir(spark, "tuning")
-    train, test = (materialize(side, "side") for side in _sides(stage_usable(_sessions(spark, table_dir)), SEED))
-    rows, tests = train.count(), test.count()
-    right = ops.cross_validated(train, DEPTHS, seed=SEED)
-    best = max(DEPTHS, key=lambda depth: (right[depth], -depth))
-    accuracy = None
-    if rows:
-        model = ops.train_forest(train, seed=SEED, depth=best)
-        model.write().overwrite().save(f"{out}/model")
-        accuracy = ops.accuracy(ops.score(model, test)).first().accuracy
+    with intermediate_tables(spark):
+        train, test = (materialize(side, "side") for side in _sides(stage_usable(_sessions(spark, table_dir)), SEED))
+        rows, tests = train.count(), test.count()
+        right = ops.cross_validated(train, DEPTHS, seed=SEED)
+        best = max(DEPTHS, key=lambda depth: (right[depth], -depth))
+        accuracy = None
+        if rows:
+            model = ops.train_forest(train, seed=SEED, depth=best)
+            model.write().overwrite().save(f"{out}/model")
+            accuracy = ops.accuracy(ops.score(model, test)).first().accuracy
     found = [(d, rows, tests, right[d] / rows if rows else None, d == best, accuracy if d == best else None) for d in DEPTHS]
     return spark.createDataFrame(found, "max_depth int, cv_rows bigint, test_rows bigint, cv_accuracy double, chosen boolean, test_accuracy double")
 

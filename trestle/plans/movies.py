@@ -9,7 +9,7 @@ from trestle.functions import two_decimals
 from trestle.operators import movies as ops
 from trestle.operators import recommend
 from trestle.plans.sqltext import decimal, has_text, strip
-from trestle.session import fresh_dir, materialize
+from trestle.session import fresh_dir, intermediate_tables, materialize
 from trestle.sources.files import write_report_lines
 from trestle.sources.tables import read_table
 
@@ -93,16 +93,18 @@ def movie_recommendation_job(spark: SparkSession, table_dir: str, out: str | Non
     """
     movies, ratings = _inputs(spark, table_dir)
     out = out or fresh_dir(spark, "recommendations")
-    model = recommend.train_ratings(materialize(recommend.latest_ratings(ratings), "latest-ratings"), SEED)
-    model.save(f"{out}/model")
-    recommend.recommend(model, movies, ratings).write.mode("overwrite").parquet(f"{out}/recommendations")
+    with intermediate_tables(spark):
+        model = recommend.train_ratings(materialize(recommend.latest_ratings(ratings), "latest-ratings"), SEED)
+        model.save(f"{out}/model")
+        recommend.recommend(model, movies, ratings).write.mode("overwrite").parquet(f"{out}/recommendations")
     return spark.read.parquet(f"{out}/recommendations")
 
 
 def similar_movies_job(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Whole job: for each movie the ten others most often liked by the same people, written to ``out``."""
     out = out or fresh_dir(spark, "similar-movies")
-    recommend.similar_movies(*_inputs(spark, table_dir)).write.mode("overwrite").parquet(out)
+    with intermediate_tables(spark):
+        recommend.similar_movies(*_inputs(spark, table_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

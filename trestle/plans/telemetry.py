@@ -10,7 +10,7 @@ from trestle.functions.telemetry import utc_time
 from trestle.operators import forecast as forecasts
 from trestle.operators import history
 from trestle.operators import telemetry as ops
-from trestle.session import fresh_dir, materialize, use_utc
+from trestle.session import fresh_dir, intermediate_tables, materialize, use_utc
 from trestle.sources.files import TIME_FORMAT, read_csv_text, write_csv
 from trestle.sources.tables import read_table, spread_scan
 from trestle.sources.versioned import VersionedTable
@@ -223,8 +223,9 @@ def traffic_history_job(spark: SparkSession, table_dir: str, out: str | None = N
     messages = _messages(spark, table_dir)
     table = VersionedTable(spark, out or fresh_dir(spark, "traffic-history"))
     middle = messages.agg(F.timestamp_micros(F.expr("(min(unix_micros(ingest_ts)) + max(unix_micros(ingest_ts))) div 2"))).first()[0]
-    history.extend_history(table, messages.where(F.col("ingest_ts") < F.lit(middle)))
-    history.extend_history(table, messages)
+    with intermediate_tables(spark):
+        history.extend_history(table, messages.where(F.col("ingest_ts") < F.lit(middle)))
+        history.extend_history(table, messages)
     return history.read_history(table)
 
 
@@ -235,13 +236,14 @@ def congestion_forecast_job(spark: SparkSession, table_dir: str, out: str | None
     ``out/forecasts`` and their error beside that of the plain mean under ``out/metrics``.
     """
     out = out or fresh_dir(spark, "forecast")
-    minutes = materialize(forecasts.minute_history(ops.accepted_readings(_messages(spark, table_dir))), "minute-history")
-    train, test = forecasts.split_minutes(minutes)
-    mean = train.agg(F.sum(F.col("readings") * F.col("actual_speed")) / F.sum("readings")).first()[0] or 0.0
-    model = forecasts.train_forecast(train)
-    if model:
-        model.write().overwrite().save(f"{out}/model")
-    forecasts.forecast(model, test, mean).write.mode("overwrite").parquet(f"{out}/forecasts")
+    with intermediate_tables(spark):
+        minutes = materialize(forecasts.minute_history(ops.accepted_readings(_messages(spark, table_dir))), "minute-history")
+        train, test = forecasts.split_minutes(minutes)
+        mean = train.agg(F.sum(F.col("readings") * F.col("actual_speed")) / F.sum("readings")).first()[0] or 0.0
+        model = forecasts.train_forecast(train)
+        if model:
+            model.write().overwrite().save(f"{out}/model")
+        forecasts.forecast(model, test, mean).write.mode("overwrite").parquet(f"{out}/forecasts")
     found = spark.read.parquet(f"{out}/forecasts")
     forecasts.forecast_error(found, mean).write.mode("overwrite").json(f"{out}/metrics")
     return found
