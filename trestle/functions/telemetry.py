@@ -9,6 +9,8 @@ speed sent as ``"85"`` or ``85.5`` does not silently turn into a number.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,10 +24,6 @@ def payload_text(value: Column | str) -> Column:
     return F.call_function("make_valid_utf8", v.cast("string"))
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.call_function("variant_get", v, F.lit(f"$.{name}"))
-
-
 def utc_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text read as UTC, whatever the session time zone; else null.
 
@@ -35,33 +33,34 @@ def utc_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
-def parse(value: Column | str) -> tuple[Column, Column]:
-    """``(text, variant)`` for a payload column; the variant is null unless the text is one JSON value.
+#: Follows the payload when it is parsed. It differs in every process, so no payload can hold it.
+_END = uuid.uuid4().hex
+
 
-    Spark's parser stops after the first value. So the text is parsed as the first item of an
-    array whose second item is the text's own hash, which only comes second if nothing else
-    follows the value.
+def parse(text: Column) -> Column:
+    """A payload's text as the first item of a VARIANT array, or null.
+
+    Spark's parser stops after the first value. So the text is followed by a second item, which
+    only comes second if the text is one JSON value and nothing else.
     """
-    text = payload_text(value)
-    end = F.xxhash64(text).cast("string")
-    both = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
-    alone = F.call_function("try_variant_get", both, F.lit("$[1]"), F.lit("string")) == end
-    return text, F.when(alone, F.call_function("variant_get", both, F.lit("$[0]")))
+    return F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
 
 KEYS = ("Vehicle_ID", "Highway_ID", "Speed_KMH", "Timestamp")
 
 
-def members(text: Column, v: Column) -> dict[str, Column]:
-    """``parse_ok`` and the raw VARIANT member of each payload key (null when absent)."""
-    is_object = F.coalesce(v.isNotNull() & text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
-    out = {"parse_ok": is_object}
-    for k in KEYS:
-        out[f"_{k}"] = F.when(is_object, _field(v, k))
-    return out
+def is_object(text: Column, parsed: Column) -> Column:
+    """Whether the parsed text is one JSON object."""
+    alone = F.call_function("try_variant_get", parsed, F.lit("$[1]"), F.lit("string")) == _END
+    return F.coalesce(text.rlike(r"^[ \t\n\r]*\{") & alone, F.lit(False))
+
+
+def members(parse_ok: Column, parsed: Column) -> dict[str, Column]:
+    """The raw VARIANT member of each payload key (null when absent)."""
+    return {f"_{k}": F.when(parse_ok, F.call_function("variant_get", parsed, F.lit(f"$[0].{k}"))) for k in KEYS}
 
 
-def typed_fields(parse_ok: Column) -> dict[str, Column]:
+def typed_fields() -> dict[str, Column]:
     """Typed fields from the members produced by :func:`members`.
 
     * ``Vehicle_ID``, ``Highway_ID``: the JSON string, else null.
@@ -81,7 +80,6 @@ def typed_fields(parse_ok: Column) -> dict[str, Column]:
 
     speed_kind = kind("Speed_KMH")
     return {
-        "parse_ok": parse_ok,
         "Vehicle_ID": text_of("Vehicle_ID"),
         "Highway_ID": text_of("Highway_ID"),
         "Speed_KMH": F.when(speed_kind.isin(*INTEGER_TYPES), cast("Speed_KMH", "int")),

@@ -36,12 +36,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The payload is parsed once into a VARIANT column and every field is read from it. Of a
     repeated key the last value counts.
     """
-    text, variant = tf.parse("value")
+    texts = _once(messages, {"_text": tf.payload_text("value")})
     with setting(messages.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        parsed = _once(messages, {"_text": text, "_v": variant})
-    raw = _once(parsed, tf.members(F.col("_text"), F.col("_v"))).drop("_text", "_v")
-    typed = _once(raw, {k: c for k, c in tf.typed_fields(F.col("parse_ok")).items() if k != "parse_ok"})
-    return typed.drop(*[f"_{k}" for k in tf.KEYS])
+        parsed = _once(texts, {"_v": tf.parse(F.col("_text"))})
+    known = _once(parsed, {"parse_ok": tf.is_object(F.col("_text"), F.col("_v"))})
+    raw = _once(known, tf.members(F.col("parse_ok"), F.col("_v"))).drop("_text", "_v")
+    return _once(raw, tf.typed_fields()).drop(*[f"_{k}" for k in tf.KEYS])
 
 
 def telemetry_decode(messages: DataFrame) -> DataFrame:
@@ -202,7 +202,8 @@ def late_readings(readings: DataFrame, delay_seconds: int = 10, size_seconds: in
     ``prior_max`` is the greatest event time among all earlier arrivals; a reading is late
     when its window end is at or before ``prior_max - delay``.
     """
-    numbered = number_rows(readings, ARRIVAL, prior_max_of="event_time")
+    needed = readings.select("msg_id", *ARRIVAL, "Highway_ID", "event_time")
+    numbered = number_rows(needed, ARRIVAL, prior_max_of="event_time")
     start = F.timestamp_seconds(
         F.floor(F.unix_seconds("event_time") / size_seconds) * size_seconds
     )
