@@ -106,7 +106,7 @@ def text_measures(docs: DataFrame, vocabulary: list[int]) -> DataFrame:
     )
     count = {name: F.get("_counts", F.lit(k)) for k, name in enumerate(OUTSIDE)}
     other = F.col("_chars") - reduce(lambda a, b: a + b, count.values())
-    occurs = lambda word: F.size(F.filter("_common", lambda h: h == word)).cast("bigint")
+    occurs = lambda word: (F.size("_common") - F.size(F.array_remove("_common", word))).cast("bigint")
     tally = list(map(occurs, known))
     rest = F.col("n_words") - F.size("_common")
     return _repeated_windows(frame).select(
