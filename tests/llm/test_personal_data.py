@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from trestle.llm.personal_data import SpanModel, base_spans, best_set, luhn, redacted
+from trestle.llm.personal_data import SpanModel, base_spans, best_set, document_personal_data, luhn, redacted
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -67,3 +67,14 @@ def test_best_set_matches_all_subsets():
         found = best_set(spans, gains)
         assert all(a[2] <= b[1] for a, b in zip(found[::-1], found[-2::-1], strict=False))
         assert sum(max(g for s, g in zip(spans, gains, strict=True) if s == f) for f in found) >= best - 1e-9
+
+
+def test_counts_of_documents_are_those_of_the_base_spans(spark, tmp_path):
+    # the numbers and the address are made up
+    texts = ["Ask 212-555-0142 212-555-0199 646-555-0100 today", "mail ann@example.org or +1 212 555 0142, 212-555-0199", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in document_personal_data(spark, str(tmp_path)).collect()}
+    assert rows[0].spans.count("phone:") == 3
+    for doc_id, text in enumerate(texts):
+        kinds = [kind for kind, _, _ in base_spans(text or "")]
+        assert [rows[doc_id][f"n_{kind}"] for kind in PLAIN] == [kinds.count(kind) for kind in PLAIN]

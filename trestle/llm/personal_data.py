@@ -355,7 +355,10 @@ def personal_data(docs: DataFrame, keep: bool = False) -> DataFrame:
 
 
 def document_personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Spans of personal data in every document, with a digest of the base spans."""
+    """Spans of personal data in every document, with counts and a digest of the base spans.
+
+    The counts leave out what the trees added, so they depend on the fixed patterns only.
+    """
     found = personal_data(spark.read.parquet(table_path(table_dir, "documents")))
-    counts = [f"n_{k}" for k in KINDS]
+    counts = [F.regexp_count("base_spans", F.lit(f"{k}:")).cast("bigint").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
