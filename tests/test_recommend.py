@@ -7,6 +7,7 @@ import pytest
 from table_checks import assert_same_rows, duck
 
 from trestle.operators import recommend as rec
+from trestle.operators.joins import salted_join
 from trestle.operators.movies import titles
 from trestle.plans import movies as plans
 from trestle.sources.tables import read_table
@@ -100,3 +101,29 @@ def test_similar_movies_share_the_likes_of_their_users(spark):
         (3, 1, 1, 11, round(11 / 12, 9)),
         (3, 2, 2, 11, round(11 / 13, 9)),
     ]
+
+
+@pytest.mark.parametrize("least_shared", [1, 2, 7, 10])
+def test_busy_users_count_for_every_pair(spark, least_shared):
+    draw = random.Random(least_shared)
+    liked = {u: set(draw.sample(range(40), 38 if u < 9 else draw.randint(1, 12))) for u in range(60)}
+    catalogue = spark.createDataFrame([(m, f"M{m}", "") for m in range(40)], "movieId bigint, title string, genres string")
+    ratings = spark.createDataFrame([(u, m, "5", 1) for u, own in liked.items() for m in own], SCHEMA)
+    found = {(r.movieId, r.similar_id): r.shared_users for r in rec.similar_movies(catalogue, ratings, 40, least_shared).collect()}
+    counts = {(a, b): sum({a, b} <= own for own in liked.values()) for a in range(40) for b in range(40) if a != b}
+    assert found == {pair: n for pair, n in counts.items() if n >= least_shared}
+
+
+def test_a_user_who_likes_all_movies_gives_no_pair_of_each_two(spark, monkeypatch):
+    joined = []
+
+    def join(*args):
+        joined.append(salted_join(*args))
+        return joined[-1]
+
+    monkeypatch.setattr(rec, "salted_join", join)
+    movies = range(300)
+    likes = [(0, m, "5", 1) for m in movies] + [(1 + 10 * m + i, m, "5", 1) for m in movies for i in range(10)]
+    catalogue = spark.createDataFrame([(m, f"M{m}", "") for m in movies], "movieId bigint, title string, genres string")
+    assert rec.similar_movies(catalogue, spark.createDataFrame(likes, SCHEMA)).count() == 0
+    assert joined[0].count() < 10 * len(likes)

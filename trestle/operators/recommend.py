@@ -172,15 +172,29 @@ def similar_movies(catalogue: DataFrame, ratings: DataFrame, k: int = 10, least_
     """For each titled movie the ``k`` others most often liked by the same users, of those who like either.
 
     Pairs that fewer than ``least_shared`` users like are left out, and so are movies with fewer likes before pairs
-    are made. A user who likes very many movies is spread over tasks, and every task counts pairs before the shuffle.
+    are made. A user who likes very many movies would give pairs by the square of their number. So the busiest
+    likers of each movie, half of ``least_shared``, stand in a list beside it. Users give pairs unless both movies list
+    them. Only pairs with enough users by then can reach ``least_shared``, and their lists tell the rest.
     """
     named = titles(catalogue)
     likes = latest_ratings(ratings).where(F.col("rating") >= liked).join(named.select("movieId"), "movieId").select("userId", "movieId")
     likes = materialize(likes, "likes")
     likers = materialize(likes.groupBy("movieId").agg(F.count(F.lit(1)).alias("likers")).where(F.col("likers") >= least_shared), "likers")
     known = materialize(likes.join(likers, "movieId").select("userId", "movieId"), "often-liked")
-    both = salted_join(known, known.select("userId", F.col("movieId").alias("similar_id")), "userId", ["movieId"])
-    shared = both.where("movieId < similar_id").groupBy("movieId", "similar_id").agg(F.count(F.lit(1)).alias("shared_users"))
+    listed = least_shared // 2
+    sizes = known.groupBy("userId").agg(F.count(F.lit(1)).alias("n"))
+    busiest = Window.partitionBy("movieId").orderBy(F.desc("n"), "userId")
+    first = known.join(sizes, "userId").withColumn("place", F.row_number().over(busiest)).where(F.col("place") <= listed)
+    busy = materialize(first.groupBy("movieId").agg(F.collect_list("userId").alias("busy")), "busiest-likers")
+    apart = F.coalesce(F.array_contains("busy", F.col("userId")), F.lit(False)).alias("apart")
+    known = materialize(known.join(busy, "movieId", "left").select("userId", "movieId", apart), "marked-likes")
+    others = known.select("userId", F.col("movieId").alias("other"), F.col("apart").alias("other_apart"))
+    both = salted_join(known.where("not apart").drop("apart"), others, "userId", ["movieId"]).where("movieId < other or other_apart and movieId <> other")
+    shared = both.groupBy(F.least("movieId", "other").alias("movieId"), F.greatest("movieId", "other").alias("similar_id")).agg(F.count(F.lit(1)).alias("counted"))
+    shared = shared.where(F.col("counted") >= least_shared - listed).join(busy, "movieId", "left")
+    shared = shared.join(busy.select(F.col("movieId").alias("similar_id"), F.col("busy").alias("other_busy")), "similar_id", "left")
+    in_both = F.when(F.col("busy").isNull() | F.col("other_busy").isNull(), 0).otherwise(F.size(F.array_intersect("busy", "other_busy")))
+    shared = shared.select("movieId", "similar_id", (F.col("counted") + in_both).alias("shared_users"))
     shared = materialize(shared.where(F.col("shared_users") >= least_shared), "shared-likes")
     pairs = shared.union(shared.select("similar_id", "movieId", "shared_users"))
     other = likers.join(named, "movieId").select(F.col("movieId").alias("similar_id"), F.col("likers").alias("other_likers"), F.col("title").alias("similar_title"))
