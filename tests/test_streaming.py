@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from table_checks import assert_same_rows, duck
 from trestle.operators.sequence import snapshot_ranges
 from trestle.plans import telemetry as pt
-from trestle.session import work_root
+from trestle.session import materialize, work_root
 from trestle.streaming import jobs
 from trestle.operators.telemetry import limit_events
-from trestle.sources.tables import SENSOR_LOG
+from trestle.sources.tables import SENSOR_LOG, stream_path
 from trestle.streaming.topic import first_of_each_row, kafka_source_options, row_header, subscribe_files
 
 
@@ -266,3 +266,17 @@ def test_sensor_publish_survives_restart(spark, odd_dir, tmp_path):
         f"SELECT row_no FROM '{odd_dir}/sensor_log.parquet' WHERE Speed_KMH IS NOT NULL").fetchall()]
     assert sorted(got) == sorted(want)
     assert len(got) == len(set(got))
+
+
+def test_quarantine_stores_raw_bytes_of_rejected_messages_only(spark, odd_dir, tmp_path, monkeypatch):
+    stored = []
+
+    def store(df, label):
+        kept = materialize(df, label)
+        stored.append(kept.selectExpr("count(*) AS n", "count_if(accepted AND value IS NOT NULL) AS needless").first())
+        return kept
+
+    monkeypatch.setattr(jobs, "materialize", store)
+    topic = subscribe_files(spark, stream_path(odd_dir, "traffic_messages"))
+    jobs.start_quarantine(topic, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert stored and all(s.n and not s.needless for s in stored)
