@@ -1,7 +1,9 @@
+import random
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from trestle.operators.sequence import number_rows
+from trestle.operators.sequence import expand_in_order, number_rows
 
 rows_strategy = st.lists(
     st.tuples(st.integers(0, 10_000), st.sampled_from(["a", "b", "c", None]), st.integers(-50, 50)),
@@ -25,3 +27,22 @@ def test_number_rows_matches_brute_force(spark, rows, partitions):
         want[seq] = (m, seen[key], top)
         top = v if top is None else max(top, v)
     assert got == want
+
+
+def test_reports_expand_in_order_after_the_only_shuffle(spark, capsys):
+    draw = random.Random(3)
+    keys = [draw.choice("abcd") for _ in range(997)]
+    rows = []
+    for i, key in enumerate(keys, 1):
+        end = next((j for j in range(i + 1, len(keys) + 1) if keys[j - 1] == key), len(keys) + 1) - 1
+        if -(-i // 10) * 10 <= end // 10 * 10:
+            rows.append((key, i, i * 7 if i % 10 == 0 else None, -(-i // 10) * 10, end // 10 * 10))
+    spans = spark.createDataFrame(rows, "key string, i bigint, stamp bigint, _lo bigint, _hi bigint")
+    found = expand_in_order(spans, "key", "stamp", 10, reports=4, lines=50)
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning(_block") == 1
+    latest = lambda m, key: max(i for i in range(1, m + 1) if keys[i - 1] == key)
+    expected = [(m, key, latest(m, key), m * 7) for m in range(10, 998, 10) for key in sorted(set(keys[:m]))]
+    assert [(r.message_count, r.key, r.i, r.stamp) for r in found.collect()] == expected
