@@ -14,7 +14,7 @@ from trestle.plans import telemetry as pt
 from trestle.session import materialize, work_root
 from trestle.streaming import jobs
 from trestle.operators.telemetry import limit_events
-from trestle.sources.tables import SENSOR_LOG, stream_path
+from trestle.sources.tables import SENSOR_LOG, TRAFFIC_MESSAGES
 from trestle.streaming.topic import first_of_each_row, kafka_source_options, row_header, subscribe_files
 
 
@@ -268,7 +268,11 @@ def test_sensor_publish_survives_restart(spark, odd_dir, tmp_path):
     assert len(got) == len(set(got))
 
 
-def test_quarantine_stores_raw_bytes_of_rejected_messages_only(spark, odd_dir, tmp_path, monkeypatch):
+def test_quarantine_stores_raw_bytes_of_rejected_messages_only(spark, tmp_path, monkeypatch):
+    # made-up messages, every third one broken
+    good = b'{"Vehicle_ID": "CAR_1", "Highway_ID": "H", "Speed_KMH": 50, "Timestamp": "2026-01-01 00:00:00"}'
+    rows = [(i, 0, i, datetime(2026, 1, 1), bytearray(good if i % 3 else b"{")) for i in range(30)]
+    spark.createDataFrame(rows, TRAFFIC_MESSAGES).write.parquet(f"{tmp_path}/topic")
     stored = []
 
     def store(df, label):
@@ -277,6 +281,6 @@ def test_quarantine_stores_raw_bytes_of_rejected_messages_only(spark, odd_dir, t
         return kept
 
     monkeypatch.setattr(jobs, "materialize", store)
-    topic = subscribe_files(spark, stream_path(odd_dir, "traffic_messages"))
-    jobs.start_quarantine(topic, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
-    assert stored and all(s.n and not s.needless for s in stored)
+    jobs.start_quarantine(subscribe_files(spark, f"{tmp_path}/topic"), f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert [(s.n, s.needless) for s in stored] == [(30, 0)]
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 10
