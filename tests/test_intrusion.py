@@ -99,3 +99,17 @@ def test_depth_is_chosen_on_training_rows_and_the_forest_can_be_loaded(spark, od
     assert chosen[0].test_accuracy > 0.85 and all(r.test_accuracy is None for r in rows if not r.chosen)
     sessions = read_table(spark, odd_dir, "net_sessions").drop("is_attack").withColumn("is_attack", F.lit(None).cast("int"))
     assert pi.score_with_saved_model(spark, sessions, f"{tmp_path}/model", f"{tmp_path}/log").count() > usable / 2
+
+
+def test_deep_forests_keep_the_node_of_each_row_and_grow_the_same_trees(spark):
+    draw = random.Random(3)
+    rows = [(i, draw.randrange(900), draw.choice(["TCP", "UDP", "ICMP"]), draw.randrange(50_000), draw.randrange(50_000)) for i in range(2000)]
+    sessions = spark.createDataFrame(
+        [(*r, int((r[1] * 50 + r[3] > r[4]) != (draw.random() < 0.1))) for r in rows],
+        "id bigint, duration int, protocol_type string, src_bytes int, dst_bytes int, is_attack int",
+    ).repartition(3, "id").cache()
+    kept, plain = ops.forest_pipeline(trees=5, depth=10), ops.forest_pipeline(trees=5, depth=10)
+    assert kept.getStages()[-1].getCacheNodeIds()
+    plain.getStages()[-1].setCacheNodeIds(False)
+    trees = [[t.toDebugString.split("\n", 1)[1] for t in p.fit(sessions).stages[-1].trees] for p in (kept, plain)]
+    assert trees[0] == trees[1] and "If" in trees[0][0]

@@ -81,7 +81,11 @@ def split_sessions(sessions: DataFrame, seed: int = 42, train: float = 0.8) -> D
 
 def forest_pipeline(trees: int = 50, seed: int = 42, bins: int = 32, depth: int = 5) -> Pipeline:
     """Protocol indexer (unseen categories get their own index), feature assembler and a
-    random forest on ``is_attack``; other forest settings are Spark's defaults."""
+    random forest on ``is_attack``; other forest settings are Spark's defaults.
+
+    For deep trees, each row's node in each tree is kept from level to level. Otherwise every level sends each
+    row down all trees from the root again, and the last levels take most of the time. The trees are the same.
+    """
     return Pipeline(
         stages=[
             StringIndexer(
@@ -92,7 +96,14 @@ def forest_pipeline(trees: int = 50, seed: int = 42, bins: int = 32, depth: int
             ),
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             RandomForestClassifier(
-                labelCol="is_attack", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed, maxBins=bins
+                labelCol="is_attack",
+                featuresCol="features",
+                numTrees=trees,
+                maxDepth=depth,
+                seed=seed,
+                maxBins=bins,
+                cacheNodeIds=depth > 5,
+                checkpointInterval=-1,
             ),
         ]
     )
@@ -107,7 +118,8 @@ def train_forest(training: DataFrame, trees: int = 50, seed: int = 42, depth: in
 def cross_validated(training: DataFrame, depths: Sequence[int], folds: int = 5, seed: int = 42) -> dict[int, int]:
     """Training rows that forests of each depth score correctly, each row by a forest fitted without its fold.
 
-    The fold follows from id and seed. Several forests are fitted at a time, since each leaves task slots idle.
+    The fold follows from id and seed. Several forests are fitted at a time, since each leaves task slots idle; the deepest
+    come first, so that no long fit is left to run alone at the end.
     """
     fold = F.pmod(F.xxhash64(F.lit(seed), F.lit("fold"), "id"), F.lit(folds))
     rows = materialize(training.withColumn("fold", fold), "folds")
@@ -119,7 +131,7 @@ def cross_validated(training: DataFrame, depths: Sequence[int], folds: int = 5,
             return 0
         return score(train_forest(fitted, seed=seed, depth=depth), left).where("prediction = is_attack").count()
 
-    cases = [(depth, own) for depth in depths for own in range(folds)]
+    cases = [(depth, own) for depth in sorted(depths, reverse=True) for own in range(folds)]
     with ThreadPoolExecutor(4) as pool:
         found = list(pool.map(right, cases))
     return {depth: sum(n for (d, _), n in zip(cases, found, strict=True) if d == depth) for depth in depths}
