@@ -53,6 +53,23 @@ def test_a_late_reading_joins_two_trips(spark):
     assert found == [("H0", "H299", 2), ("H1199", "H1199", 1), ("H599", "H899", 3)]
 
 
+def test_trips_move_readings_and_not_wide_sums(spark, capsys):
+    at = lambda seconds: START + timedelta(seconds=seconds)
+    rows = [("CAR_1", None, None, at(0), START, 0, 0), ("CAR_1", "B", None, at(0), START, 0, 1), ("CAR_1", "A", None, None, START, 0, 2)]
+    rows += [("CAR_2", "A", 40, at(10), START, 0, 3), ("CAR_2", "B", 60, at(309), START, 0, 4), ("CAR_2", "B", None, at(309), START, 0, 4)]
+    trips = telemetry.vehicle_trips(spark.createDataFrame(rows, READINGS))
+    capsys.readouterr()
+    trips.explain()
+    plan = capsys.readouterr().out
+    # read from below: the readings are dealt out by vehicle and time before anything is summed up
+    assert "Exchange hashpartitioning(Vehicle_ID" in plan and plan.rindex("Aggregate(") < plan.rindex("Exchange hashpartitioning(Vehicle_ID")
+    assert "stretch" in plan[plan.rindex("Exchange hashpartitioning(Vehicle_ID") :].split(")")[0]
+    assert sorted(trips.collect()) == [
+        ("CAR_1", at(0), at(0), None, "B", 2, 1, None),
+        ("CAR_2", at(10), at(309), "A", "B", 3, 2, 50.0),
+    ]
+
+
 def test_forecasts_beat_or_equal_the_mean_and_ignore_the_future(spark, odd_dir, tmp_path):
     out = str(tmp_path / "forecast")
     plans.congestion_forecast_job(spark, odd_dir, out)

vehicle_trips: move readings between tasks instead of wide partial sums

Symptom: vehicle_trips shuffled several times the size of the messages it read, and one busy vehicle filled one task.
Evidence: over 3 million messages the session window wrote 2.9 million partial sums, each with two places, two highways and a set: 252 MB written and read.
Fix: readings are dealt out by vehicle and five-minute stretch as they are and summed up there; only one row per stretch goes on to be joined into trips.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1046 -> 794 s, shuffle 2.48 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 73 -> 50 s, peak JVM execution memory of a task 268 -> 34 MB; at 6 GB of input CPU 4621 -> 3127 s, shuffle 14.67 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.82 GB, longest task 107 -> 77 s, peak JVM execution memory of a task 403 -> 34 MB; with hot keys, at 1 GB of input CPU 1020 -> 810 s, shuffle 2.48 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 73 -> 49 s, peak JVM execution memory of a task 268 -> 34 MB.

@@ -8,7 +8,7 @@ message. Nothing here sorts the whole stream in one task: see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trestle.functions import two_decimals
@@ -347,19 +347,42 @@ def limit_events(means: DataFrame, limits: DataFrame | None = None, default: flo
 def vehicle_trips(readings: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """Each vehicle's readings split into trips wherever it was silent for ``gap_seconds`` or longer.
 
-    Session windows also join readings exactly their gap apart, so theirs is a microsecond less. Readings without a vehicle are left out. Of readings at one time, the order of arrival tells
-    which highway comes first.
+    Readings without a vehicle or a time are left out. Of readings at one time, the order of arrival tells which highway comes first.
+
+    Readings of a vehicle in one stretch of ``gap_seconds`` on the clock are always in one trip, so they are summed up first,
+    which also spreads a busy vehicle over tasks. They are dealt out before that, since a sum with its first and last
+    place is much wider than a reading, and a vehicle may have few readings in a stretch.
     """
-    place = F.struct("event_time", *ARRIVAL)
-    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
-    trips = readings.where("Vehicle_ID is not null").groupBy("Vehicle_ID", F.session_window("event_time", gap).alias("trip")).agg(
-        F.min("event_time").alias("trip_start"),
-        F.max("event_time").alias("trip_end"),
-        F.min_by("Highway_ID", place).alias("first_highway"),
-        F.max_by("Highway_ID", place).alias("last_highway"),
-        F.count(F.lit(1)).alias("readings"),
-        F.size(F.collect_set("Highway_ID")).cast("bigint").alias("highways"),
-        F.avg("Speed_KMH").alias("avg_speed"),
+    stretch = F.floor(F.unix_seconds("event_time") / gap_seconds).alias("stretch")
+    dealt = (
+        readings.where("Vehicle_ID is not null and event_time is not null")
+        .select("Vehicle_ID", stretch, "event_time", *ARRIVAL, "Highway_ID", "Speed_KMH")
+        .repartition("Vehicle_ID", "stretch")
+    )
+    place = F.struct("event_time", *ARRIVAL, "Highway_ID")
+    sums = dealt.groupBy("Vehicle_ID", "stretch").agg(
+        F.min(place).alias("first"),
+        F.max(place).alias("last"),
+        F.count(F.lit(1)).alias("n"),
+        F.collect_set("Highway_ID").alias("seen"),
+        F.sum("Speed_KMH").alias("total"),
+        F.count("Speed_KMH").alias("speeds"),
+    ).select(
+        "Vehicle_ID",
+        *[F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("first", "last") for c in ("event_time", "Highway_ID")],
+        "n", "seen", "total", "speeds",
+    )
+    in_time = Window.partitionBy("Vehicle_ID").orderBy("first_event_time")
+    silence = F.unix_micros("first_event_time") - F.unix_micros(F.lag("last_event_time").over(in_time))
+    starts = F.when(silence < gap_seconds * 1_000_000, 0).otherwise(1)
+    trips = sums.withColumn("starts", starts).withColumn("trip", F.sum("starts").over(in_time)).groupBy("Vehicle_ID", "trip").agg(
+        F.min("first_event_time").alias("trip_start"),
+        F.max("last_event_time").alias("trip_end"),
+        F.min_by("first_Highway_ID", "first_event_time").alias("first_highway"),
+        F.max_by("last_Highway_ID", "last_event_time").alias("last_highway"),
+        F.sum("n").alias("readings"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).cast("bigint").alias("highways"),
+        (F.sum("total") / F.sum("speeds")).alias("avg_speed"),
     )
     return trips.drop("trip")
 
