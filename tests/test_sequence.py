@@ -3,7 +3,7 @@ import random
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from trestle.operators.sequence import expand_in_order, number_rows
+from trestle.operators.sequence import expand_in_order, number_rows, rolling_mean
 
 rows_strategy = st.lists(
     st.tuples(st.integers(0, 10_000), st.sampled_from(["a", "b", "c", None]), st.integers(-50, 50)),
@@ -29,6 +29,23 @@ def test_number_rows_matches_brute_force(spark, rows, partitions):
     assert got == want
 
 
+def test_later_rows_of_each_key(spark):
+    keys = ["a", "b", "a", None, "a", "b", None, "c"]
+    df = spark.createDataFrame(list(enumerate(keys)), "seq long, key string")
+    found = {r.seq: r.key_later for r in number_rows(df, ["seq"], key="key", partitions=3, later=True).collect()}
+    assert found == {i: keys[i + 1 :].count(key) for i, key in enumerate(keys)}
+
+
+def test_mean_at_the_row_before_reaches_over_blocks(spark):
+    speeds = {key: [random.Random(key).randint(0, 200) for _ in range(size)] for key, size in (("a", 40), ("b", 1), ("c", 9))}
+    rows = [(key, i, v) for key, values in speeds.items() for i, v in enumerate(values, 1)]
+    found = rolling_mean(spark.createDataFrame(rows, "key string, place long, v long"), "key", "place", "v", 4, block=8, previous=True)
+    mean = lambda key, i: sum(speeds[key][max(i - 4, 0) : i]) / min(i, 4) if i else None
+    assert sorted((r.key, r.place, r.rolling_avg, r.previous_avg) for r in found.collect()) == [
+        (key, i, mean(key, i), mean(key, i - 1)) for key, i, _ in rows
+    ]
+
+
 def test_reports_expand_in_order_after_the_only_shuffle(spark, capsys):
     draw = random.Random(3)
     keys = [draw.choice("abcd") for _ in range(997)]

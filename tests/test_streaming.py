@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, duck
-from trestle.operators.sequence import snapshot_ranges
+from trestle.operators.sequence import rolling_mean, snapshot_ranges
 from trestle.plans import telemetry as pt
 from trestle.session import materialize, work_root
 from trestle.streaming import jobs
@@ -97,6 +97,17 @@ def test_speed_limits_per_highway(spark):
     assert [(r.msg_id, r.event) for r in events] == [(2, "raised"), (4, "cleared"), (10, "raised")]
 
 
+def test_alerts_take_one_pass_over_the_means(spark, capsys):
+    rows = spark.range(1, 200).selectExpr("id AS msg_id", "'A' AS Highway_ID", "id AS ordinal", "id AS key_ordinal", "id * 37 % 160 AS speed")
+    plain = rolling_mean(rows, "Highway_ID", "key_ordinal", "speed", 3, block=16)
+    events = limit_events(rolling_mean(rows, "Highway_ID", "key_ordinal", "speed", 3, block=16, previous=True))
+    capsys.readouterr()
+    events.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Range") == 1 and "Join" not in plan
+    assert events.count() > 10 and sorted(events.collect()) == sorted(limit_events(plain).collect())
+
+
 def test_messages_sent_twice_are_read_once(spark, tmp_path):
     # a made-up transport that keeps what it got when the first batch fails after sending
     sent, log = str(tmp_path / "sent"), str(tmp_path / "unpublished")

speed_limit_alerts: find alerts and carried rows without reading the rows again

Symptom: speed_limit_alerts read every message twelve times over to give a few alerts.
Evidence: over 3 million messages it read 36.0 million rows: rolling means were stored and joined with themselves, and positions were summed up anew for each use.
Fix: the window that makes a rolling mean also gives the one before it; the last rows of a highway are known from its row count; partition offsets come from the small table of key offsets.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1206 -> 902 s, shuffle 2.09 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.75 GB, longest task 49 -> 38 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5059 -> 3416 s, shuffle 12.66 -> 7.43 GB, spill 0.00 -> 0.00 GB, read 22.64 -> 16.50 GB, longest task 70 -> 50 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1185 -> 947 s, shuffle 2.09 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.75 GB, longest task 46 -> 40 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -83,11 +83,13 @@ def number_rows(
     partitions: int | None = None,
     drop: Sequence[str] = (),
     stored: bool = False,
+    later: bool = False,
 ) -> DataFrame:
     """Add ``ordinal`` (1-based position in ``order``) and optional running values.
 
     ``order`` must identify rows uniquely. With ``key``, also adds ``key_ordinal``: the
-    1-based position among rows of the same key. With ``prior_max_of``, also adds
+    1-based position among rows of the same key, and with ``later`` also ``key_later``: how
+    many rows of the key come after it. With ``prior_max_of``, also adds
     ``prior_max``: the greatest value of that column over all earlier rows (null for
     the first row). Columns in ``drop`` only serve the order and are left out of the result.
     With ``stored``, ``df`` is cheap to read again, so it is not written first.
@@ -107,11 +109,29 @@ def number_rows(
     local = materialize(
         tagged.withColumn(PART, F.shiftright("_mid", ROW_BITS)).drop(*drop), "ordered-pass"
     )
-    per_part = local.groupBy(PART).agg(
+    numbers = [
         F.count(F.lit(1)).alias("_n"),
         F.min("_mid").alias("_first"),
         *([F.max(prior_max_of).alias("_pmax")] if prior_max_of else []),
-    )
+    ]
+    if key:
+        per_key = local.groupBy(PART, key).agg(*numbers, F.min("_kmid").alias("_kfirst"))
+        same_key = Window.partitionBy(key)
+        key_earlier = same_key.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+        key_offsets = per_key.withColumn("_kbefore", F.coalesce(F.sum("_n").over(key_earlier), F.lit(0)))
+        if later:
+            key_offsets = key_offsets.withColumn("_ktotal", F.sum("_n").over(same_key))
+        # One row per (partition, key) present: at most partitions x distinct keys rows.
+        # Stored, so that Spark knows their size and shuffles the numbered rows only if they are many,
+        # and so that the numbers of each partition are summed up from here without another pass over its rows.
+        ko = materialize(key_offsets.withColumnRenamed(PART, "_kpart").withColumnRenamed(key, "_kkey"), "key-offsets")
+        per_part = ko.groupBy(F.col("_kpart").alias(PART)).agg(
+            F.sum("_n").alias("_n"),
+            F.min("_first").alias("_first"),
+            *([F.max("_pmax").alias("_pmax")] if prior_max_of else []),
+        )
+    else:
+        per_part = local.groupBy(PART).agg(*numbers)
     earlier = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
         PART,
@@ -124,28 +144,15 @@ def number_rows(
     cols = [c for c in df.columns if c not in drop]
     extra = [(F.col("_before") + (F.col("_mid") - F.col("_first")) + 1).alias("ordinal")]
     if key:
-        per_key = local.groupBy(PART, key).agg(
-            F.count(F.lit(1)).alias("_kn"), F.min("_kmid").alias("_kfirst")
-        )
-        key_earlier = Window.partitionBy(key).orderBy(PART).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        key_offsets = per_key.select(
-            PART,
-            key,
-            "_kfirst",
-            F.coalesce(F.sum("_kn").over(key_earlier), F.lit(0)).alias("_kbefore"),
-        )
-        # One row per (partition, key) present: at most partitions x distinct keys rows.
-        # Stored, so that Spark knows their size and shuffles the numbered rows only if they are many.
         # Null-safe on the key, so rows with a null key are numbered among themselves.
-        ko = materialize(key_offsets.withColumnRenamed(PART, "_kpart").withColumnRenamed(key, "_kkey"), "key-offsets")
+        places = ko.select("_kpart", "_kkey", "_kfirst", "_kbefore", *(["_ktotal"] if later else []))
         out = out.join(
-            ko, (F.col(PART) == F.col("_kpart")) & F.col(key).eqNullSafe(F.col("_kkey")), "left"
+            places, (F.col(PART) == F.col("_kpart")) & F.col(key).eqNullSafe(F.col("_kkey")), "left"
         ).drop("_kpart", "_kkey")
-        extra.append(
-            (F.col("_kbefore") + (F.col("_kmid") - F.col("_kfirst")) + 1).alias("key_ordinal")
-        )
+        position = F.col("_kbefore") + (F.col("_kmid") - F.col("_kfirst")) + 1
+        extra.append(position.alias("key_ordinal"))
+        if later:
+            extra.append((F.col("_ktotal") - position).alias("key_later"))
     if prior_max_of:
         extra.append(F.greatest(F.col("_pbefore"), F.col("_lmax")).alias("prior_max"))
     return out.select(*cols, *extra)
@@ -159,6 +166,7 @@ def rolling_mean(
     n: int,
     block: int = 1 << 20,
     next_of: str | None = None,
+    previous: bool = False,
 ) -> DataFrame:
     """Mean of each key's latest ``n`` values up to and including the row.
 
@@ -167,13 +175,16 @@ def rolling_mean(
     next block as context, so each block is a window partition of bounded size and a hot
     key spreads over many tasks. Adds ``window_rows`` and ``rolling_avg``. With
     ``next_of``, also adds ``next_<next_of>``: that column's value on the key's next row
-    (the first row of each block is copied back as context for this).
+    (the first row of each block is copied back as context for this). With ``previous``,
+    also adds ``previous_avg``: the mean at the key's row before, null at its first row
+    (this takes one row more of context).
     """
     pos0 = F.col(position) - 1
     own = F.floor(pos0 / block)
     offset = pos0 - own * block
     targets = F.array(own)
-    targets = F.when(offset >= block - (n - 1), F.array_union(targets, F.array(own + 1))).otherwise(
+    context = n if previous else n - 1
+    targets = F.when(offset >= block - context, F.array_union(targets, F.array(own + 1))).otherwise(
         targets
     )
     if next_of:
@@ -186,6 +197,8 @@ def rolling_mean(
     result = copies.withColumn("rolling_avg", F.avg(value).over(frame))
     if next_of:
         result = result.withColumn(f"next_{next_of}", F.lead(next_of).over(w))
+    if previous:
+        result = result.withColumn("previous_avg", F.lag("rolling_avg").over(w))
     return result.filter(F.col("_blk") == F.col("_own")).drop("_own", "_blk").withColumn(
         "window_rows", F.least(F.col(position), F.lit(n)).cast("int")
     )

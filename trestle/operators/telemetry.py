@@ -331,17 +331,19 @@ def limit_events(means: DataFrame, limits: DataFrame | None = None, default: flo
 
     ``means`` are numbered rows with ``rolling_avg``, and ``limits`` has ``Highway_ID`` and ``limit``; other
     highways have the ``default``. A mean equal to the limit is within it. A highway is within its limit before its first row.
-    Each row is joined with the one before it, so a busy highway spreads over tasks.
+    Rows that already have ``previous_avg``, the mean at the highway's row before, are read once; others are joined with
+    the row before them. Either way a busy highway spreads over tasks.
     """
     limit = F.lit(default)
     if limits is not None:
         known = limits.where("limit is not null").groupBy("Highway_ID").agg(F.min("limit").cast("double").alias("_limit"))
+    if "previous_avg" not in means.columns:
+        before = means.select("Highway_ID", (F.col("key_ordinal") + 1).alias("key_ordinal"), F.col("rolling_avg").alias("previous_avg"))
+        means = means.join(before, ["Highway_ID", "key_ordinal"], "left")
         means, limit = means.join(known, "Highway_ID", "left"), F.coalesce("_limit", limit)
-    now = means.withColumn("_over", F.col("rolling_avg") > limit)
-    before = now.select("Highway_ID", (F.col("key_ordinal") + 1).alias("key_ordinal"), F.col("_over").alias("_was"))
-    changed = now.join(before, ["Highway_ID", "key_ordinal"], "left").where(F.col("_over") != F.coalesce("_was", F.lit(False)))
-    event = F.when(F.col("_over"), "raised").otherwise("cleared")
-    return changed.select("msg_id", "Highway_ID", event.alias("event"), F.col("rolling_avg").alias("avg_speed"), "ordinal")
+    over, was = F.col("rolling_avg") > limit, F.coalesce(F.col("previous_avg") > limit, F.lit(False))
+    event = F.when(over, "raised").otherwise("cleared")
+    return means.where(over != was).select("msg_id", "Highway_ID", event.alias("event"), F.col("rolling_avg").alias("avg_speed"), "ordinal")
 
 
 def vehicle_trips(readings: DataFrame, gap_seconds: int = 300) -> DataFrame:
