@@ -26,6 +26,7 @@ and a more similar pair with a higher one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,18 @@ ROWS = 6
 MARKS = 16  # 64-bit words in the bit table of a set
 
 
+@cache
+def _probe_order(bins: int) -> np.ndarray:
+    """Per bin, all bins in the order in which its probe sequence first comes to them."""
+    attempts = np.arange(64 * bins, 0, -1, dtype=np.uint64)  # the earliest last, so that it stays in the table
+    orders = []
+    for own in np.arange(bins, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15):
+        reached = np.full(bins, len(attempts) + 1, np.uint64)
+        reached[(mix(own + attempts) % np.uint64(bins)).astype(np.int64)] = attempts
+        orders.append(reached.argsort())
+    return np.array(orders)
+
+
 def _signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
     """One-permutation signatures, a row per non-empty sorted set.
 
@@ -58,17 +71,12 @@ def _signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
     filled = np.zeros(len(sets) * bins, bool)
     signature[cell[heads]] = hashes[heads]
     filled[cell[heads]] = True
-    empty, attempt = np.flatnonzero(~filled), 0
-    own = np.arange(bins, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    while len(empty):
-        attempt += 1
-        probe = (mix(own + np.uint64(attempt)) % np.uint64(bins)).astype(np.int64)
-        bin_no = empty % bins
-        source = empty - bin_no + probe[bin_no]
-        hit = filled[source]
-        signature[empty[hit]] = signature[source[hit]]
-        empty = empty[~hit]
-    return signature.reshape(len(sets), bins)
+    signature, filled = signature.reshape(len(sets), bins), filled.reshape(len(sets), bins)
+    for bin_no, order in enumerate(_probe_order(bins)):
+        empty = np.flatnonzero(~filled[:, bin_no])
+        source = order[filled[empty][:, order].argmax(axis=1)]
+        signature[empty, bin_no] = signature[empty, source]
+    return signature
 
 
 def _band_keys(sets: list[np.ndarray]) -> list[np.ndarray | None]:
@@ -270,22 +278,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .groupBy("class")
         .agg(F.min("doc_id").alias("first_id"), F.min("row").alias("row"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
     )
-    buckets = classes.select(
-        "class", "row", "size", F.posexplode("bands").alias("band", "key"), F.lit(1).cast("bigint").alias("rank")
-    )
+    # forty rows per class are shuffled here, so they hold nothing that can be added later
+    buckets = classes.select("class", "size", F.posexplode("bands").alias("band", "key"))
     shared = buckets.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").select("band", "key")
     members = materialize(
-        buckets.join(shared, ["band", "key"]).withColumn("root", F.col("class")), "buckets"
+        buckets.join(shared, ["band", "key"]).withColumns({"root": F.col("class"), "rank": F.lit(1).cast("bigint")}), "buckets"
     )
 
-    candidates = members.groupBy("class").agg(F.min("row").alias("row"))
+    candidates = classes.select("class", "row").join(members.select("class").distinct(), "class")
     sets = materialize(
         texts.join(candidates, "row").dropDuplicates(["row"]).select("class", "text").mapInArrow(
             _set_batches, "class binary, shingles array<bigint>, marks array<bigint>"
         ),
         "shingles",
     )
-    members = members.drop("row")
     links = materialize(_similar(_star_pairs(members), sets), "similar")
     roots = components(links)
     left = materialize(_unfinished(_with_roots(members, roots)), "buckets")
