@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from table_checks import assert_same_rows, duck
 from trestle.operators import telemetry as ops
 from trestle.plans import telemetry as pt
+from trestle.sources.tables import read_table
 
 SQL_CASES = [
     (pt.tumbling_avg_speed, pt.WINDOW_AVERAGE_SQL),
@@ -213,3 +214,12 @@ def test_snapshots_small_case(spark):
     got = sorted((r.message_count, r.Highway_ID, r.avg_text) for r in snaps.collect())
     assert got == [(2, "A", "10.00"), (2, "B", "100.00"), (4, "A", "20.00"), (4, "B", "100.00"),
                    (6, "A", "40.00"), (6, "B", "100.00")]
+
+
+def test_decoding_some_fields_gives_the_same_values(spark, odd_dir):
+    messages = read_table(spark, odd_dir, "traffic_messages")
+    wanted = ["msg_id", "parse_ok", "Highway_ID", "speed"]
+    some = ops.decode_messages(messages, wanted)
+    assert set(some.columns) == {*messages.columns, *wanted}
+    whole = ops.decode_messages(messages).select(*wanted)
+    assert some.select(*wanted).exceptAll(whole).isEmpty() and some.count() == whole.count()

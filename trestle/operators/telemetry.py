speed_limit_alerts: decode only the message fields that rolling means need

Symptom: decoding took most of the time of speed_limit_alerts.
Evidence: of 59 s of task time over 3 million messages, 41 s went into decoding, which also made the vehicle, the whole-number speed and the event time that nothing read.
Fix: decode_messages can be told which typed fields to make; the streams of rolling means name theirs.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1206 -> 902 s, shuffle 2.09 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.75 GB, longest task 49 -> 38 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5059 -> 3416 s, shuffle 12.66 -> 7.43 GB, spill 0.00 -> 0.00 GB, read 22.64 -> 16.50 GB, longest task 70 -> 50 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1185 -> 947 s, shuffle 2.09 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.75 GB, longest task 46 -> 40 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -8,6 +8,8 @@ message. Nothing here sorts the whole stream in one task: see
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,18 +32,19 @@ def _once(df: DataFrame, named: dict[str, F.Column]) -> DataFrame:
     return df.select(*df.columns, F.inline(packed))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, fields: Collection[str] | None = None) -> DataFrame:
     """Add the decoded payload fields to each message (see :func:`trestle.functions.telemetry.fields`).
 
     The payload is parsed once into a VARIANT column and every field is read from it. Of a
-    repeated key the last value counts.
+    repeated key the last value counts. With ``fields``, only the typed fields named there are made.
     """
     texts = _once(messages, {"_text": tf.payload_text("value")})
     with setting(messages.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
         parsed = _once(texts, {"_v": tf.parse(F.col("_text"))})
     known = _once(parsed, {"parse_ok": tf.is_object(F.col("_text"), F.col("_v"))})
     raw = _once(known, tf.members(F.col("parse_ok"), F.col("_v"))).drop("_text", "_v")
-    return _once(raw, tf.typed_fields()).drop(*[f"_{k}" for k in tf.KEYS])
+    typed = {name: field for name, field in tf.typed_fields().items() if fields is None or name in fields}
+    return _once(raw, typed).drop(*[f"_{k}" for k in tf.KEYS])
 
 
 def telemetry_decode(messages: DataFrame) -> DataFrame:
